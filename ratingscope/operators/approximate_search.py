@@ -59,9 +59,7 @@ def shortlist_search(
     return nearest_items(queries, items, k)
 
 
-def clustered_neighbours(
-    items: DataFrame, k: int, goal: RecallGoal = RecallGoal(), limits: SearchLimits = SearchLimits()
-) -> DataFrame:
+def clustered_neighbours(items: DataFrame, k: int, goal: RecallGoal = RecallGoal()) -> DataFrame:
     """Every item's nearest other items by cosine, looking only in the cells closest to it.
 
     With about sqrt(n) cells of similar direction, an item is compared with a few times sqrt(n)
@@ -71,7 +69,7 @@ def clustered_neighbours(
     queries = items.select(F.col("item_id").alias("query_id"), "features")
 
     def exact(some_queries: DataFrame) -> DataFrame:
-        return nearest_items(some_queries, items, k, cosine=True, skip_self=True, limits=limits)
+        return nearest_items(some_queries, items, k, cosine=True, skip_self=True)
 
     count = items.count()
     if count <= goal.sample_size:
@@ -90,7 +88,7 @@ def clustered_neighbours(
 
     routed = checkpoint(cells.route(prepare_queries(queries, items, k, skip_self=True), visits))
     visitors, sizes = dict(routed.groupBy("cell").count().collect()), cells.sizes
-    width = cells.centres.shape[1]
+    limits, width = SearchLimits.of(spark), cells.centres.shape[1]
     blocks = [(c, limits.blocks(n, width), limits.blocks(sizes[c], width)) for c, n in visitors.items()]
     grid = F.broadcast(small_table(spark, blocks, "cell int, query_blocks int, item_blocks int"))
     tasks = limits.tasks(spark, sum(n * sizes[cell] for cell, n in visitors.items()))

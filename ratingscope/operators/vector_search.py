@@ -7,7 +7,8 @@ scores one block against another, and the partial lists are merged.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -31,6 +32,12 @@ class SearchLimits:
     block_numbers: int = 1_000_000
     scores_per_task: int = 2_000_000_000
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> Self:
+        """The defaults, overridden by session settings named `spark.ratingscope.<field>`."""
+        setting = spark.conf.get
+        return cls(*(int(setting(f"spark.ratingscope.{f.name}", str(f.default))) for f in fields(cls)))
+
     def blocks(self, vectors: int, width: int) -> int:
         """The number of blocks that so many vectors of this width are cut into."""
         return math.ceil(vectors * width / self.block_numbers)
@@ -48,7 +55,6 @@ def nearest_items(
     cosine: bool = False,
     skip_self: bool = False,
     exclude: DataFrame | None = None,
-    limits: SearchLimits = SearchLimits(),
 ) -> DataFrame:
     """The `k` best items for each query, as `query_id`, `rank`, `item_id` and `score`.
 
@@ -66,16 +72,16 @@ def nearest_items(
     if not query_count or not item_count:
         return empty_table(spark, _result_schema(queries, items)).drop("k")
 
+    limits = SearchLimits.of(spark)
     tasks = limits.tasks(spark, query_count * item_count)
     if item_count * width <= limits.broadcast_numbers:
         queries = _with_exclusions(queries, exclude, items.select("item_id"))
         return _search_broadcast(queries.repartition(tasks, "query_id"), items, cosine)
 
-    grid = {
-        "cell": F.lit(0),
-        "query_blocks": F.lit(limits.blocks(query_count, width)),
-        "item_blocks": F.lit(limits.blocks(item_count, width)),
-    }
+    item_blocks = limits.blocks(item_count, width)
+    # Several tiles per task, so that hashing them spreads the work evenly.
+    query_blocks = max(limits.blocks(query_count, width), math.ceil(4 * tasks / item_blocks))
+    grid = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
     queries, items = queries.withColumns(grid), items.withColumns(grid)
     return search_cells(queries, items, k, cosine, tasks, exclude)
 

@@ -21,13 +21,14 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """Names, types and rows must agree, in any row order; floats up to rounding errors."""
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare names, types and rows in any order, floats up to rounding; returns the row count."""
     actual, expected = frame.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or _close(found, wanted), f"{found} instead of {wanted}"
+    return len(actual)
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
