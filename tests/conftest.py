@@ -5,16 +5,16 @@ from pathlib import Path
 
 import pytest
 
-from ratingscope.operators import skew
 from ratingscope.session import start_session
 from tests import awkward_data
-from tests.helpers import session_settings, write_tables
+from tests.helpers import as_if_huge, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -51,20 +51,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Make small data take the routes of huge data: no broadcasts, salted joins, tiled search.
-
-    The session also gets a time zone far from UTC, which no result may depend on.
-    """
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
-        "spark.ratingscope.broadcast_numbers": "0",
-        "spark.ratingscope.block_numbers": "400",
-    }
-    with session_settings(spark, settings):
+def huge(spark):
+    with as_if_huge(spark):
         yield

@@ -1,16 +1,18 @@
 """Small tools for building inputs and reading results."""
 
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ratingscope.operators import skew
 from ratingscope.schemas import TABLES
 
 
@@ -44,10 +46,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as text; after an action on `frame`, also the one that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -64,3 +64,29 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small data take the routes of huge data: no broadcasts, salted joins, tiled search.
+
+    The session also gets a time zone far from UTC, which no result may depend on.
+    """
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.ratingscope.broadcast_numbers": "0",
+        "spark.ratingscope.block_numbers": "400",
+    }
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+        patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+        patch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
+        yield
+
+
+def run_side_by_side(action: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run `action` for every name. Small queries mostly wait, so overlapping them saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(action, name) for name in names}
