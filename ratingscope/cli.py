@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.dataset import Dataset
 from ratingscope.jobs import exploration, feedback, ingest, serving, training, tuning
 from ratingscope.operators.cleaning import NoRatingsError
-from ratingscope.operators.factorization import FactorSettings
+from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.operators.trending import TrendSettings
 from ratingscope.plans.registry import all_queries
 from ratingscope.reporting import log
@@ -137,7 +137,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a table of the data folder and keep a log, table or chart up to date."""
     data, progress = Dataset(spark, args.data), (args.checkpoint, args.every)
     source = {"log": "feedback_posts", "popularity": "ratings"}.get(args.kind, "feedback")
-    rows = stream_table(spark, args.data, source, {"maxBytesPerTrigger": args.batch_size})
+    rows = stream_table(spark, args.data, source, {"maxBytesPerTrigger": args.batch_gib << 30})
     match args.kind:
         case "log":
             query = feedback_streams.record_posts(rows, args.output, *progress)
@@ -198,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_settings(charter, TrendSettings)
     stream.add_argument("kind", choices=["log", "watchlists", "histories", "popularity", "trending"])
     stream.add_argument("--every", help="such as '1 minute'; by default catch up and stop")
-    stream.add_argument("--batch-size", default="64g", help="most input to take in one batch")
+    stream.add_argument("--batch-gib", type=int, default=64, help="most input to take in a batch")
     stream.add_argument("--artifacts", help="also publish popularity to this artifacts folder")
     return parser
 

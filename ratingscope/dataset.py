@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.operators import catalogue, cleaning, facts
-from ratingscope.operators.factorization import FactorModel
+from ratingscope.operators.factor_model import FactorModel
 from ratingscope.operators.popularity import pop_scores
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem

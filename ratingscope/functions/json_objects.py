@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def sole_object(text: Column, keys: Sequence[str]) -> Column:
-    """An array with the object's `keys` as one struct of variants; empty or null for other text.
+    """An array with the object's `keys` as one struct of variants; null for any other text.
 
     Spark's JSON functions stop after the first value and overlook whatever follows it. So the
     text is parsed as the first element of a two-element array that ends in the text's own hash:
@@ -18,16 +22,21 @@ def sole_object(text: Column, keys: Sequence[str]) -> Column:
     drops the bad rows and keeps Spark from parsing again for each use of a field.
     """
     marker = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":'), marker.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{key}`: variant" for key in (*keys, _END))
+    wrapped = F.concat(
+        F.lit('{"values":['), text, F.lit(f',{{"{_END}":'), marker.cast("string"), F.lit("}]}")
+    )
 
-    def first_if_alone(values: Column) -> Column:
-        first, second = F.get(values, 0), F.get(values, 1)
-        alone = first.isNotNull() & (second[_END].try_cast("bigint") == marker)
-        return F.when(alone, F.array(first.dropFields(_END)))
+    def parse(*wanted: str) -> Column:
+        fields = ", ".join([*(f"`{key}`: variant" for key in wanted), f"{_END}: bigint"])
+        return F.from_json(wrapped, f"values array<struct<{fields}>>, damaged string", _STRICT)
 
-    parsed = F.from_json(wrapped, f"array<struct<{fields}>>", _STRICT)
-    return F.flatten(F.transform(F.array(parsed), first_if_alone))
+    def first_if_alone(parsed: Column) -> Column:
+        first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
+        # A variant cannot hold an object with a repeated key, so check the syntax on its own.
+        well_formed = parsed["damaged"].isNull() | parse()["damaged"].isNull()
+        return F.when(first.isNotNull() & (second[_END] == marker) & well_formed, F.array(first))
+
+    return F.flatten(F.transform(F.array(parse(*keys)), first_if_alone))
 
 
 def json_string(value: Column) -> Column:

@@ -8,7 +8,7 @@ from ratingscope.dataset import Dataset
 from ratingscope.jobs.training import export_artifacts
 from ratingscope.operators import serving
 from ratingscope.operators.catalogue import with_metadata
-from ratingscope.operators.factorization import FactorSettings
+from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.operators.recommending import rank_recommendations
 from ratingscope.session import concurrently
 from ratingscope.sources.artifacts import Artifacts, load_artifacts

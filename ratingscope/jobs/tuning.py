@@ -9,7 +9,7 @@ from ratingscope.jobs.training import STORED_LIST_LENGTH
 from ratingscope.operators.catalogue import with_metadata
 from ratingscope.operators.dashboard import dataset_summary
 from ratingscope.operators.evaluation import precision_recall_at_k, relevant_items
-from ratingscope.operators.factorization import FactorModel, FactorSettings
+from ratingscope.operators.factor_model import FactorModel, FactorSettings
 from ratingscope.operators.popularity import cold_start_list
 from ratingscope.operators.sampling import TRAIN_VALIDATION_TEST, assign_split, part, split_sizes
 from ratingscope.operators.tuning import DEFAULT_GRID, Tuning, tune_factors

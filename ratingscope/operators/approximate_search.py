@@ -6,7 +6,7 @@ sample shows the wanted recall to hold.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,15 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratingscope.operators.limits import Limits
 from ratingscope.operators.ranking import top_per_group
 from ratingscope.operators.sampling import SEED, sample_of_size
-from ratingscope.operators.vector_block import as_matrix, closest_centres, unit_rows
-from ratingscope.operators.vector_search import (
-    SearchLimits,
-    nearest_items,
-    prepare_queries,
-    search_cells,
-)
+from ratingscope.operators.vector_block import as_lists, as_matrix, closest_centres, unit_rows
+from ratingscope.operators.vector_search import nearest_items, prepare_queries, search_cells
 from ratingscope.session import concurrently
 from ratingscope.sources.scratch import checkpoint
 from ratingscope.sources.tables import small_table
@@ -88,7 +84,7 @@ def clustered_neighbours(items: DataFrame, k: int, goal: RecallGoal = RecallGoal
 
     routed = checkpoint(cells.route(prepare_queries(queries, items, k, skip_self=True), visits))
     visitors, sizes = dict(routed.groupBy("cell").count().collect()), cells.sizes
-    limits, width = SearchLimits.of(spark), cells.centres.shape[1]
+    limits, width = Limits.of(spark), cells.centres.shape[1]
     blocks = [(c, limits.blocks(n, width), limits.blocks(sizes[c], width)) for c, n in visitors.items()]
     grid = F.broadcast(small_table(spark, blocks, "cell int, query_blocks int, item_blocks int"))
     tasks = limits.tasks(spark, sum(n * sizes[cell] for cell, n in visitors.items()))
@@ -134,14 +130,13 @@ class _Cells:
         return min(len(held), 1 + int(np.searchsorted(held, places)))
 
 
-def _route(frame: DataFrame, centres: np.ndarray, cell_ids, visits: int) -> DataFrame:
-    names = np.array(cell_ids, np.int32)
+def _route(frame: DataFrame, centres: np.ndarray, ids: Sequence[int], visits: int) -> DataFrame:
+    names = np.array(ids)
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = names[closest_centres(as_matrix(batch["features"]), centres, visits)].ravel()
-            starts = np.arange(0, len(cells) + 1, visits, dtype=np.int32)
-            yield batch.append_column("cells", pa.ListArray.from_arrays(starts, cells))
+            cells = names[closest_centres(as_matrix(batch["features"]), centres, visits)]
+            yield batch.append_column("cells", as_lists(cells, np.int32))
 
     schema = frame.withColumn("cells", F.lit(None).cast("array<int>")).schema
     routed = frame.mapInArrow(add_cells, schema)

@@ -6,25 +6,35 @@ handed back to the requests:
 
 1. A search probes the list of its title text if it has one, else the lists of its genre terms,
    else the list of all movies.
-2. Each list is cut to what its searches can use: the most popular movies of every year.
-3. A search keeps the entries within its years, and ranks them.
+2. Within a list, movies that no filter can tell apart are cut to the most popular ones.
+3. A search applies its filters to what is left, and ranks it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.functions.genres import GenreRule, passes_everything
+from ratingscope.functions.genres import GenreRule
 from ratingscope.functions.titles import within_years
 from ratingscope.operators.popularity import by_popularity
 from ratingscope.operators.ranking import top_per_group
-from ratingscope.operators.skew import salted_join, spread
+from ratingscope.operators.skew import hand_out, spread
 from ratingscope.operators.substrings import substring_join
 from ratingscope.session import concurrently
 from ratingscope.sources.scratch import checkpoint
 
-_ALL, _NO_GENRE, _GENRE, _TITLE = range(4)
 _FILTERS = {"genre_terms": "string", "year_from": "int", "year_to": "int", "search_text": "string"}
 
+# The lists that a search probes, each as a `kind` of text and the `needle` to find in it.
+_LISTS_TO_PROBE = """
+    CASE WHEN search_text != '' THEN array(struct('title' AS kind, lower(search_text) AS needle))
+    WHEN size(genre_filter.terms) = 0 AND NOT genre_filter.no_genre
+        THEN array(struct('all' AS kind, '' AS needle))
+    ELSE concat(
+        transform(genre_filter.terms, term -> struct('genre' AS kind, term AS needle)),
+        if(genre_filter.no_genre, array(struct('no genre' AS kind, '' AS needle)), array()))
+    END
+"""
+
 
 def search_catalogue(
     requests: DataFrame, key: str, movies: DataFrame, rule: GenreRule
@@ -34,85 +44,55 @@ def search_catalogue(
     `requests` has `top_n` and any of `genre_terms`, `year_from`, `year_to` and `search_text`.
     `movies` has one row per `movie_id` with `title`, `genres`, `release_year` and `pop_score`.
     """
-    asked = _identify_searches(requests.where("top_n > 0"), key, rule)
-    distinct = asked.groupBy("search_id", "search").agg(F.max("top_n").alias("top_n"))
-    searches, stored = concurrently(
+    sent = [name for name in _FILTERS if name in requests.columns]
+    unsent = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _FILTERS.items() if name not in sent)
+    digest = f"unhex(sha2(to_json(struct({', '.join(_FILTERS)})), 256)) AS search_id"
+    asked = requests.where("top_n > 0").selectExpr(key, "top_n", *sent, *unsent).selectExpr("*", digest)
+
+    searches = asked.groupBy("search_id", *_FILTERS).agg(F.max("top_n").alias("top_n"))
+    parsed = spread(searches, "search_id").withColumn("genre_filter", rule.parse("genre_terms"))
+    probes, stored = concurrently(
         requests.sparkSession,
-        lambda: checkpoint(spread(distinct, "search_id").select("search_id", "search.*", "top_n")),
+        lambda: checkpoint(parsed.selectExpr("*", f"inline({_LISTS_TO_PROBE})")),
         lambda: checkpoint(spread(movies, "movie_id")),
     )
-    probes = searches.select("*", F.inline(_lists_to_probe()))
-    ranked = _rank_matches(probes, _short_lists(probes, stored, rule), rule)
-    answers = ranked.join(stored, "movie_id")
+    by_year = "year_from" in sent or "year_to" in sent
+    ranked = _rank_matches(probes, _short_lists(probes, stored, rule, by_year), rule)
 
     waiting = asked.select(key, "search_id", "top_n")
-    answered = salted_join(spread(waiting, key), answers, "search_id", sample_from=waiting)
+    answered = hand_out(waiting, key, ranked.join(stored, "movie_id"), "search_id")
     return answered.where("rank <= top_n").select(key, "rank", *movies.columns)
 
 
-def _identify_searches(requests: DataFrame, key: str, rule: GenreRule) -> DataFrame:
-    """Normalise each request's filters into a `search`, named by a digest of its content."""
-    unsent = {name: F.lit(None).cast(_FILTERS[name]) for name in _FILTERS.keys() - requests.columns}
-    search = F.struct(
-        rule.parse("genre_terms").alias("genre_filter"),
-        "year_from",
-        "year_to",
-        F.coalesce(F.lower("search_text"), F.lit("")).alias("title_text"),
-    )
-    searched = requests.withColumns(unsent).select(key, "top_n", search.alias("search"))
-    return searched.withColumn("search_id", F.unhex(F.sha2(F.to_json("search"), 256)))
-
-
-def _lists_to_probe() -> Column:
-    def named(kind: int, needle: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), needle.alias("needle"))
-
-    genre_filter, title_text = F.col("genre_filter"), F.col("title_text")
-    by_term = F.transform(genre_filter["terms"], lambda term: named(_GENRE, term))
-    return (
-        F.when(title_text != "", F.array(named(_TITLE, title_text)))
-        .when(passes_everything(genre_filter), F.array(named(_ALL, F.lit(""))))
-        .when(genre_filter["no_genre"], F.array_append(by_term, named(_NO_GENRE, F.lit(""))))
-        .otherwise(by_term)
-    )
+def _short_lists(probes: DataFrame, movies: DataFrame, rule: GenreRule, by_year: bool) -> DataFrame:
+    """The entries of every probed list that some search could return.
 
-
-def _short_lists(probes: DataFrame, movies: DataFrame, rule: GenreRule) -> DataFrame:
-    """The entries of every probed list, with their `place` in it and their `year_place`.
-
-    A title list is still to be filtered by genre, so its places count within each genres text.
+    Entries keep only the attributes that are still to be filtered on: the genres in a title list,
+    and the year if there are year bounds. Among entries with equal attributes, a search that
+    passes one passes all, so no more are needed than the longest search asks for.
     """
     lists = probes.groupBy("kind", "needle").agg(F.max("top_n").alias("longest"))
-    texts = {
-        _ALL: F.lit(""),
-        _NO_GENRE: F.when(rule.lacks_genre(F.col("genres")), ""),
-        _GENRE: F.col("genres"),
-        _TITLE: F.lower("title"),
-    }
-    by_kind = F.create_map(*(part for kind, text in texts.items() for part in (F.lit(kind), text)))
-    searchable = movies.select("*", F.explode(by_kind).alias("kind", "text"))
-    entries = substring_join(searchable, "text", lists, "needle", ["kind"]).select(
+    searchable = movies.withColumn("no_genre", rule.lacks_genre(F.col("genres"))).selectExpr(
+        "*",
+        """explode(map('all', '', 'no genre', if(no_genre, '', NULL),
+                       'genre', genres, 'title', lower(title))) AS (kind, text)""",
+    )
+    entries = substring_join(searchable, "text", lists, "needle", ["kind"]).selectExpr(
         *lists.columns,
         "movie_id",
-        "release_year",
         "pop_score",
-        F.when(F.col("kind") == _TITLE, F.col("genres")).alias("genres"),
+        "if(kind = 'title', genres, NULL) AS genres",
+        "release_year" if by_year else "int(NULL) AS release_year",
     )
-    one_list = ["kind", "needle", "genres"]
-    short = top_per_group(
-        entries, [*one_list, "release_year"], by_popularity(), F.col("longest"), "year_place"
-    )
-    place = F.row_number().over(Window.partitionBy(*one_list).orderBy(*by_popularity()))
-    return short.withColumn("place", place)
+    alike = ["kind", "needle", "genres", "release_year"]
+    return top_per_group(entries, alike, by_popularity(), F.col("longest"), "place")
 
 
 def _rank_matches(probes: DataFrame, entries: DataFrame, rule: GenreRule) -> DataFrame:
-    year_from, year_to = F.col("year_from"), F.col("year_to")
-    any_year = year_from.isNull() & year_to.isNull()
-    matches = probes.join(entries, ["kind", "needle"]).where(
-        (F.when(any_year, F.col("place")).otherwise(F.col("year_place")) <= F.col("top_n"))
-        & within_years(F.col("release_year"), year_from, year_to)
-        & ((F.col("kind") != _TITLE) | rule.passes(F.col("genres"), F.col("genre_filter")))
+    # Both sides are spread, so the work is too, whichever of them Spark finds small enough to
+    # broadcast. If neither is, both are plain shuffles, whose skewed partitions Spark splits.
+    matches = probes.join(spread(entries, "movie_id"), ["kind", "needle"]).where(
+        F.expr("place <= top_n") & _passes_filters(rule)
     )
     # A movie found through several terms shares one dense rank, and its first row is kept.
     in_order = Window.partitionBy("search_id").orderBy(*by_popularity())
@@ -121,3 +101,8 @@ def _rank_matches(probes: DataFrame, entries: DataFrame, rule: GenreRule) -> Dat
     )
     first = ranked.where("rank <= top_n AND previous IS DISTINCT FROM movie_id")
     return first.select("search_id", "rank", "movie_id")
+
+
+def _passes_filters(rule: GenreRule) -> Column:
+    in_genres = F.expr("kind != 'title'") | rule.passes(F.col("genres"), F.col("genre_filter"))
+    return within_years(F.col("release_year"), F.col("year_from"), F.col("year_to")) & in_genres

@@ -1,13 +1,10 @@
 """Choosing the ratings that are fit to count and to train on."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.operators.skew import salted_join
-from ratingscope.session import concurrently
-from ratingscope.sources.scratch import checkpoint, materialize
+from ratingscope.operators.skew import lookup_join
+from ratingscope.sources.scratch import materialize
 
 MIN_RATINGS = 20
 
@@ -47,7 +44,7 @@ def filter_sparse(
     kept = ratings
     for key, minimum in (("movie_id", min_per_movie), ("user_id", min_per_user)):
         frequent = ratings.groupBy(key).count().where(F.col("count") >= minimum).select(key)
-        kept = salted_join(kept, frequent, key, "left_semi", sample_from=ratings)
+        kept = lookup_join(kept, frequent, key, "left_semi", sample_from=ratings)
     return kept.select(*ratings.columns)
 
 
@@ -56,22 +53,21 @@ def dense_core(
 ) -> DataFrame:
     """The largest set of ratings in which every user and every movie has enough rows.
 
-    The first pass removes the bulk. Later ones subtract the few keys that fell short, which
-    Spark broadcasts while they are small, and go on until there are none. Every pass starts from
-    a stored table, so plans stay short and a lost executor costs at most that pass.
+    The first pass removes the bulk, and only its survivors are stored. Later passes add to a
+    stored table of the ids that fell short, which is usually small enough to broadcast, until no
+    more do. So plans stay short, and the ratings are neither shuffled nor written again.
     """
     minimums = {"user_id": min_per_user, "movie_id": min_per_movie}
-    remaining = filter_sparse(ratings, min_per_user, min_per_movie)
+    survivors = core = materialize(filter_sparse(ratings, min_per_user, min_per_movie))
+    dropped, known = survivors.select(*minimums).limit(0), 0
+    too_few = " OR ".join(f"({key} IS NOT NULL AND count < {n})" for key, n in minimums.items())
     while True:
-        core = remaining = materialize(remaining)
-        searches = (partial(_keys_below, core, key, minimum) for key, minimum in minimums.items())
-        short = [keys for keys in concurrently(ratings.sparkSession, *searches) if keys is not None]
-        if not short:
+        counts = core.groupingSets([[key] for key in minimums], *minimums).count()
+        dropped = materialize(dropped.union(counts.where(too_few).drop("count")).hint("rebalance"))
+        known, before = dropped.count(), known
+        if known == before:
             return core.select(*ratings.columns)
-        for keys in short:
-            remaining = salted_join(remaining, keys, keys.columns, "left_anti", sample_from=core)
-
-
-def _keys_below(ratings: DataFrame, key: str, minimum: int) -> DataFrame | None:
-    keys = checkpoint(ratings.groupBy(key).count().where(F.col("count") < minimum).select(key))
-    return None if keys.isEmpty() else keys
+        core = survivors
+        for key in minimums:
+            ids = dropped.select(key)
+            core = lookup_join(core, ids, key, "left_anti", sample_from=survivors, stored=True)

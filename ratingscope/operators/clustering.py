@@ -29,18 +29,20 @@ def cluster_facts(facts: DataFrame, settings: ClusterSettings = ClusterSettings(
     """Fit k-means to a sample of the facts, and give every fact its `cluster` and that centre."""
     scales = _spreads(facts) if settings.standardize else (1.0, 1.0)
     axes = [F.col(axis) / scale for axis, scale in zip(_AXES, scales)]
+    centres = _fit_centres(facts, axes, settings)
 
-    def candidate(number: int, centre: Sequence[float]) -> Column:
-        return F.struct(
-            sum((axis - at) * (axis - at) for axis, at in zip(axes, centre)).alias("distance"),
-            F.lit(number).alias("cluster"),
-            F.lit(centre[0] * scales[0]).alias("centre_rating"),
-            F.lit(centre[1] * scales[1]).alias("centre_year"),
-        )
+    def squared_distance(centre: Sequence[float]) -> Column:
+        return sum((axis - at) * (axis - at) for axis, at in zip(axes, centre))
 
-    centres = _fit_centres(facts, axes, settings)
-    nearest = F.array_min(F.array(*(candidate(*numbered) for numbered in enumerate(centres))))
-    return facts.withColumn("nearest", nearest).select(*facts.columns, "nearest.*").drop("distance")
+    def coordinate(axis: int) -> Column:
+        return F.lit([centre[axis] * scales[axis] for centre in centres])[F.col("cluster")]
+
+    nearest = F.coalesce(F.array_position("distances", F.array_min("distances")), F.lit(1)) - 1
+    return (
+        facts.withColumn("distances", F.array(*map(squared_distance, centres)))
+        .select(*facts.columns, nearest.cast("int").alias("cluster"))
+        .withColumns({"centre_rating": coordinate(0), "centre_year": coordinate(1)})
+    )
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

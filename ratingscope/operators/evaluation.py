@@ -4,12 +4,13 @@
 are unscored: they are counted but take no part in any error.
 """
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.ratings import RATING_CLASSES
 from ratingscope.operators.cleaning import valid_ratings
-from ratingscope.sources.tables import small_table
 
 RELEVANT_STARS = 4.0
 
@@ -21,7 +22,7 @@ def prediction_errors(predictions: DataFrame, label: str = "rating") -> DataFram
     the scored rows is their variance plus the squared distance between the two means.
     """
     error = F.col("prediction") - F.col(label)
-    scored_label = F.when(F.col("prediction").isNotNull(), F.col(label))
+    scored_label = _if_scored(label)
     shift = F.avg(scored_label) - F.avg(label)
     return predictions.agg(
         F.count("prediction").alias("scored_count"),
@@ -34,32 +35,34 @@ def prediction_errors(predictions: DataFrame, label: str = "rating") -> DataFram
 
 def calibration_line(predictions: DataFrame, label: str = "rating") -> DataFrame:
     """The least-squares line of predictions on true values, and the range that both span."""
-    varied = F.min(label) < F.max(label)
-    return _scored(predictions).agg(
+    actual = _if_scored(label)
+    varied = F.min(actual) < F.max(actual)
+    return predictions.agg(
         F.when(varied, F.regr_slope("prediction", label)).alias("slope"),
         F.when(varied, F.regr_intercept("prediction", label)).alias("intercept"),
-        F.min(F.least("prediction", label)).alias("min_value"),
-        F.max(F.greatest("prediction", label)).alias("max_value"),
+        F.least(F.min("prediction"), F.min(actual)).alias("min_value"),
+        F.greatest(F.max("prediction"), F.max(actual)).alias("max_value"),
     )
 
 
 def residuals_by_year(predictions: DataFrame, label: str = "rating") -> DataFrame:
     """Per known `release_year`, how far predictions run above the true values on average."""
-    dated = _scored(predictions).where("release_year IS NOT NULL")
-    return dated.groupBy("release_year").agg(
-        F.count("*").alias("rating_count"),
+    years = predictions.groupBy("release_year").agg(
+        F.count("prediction").alias("rating_count"),
         F.avg(F.col("prediction") - F.col(label)).alias("avg_residual"),
-        F.avg(label).alias("avg_rating"),
+        F.avg(_if_scored(label)).alias("avg_rating"),
     )
+    return years.where("release_year IS NOT NULL AND rating_count > 0")
 
 
 def confusion_matrix(classified: DataFrame) -> DataFrame:
     """For all nine pairs of `true_class` and `predicted_class`, the count and the class's share."""
-    cell = ["true_class", "predicted_class"]
-    grid = [(true, predicted, 0) for true in RATING_CLASSES for predicted in RATING_CLASSES]
-    zeros = small_table(classified.sparkSession, grid, "true_class int, predicted_class int, n int")
-    rows = classified.select(*cell, F.lit(1).alias("n")).dropna().unionByName(zeros)
-    counts = rows.groupBy(*cell).agg(F.sum("n").alias("rating_count"))
+    cells = (
+        f"struct({true} AS true_class, {predicted} AS predicted_class, "
+        f"count_if(true_class = {true} AND predicted_class = {predicted}) AS rating_count)"
+        for true, predicted in product(RATING_CLASSES, repeat=2)
+    )
+    counts = classified.selectExpr(f"array({', '.join(cells)}) AS cells").select(F.inline("cells"))
     share = _ratio(F.col("rating_count"), _rows_with_same("true_class"))
     return counts.withColumn("class_share", share)
 
@@ -132,8 +135,9 @@ def personalization_diff(lists: DataFrame, popular: DataFrame) -> DataFrame:
     )
 
 
-def _scored(predictions: DataFrame) -> DataFrame:
-    return predictions.where("prediction IS NOT NULL")
+def _if_scored(label: str) -> Column:
+    """A filter would instead be pushed into the scoring join and compute every prediction twice."""
+    return F.when(F.col("prediction").isNotNull(), F.col(label))
 
 
 def _rows_with_same(column: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratingscope.operators.catalogue import with_metadata
 from ratingscope.operators.cleaning import valid_ratings
 from ratingscope.operators.popularity import rating_totals
-from ratingscope.operators.skew import salted_join
+from ratingscope.operators.skew import lookup_join
 
 _PAIR = ["user_id", "movie_id"]
 _MOVIE_COLUMNS = ("clean_title", "release_year", "genre_list")
@@ -36,14 +36,14 @@ def tagged_ratings(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> Da
 
 def rated_tag_applications(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per tag row of a fact, with the pair's rating and the movie's attributes."""
-    rated = salted_join(tags.select(*_PAIR, "tag_text"), _best_ratings(ratings), _PAIR)
+    rated = lookup_join(tags.select(*_PAIR, "tag_text"), _best_ratings(ratings), _PAIR)
     return with_metadata(rated, movies, _MOVIE_COLUMNS, "inner")
 
 
 def fact_tags(facts: DataFrame, tags: DataFrame) -> DataFrame:
     """One row per fact and distinct non-null `tag_text`, without gathering a pair's tags."""
     distinct = tags.where("tag_text IS NOT NULL").select(*_PAIR, "tag_text").distinct()
-    return salted_join(distinct, facts.select(*_PAIR, "rating"), _PAIR, sample_from=tags)
+    return lookup_join(distinct, facts.select(*_PAIR, "rating"), _PAIR, sample_from=tags)
 
 
 def movie_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -7,46 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.operators.ranking import number_rows
-from ratingscope.operators.skew import salted_join
+from ratingscope.operators.skew import lookup_join
 
 
 @dataclass(frozen=True)
 class IdIndex:
     """Numbers the ids in `column` from 0: most rated first, ties by the id as text.
 
-    `table` has the id, its `rating_count`, its number of `shards`, and for each `shard` the
-    `dense_index`. An id has one shard unless `build` was asked to split the largest ones.
+    `table` has the id, its `rating_count` and its `dense_index`. It is stored, so encoding and
+    decoding always agree.
     """
 
     column: str
     table: DataFrame
 
     @classmethod
-    def build(cls, ratings: DataFrame, column: str, rows_per_shard: int | None = None) -> Self:
-        """Index the ids; those with more than `rows_per_shard` rows get a run of indices."""
-        counts = ratings.groupBy(column).agg(F.count("*").alias("rating_count"))
-        shards = F.ceil(F.col("rating_count") / rows_per_shard) if rows_per_shard else F.lit(1)
-        slots = counts.withColumn("shards", shards.cast("int")).withColumn(
-            "shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-        )
-        order = [F.desc("rating_count"), F.col(column).cast("string"), "shard"]
-        return cls(column, number_rows(slots, order, rank="dense_index", start=0))
+    def build(cls, ratings: DataFrame, column: str) -> Self:
+        """Index the ids in one column of cleaned ratings."""
+        return cls.from_counts(ratings.groupBy(column).agg(F.count("*").alias("rating_count")))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> Self:
+        """Index a table of ids and their `rating_count`."""
+        column = counts.columns[0]
+        order = [F.desc("rating_count"), F.col(column).cast("string")]
+        return cls(column, number_rows(counts, order, rank="dense_index", start=0))
 
     def encode(
         self, frame: DataFrame, index: str, sample_from: DataFrame | None = None
     ) -> DataFrame:
-        """Replace the id column by the column `index`, dropping rows with unseen ids.
-
-        The rows of a split id are dealt out evenly over its indices.
-        """
-        firsts = self.table.where("shard = 0").select(self.column, "dense_index", "shards")
-        joined = salted_join(frame, firsts, self.column, sample_from=sample_from)
-        shard = F.pmod(F.hash(*frame.columns, F.spark_partition_id()), "shards")
-        others = (column for column in frame.columns if column != self.column)
-        return joined.select((F.col("dense_index") + shard).alias(index), *others)
+        """Replace the id column by the column `index`, dropping rows with unseen ids."""
+        lookup = self.table.select(self.column, F.col("dense_index").alias(index))
+        joined = lookup_join(frame, lookup, self.column, sample_from=sample_from)
+        return joined.select(*(index if name == self.column else name for name in frame.columns))
 
     def decode(self, frame: DataFrame, index: str) -> DataFrame:
         """Replace the column `index` by the ids it stands for."""
-        ids = self.table.select(F.col("dense_index").alias(index), self.column)
-        others = (column for column in frame.columns if column != index)
-        return salted_join(frame, ids, index).select(self.column, *others)
+        lookup = self.table.select(self.column, F.col("dense_index").alias(index))
+        joined = lookup_join(frame, lookup, index)
+        return joined.select(*(self.column if name == index else name for name in frame.columns))

@@ -1,0 +1,114 @@
+"""Alternating least squares for ratings in which one movie or user is too large for a task.
+
+Spark's own solver gathers all ratings of a movie in one place. Here they stay spread by user:
+each task solves its users against the broadcast movie vectors, and sends on only its piece of each
+movie's equations. What is shuffled per iteration is then the same for a blockbuster as for any
+other movie, and neither ratings nor user vectors move. The loss that is minimised is the same.
+"""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ratingscope.operators.factor_model import FactorModel, FactorSettings
+from ratingscope.operators.indexing import IdIndex
+from ratingscope.operators.least_squares import UserBlock, solve, unrated_equations
+from ratingscope.operators.vector_block import as_lists, as_matrix, unit_rows
+from ratingscope.schemas import VECTOR
+from ratingscope.sources.scratch import checkpoint, materialize
+
+_MAX_MOVIES_PER_GROUP = 4096
+
+
+def fit_lopsided(
+    ratings: DataFrame, movies: IdIndex, movie_count: int, blocks: int, settings: FactorSettings
+) -> FactorModel:
+    """Fit a model in `blocks` tasks. The caller has checked that the movie vectors broadcast."""
+    spark = ratings.sparkSession
+    users = checkpoint(_pairs_by_user(ratings, movies, blocks, settings))
+    # Movies start out nearly alike, so the first iteration learns mean ratings rather than noise.
+    start = np.random.default_rng(settings.seed).uniform(0.8, 1.2, (movie_count, settings.rank))
+    shared = spark.sparkContext.broadcast(unit_rows(start))
+    for _ in range(settings.iterations):
+        improved = _improve_movies(users, shared, blocks, settings)
+        shared.destroy()
+        shared = spark.sparkContext.broadcast(improved)
+
+    indexed = pa.table({"dense_index": np.arange(movie_count), "features": as_lists(shared.value)})
+    by_id = spark.createDataFrame(indexed).join(movies.table, "dense_index")
+    return FactorModel(
+        materialize(_solve_users(users, shared, settings)),
+        materialize(by_id.select("movie_id", "features")),
+    )
+
+
+def _pairs_by_user(
+    ratings: DataFrame, movies: IdIndex, blocks: int, settings: FactorSettings
+) -> DataFrame:
+    """One row per user. Repeated pairs are summed first, so no list outgrows the catalogue."""
+    weight, target, counted = F.lit(1), F.col("rating"), F.lit(1)
+    if settings.implicit:
+        weight, counted = settings.alpha * F.abs("rating"), (F.col("rating") > 0).cast("int")
+        target = counted * (1 + weight)
+    terms = {"weight": weight, "target": target, "penalty": settings.regularisation * counted}
+    return (
+        movies.encode(ratings, "movie")
+        .groupBy("user_id", "movie")
+        .agg(*(F.sum(term).cast("float").alias(name) for name, term in terms.items()))
+        .repartition(blocks, "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("movie", *terms)).alias("pairs"))
+    )
+
+
+def _improve_movies(
+    users: DataFrame, shared: Broadcast, blocks: int, settings: FactorSettings
+) -> np.ndarray:
+    """One iteration. Movie `m` is summed in slot `m // groups` of group `m % groups`."""
+    implicit, nonnegative = settings.implicit, settings.nonnegative
+    movie_count, rank = shared.value.shape
+    groups = min(movie_count, max(blocks, math.ceil(movie_count / _MAX_MOVIES_PER_GROUP)))
+
+    def pieces(movies: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
+        numbers = as_lists(equations.reshape(len(movies), -1))
+        return pa.record_batch({"group": movies % groups, "slot": movies // groups, "piece": numbers})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in UserBlock.gather(batches):
+            vectors = block.user_vectors(shared.value, implicit, nonnegative)
+            yield from (pieces(*found) for found in block.movie_equations(vectors))
+            if implicit:  # Every movie needs this piece, so each group gets it in slot -1.
+                yield pieces(np.arange(-groups, 0), np.stack([unrated_equations(vectors)] * groups))
+
+    def receive(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        movies = np.arange(key[0].as_py(), movie_count, groups)
+        sums = np.zeros((len(movies) + 1, rank, rank + 1))
+        for batch in batches:
+            np.add.at(sums, batch["slot"], as_matrix(batch["piece"]).reshape(-1, rank, rank + 1))
+        vectors = solve(sums[:-1] + sums[-1], nonnegative)
+        yield pa.record_batch({"movie": movies, "features": as_lists(vectors)})
+
+    solved = (
+        users.mapInArrow(send, "group bigint, slot bigint, piece array<float>")
+        .repartition(2 * groups, "group")
+        .groupBy("group")
+        .applyInArrow(receive, "movie bigint, features array<float>")
+    )
+    return as_matrix(solved.toArrow().sort_by("movie")["features"])
+
+
+def _solve_users(users: DataFrame, shared: Broadcast, settings: FactorSettings) -> DataFrame:
+    implicit, nonnegative = settings.implicit, settings.nonnegative
+
+    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in UserBlock.gather(batches):
+            vectors = block.user_vectors(shared.value, implicit, nonnegative)
+            yield pa.record_batch({"user_id": block.ids, "features": as_lists(vectors)})
+
+    return users.mapInArrow(solve_all, StructType([users.schema["user_id"]]).add("features", VECTOR))

@@ -52,15 +52,16 @@ def number_rows(
         .sortWithinPartitions(*by, *order)
         .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    runs = laid_out.groupBy("_part", *by).agg(
-        F.min("_row").alias("first"), F.count("*").alias("rows")
-    )
-    rows_before = F.sum("rows").over(Window.partitionBy(*by).orderBy("_part")) - F.col("rows")
-    shifts = runs.select("_part", *by, (rows_before - F.col("first") + start).alias("_shift"))
+    # As a struct the group joins back even where its columns are null.
+    grouped = laid_out.withColumn("_group", F.struct(*by) if by else F.lit(0))
+    run = ["_group", "_part"]
+    runs = grouped.groupBy(*run).agg(F.min("_row").alias("first"), F.count("*").alias("rows"))
+    rows_before = F.sum("rows").over(Window.partitionBy("_group").orderBy("_part")) - F.col("rows")
+    shifts = runs.select(*run, (rows_before - F.col("first") + start).alias("_shift"))
     if not by:
         shifts = F.broadcast(shifts)  # One row per partition.
     number = (F.col("_row") + F.col("_shift")).cast("int")
-    return laid_out.join(shifts, ["_part", *by]).select(*frame.columns, number.alias(rank))
+    return grouped.join(shifts, run).select(*frame.columns, number.alias(rank))
 
 
 def ranked_list(*columns: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Predictions, recommendations and similar movies from tables of factor vectors.
 
-`users` has `user_id` and `features`; `movies` has `movie_id` and `features`. They may come from
-a model trained here or from anywhere else. Scores are not clipped to the star scale.
+`users` has `user_id` and `features`; `movies` has `movie_id` and `features`. Both are stored
+tables, of a model trained here or anywhere else. Scores are not clipped to the star scale.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from ratingscope.operators.approximate_search import (
     shortlist_search,
 )
 from ratingscope.operators.ranking import number_rows, top_per_group
-from ratingscope.operators.skew import salted_join
+from ratingscope.operators.skew import lookup_join
 from ratingscope.operators.vector_search import nearest_items
 
 _FOR_USERS = {"query_id": "user_id", "item_id": "movie_id"}
@@ -33,7 +33,7 @@ def predict(
     joined = pairs
     for key, vectors in (("user_id", users), ("movie_id", movies)):
         lookup = vectors.select(key, F.col("features").alias(f"{key}_features"))
-        joined = salted_join(joined, lookup, key, how, sample_from=pairs)
+        joined = lookup_join(joined, lookup, key, how, sample_from=pairs, stored=True)
     prediction = dot("user_id_features", "movie_id_features", lengths[0][0] if lengths else None)
     return joined.select(*pairs.columns, prediction.alias("prediction"))
 

@@ -15,7 +15,7 @@ from ratingscope.operators import recommending
 from ratingscope.operators.catalogue import genre_vocabulary, with_metadata
 from ratingscope.operators.catalogue_search import search_catalogue
 from ratingscope.operators.ranking import explode_ranked, ranked_list, top_rows
-from ratingscope.operators.skew import salted_join, spread
+from ratingscope.operators.skew import hand_out
 from ratingscope.schemas import METADATA_COLUMNS
 from ratingscope.sources.scratch import materialize
 
@@ -95,7 +95,7 @@ def similar(requests: DataFrame, movie_vectors: DataFrame, meta: DataFrame) -> D
     queries = movie_vectors.join(longest, F.col("movie_id").cast("string") == F.col("asked"))
     neighbours = recommending.similar_movies(queries, movie_vectors, F.col("longest"))
     answers = with_metadata(neighbours, meta).select("*", _as_text("query_movie_id", "asked"))
-    answered = salted_join(waiting, answers, "asked").where("rank <= top_n")
+    answered = hand_out(waiting, "request_id", answers, "asked").where("rank <= top_n")
     return answered.select("request_id", "rank", "movie_id", "score", *METADATA_COLUMNS)
 
 
@@ -141,9 +141,11 @@ def _personal_picks(requests: DataFrame, user_topn: DataFrame) -> DataFrame:
         in_years = within_years(entry["release_year"], F.col("year_from"), F.col("year_to"))
         return in_years & rule.passes(entry["genres"], F.col("genre_filter"))
 
-    parsed = spread(waiting.withColumn("genre_filter", rule.parse("genre_terms")), "request_id")
-    picks = F.slice(F.filter("entries", passes), 1, F.greatest("top_n", F.lit(0))).alias("picks")
-    joined = salted_join(parsed, lists, "user_id", "left", sample_from=waiting)
+    parsed = waiting.withColumn("genre_filter", rule.parse("genre_terms"))
+    unfiltered = F.expr("genre_terms IS NULL AND year_from IS NULL AND year_to IS NULL")
+    passing = F.when(unfiltered, F.col("entries")).otherwise(F.filter("entries", passes))
+    picks = F.slice(passing, 1, F.greatest("top_n", F.lit(0))).alias("picks")
+    joined = hand_out(parsed, "request_id", lists, "user_id", "left")
     return joined.select("request_id", "genre_terms", "top_n", picks)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingscope.operators.catalogue import with_metadata
-from ratingscope.operators.factorization import FactorModel
+from ratingscope.operators.factor_model import FactorModel
 from ratingscope.operators.feedback import watchlists
 from ratingscope.operators.popularity import most_popular
 from ratingscope.operators.ranking import explode_ranked, number_rows, ranked_list

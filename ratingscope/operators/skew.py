@@ -1,43 +1,72 @@
 """Joins that stay balanced when one user, movie or request holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.sources import filesystem
+from ratingscope.sources.scratch import materialize
 
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 
-# Inputs this small cannot overload a task, so they are not worth a look for hot keys.
-SMALL_INPUT_BYTES = 16 << 20
-SMALL_INPUT_FILES = 256
+# Inputs this small cannot overload a task, so they are not worth any precaution.
+SMALL_INPUT_BYTES = 8 << 20
+_MAX_FILES_TO_MEASURE = 256
+_LIST_FAN_OUT = 10
 
 
-def salted_join(
+def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: str | Sequence[str],
     how: str = "inner",
+    *,
     sample_from: DataFrame | None = None,
+    stored: bool = False,
+    fan_out: int = 1,
+) -> DataFrame:
+    """Join many `facts` to a `lookup` with few rows per key, whatever their size and skew.
+
+    The lookup is stored first, unless it is `stored` already, so that its true size is known. If
+    Spark will broadcast it, the facts are not shuffled at all. Otherwise the hot keys are salted.
+
+    Finding those scans the key columns of `facts`; if that is a costly plan, name the table it
+    comes from as `sample_from`. `fan_out` is roughly how many rows' work one fact causes.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    source = facts if sample_from is None else sample_from
+    if _reads_at_most(source, SMALL_INPUT_BYTES // fan_out):
+        return facts.join(lookup, keys, how)
+    lookup = lookup if stored else materialize(lookup.hint("rebalance"))
+    if _reads_at_most(lookup, _broadcast_threshold(facts.sparkSession)):
+        return facts.join(lookup, keys, how)
+    return salted_join(facts, lookup, keys, hot_keys(source, keys), how)
+
+
+def hand_out(
+    requests: DataFrame, request_id: str, answers: DataFrame, question: str, how: str = "inner"
+) -> DataFrame:
+    """Join each request to the list that answers its `question`, which very many may share."""
+    dealt = spread(requests, request_id)
+    return lookup_join(dealt, answers, question, how, sample_from=requests, fan_out=_LIST_FAN_OUT)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:
-    """Join `facts` to a `lookup` with few rows per key, spreading hot keys over many tasks.
+    """Join with each of the `hot_keys` spread over several tasks.
 
     The lookup rows of a hot key are copied once per salt, and its fact rows take the salt of the
     partition they come from. Unlike a hash of the row this also parts identical rows, and unlike
     a random salt it is the same when a lost task runs again.
-
-    Finding the hot keys scans the key columns of `facts`. If that is a costly plan, name the
-    stored table it comes from as `sample_from`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows")
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    source = facts if sample_from is None else sample_from
-    hot = {} if is_small(source) else hot_keys(source, keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
@@ -62,14 +91,6 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: count for key, count in salts.items() if count > 1}
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether `frame` comes from files that are known to be few and short."""
-    files = frame.inputFiles()
-    if not 0 < len(files) <= SMALL_INPUT_FILES:
-        return False
-    return filesystem.total_size(frame.sparkSession, files) <= SMALL_INPUT_BYTES
-
-
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a large shuffle over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -77,11 +98,23 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out evenly before a step that multiplies them.
+    """Deal rows out over all cores before a step that multiplies them.
 
     Spark sizes tasks by the bytes they read, which is far too coarse when every row is about to
     become a hundred.
     """
-    spark = frame.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if is_small(frame) else parallelism(spark)
-    return frame.repartition(tasks, *keys)
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def _reads_at_most(frame: DataFrame, size: int) -> bool:
+    """Whether `frame` comes from files that are known to hold no more than `size` bytes."""
+    files = frame.inputFiles()
+    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
+        return False
+    return filesystem.total_size(frame.sparkSession, files) <= size
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.match(r"(-?[0-9]+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -20,7 +20,7 @@ from ratingscope.operators.ranking import (
     top_per_group,
     top_rows,
 )
-from ratingscope.operators.skew import salted_join, spread
+from ratingscope.operators.skew import lookup_join, spread
 from ratingscope.session import concurrently
 from ratingscope.sources.scratch import checkpoint, materialize
 
@@ -138,7 +138,7 @@ def minmax_scale(frame: DataFrame, column: str, scaled: str, by: Sequence[str] =
     """
     extremes = F.struct(F.min(column).alias("low"), F.max(column).alias("high")).alias("_range")
     if by:
-        ranged = salted_join(frame, frame.groupBy(*by).agg(extremes), by)
+        ranged = lookup_join(frame, frame.groupBy(*by).agg(extremes), by)
     else:
         ranged = frame.withColumn("_range", frame.agg(extremes).scalar())
     low, high = F.col("_range.low"), F.col("_range.high")
@@ -211,7 +211,7 @@ def _chart_per_group(
     entries = ranked_list("movie_id", "score")
 
     scaled = minmax_scale(stored, "trend", "scaled_trend", by)
-    scored = salted_join(scaled, baseline, "movie_id", "left", sample_from=stored).select(
+    scored = lookup_join(scaled, baseline, "movie_id", "left", sample_from=stored).select(
         *by, "movie_id", settings.score("scaled_trend", "baseline").alias("score")
     )
     own = top_per_group(scored, by, _best_first(), length).groupBy(*by).agg(entries.alias("own"))

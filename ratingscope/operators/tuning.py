@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ratingscope.operators.evaluation import prediction_errors
-from ratingscope.operators.factorization import FactorModel, FactorSettings, RatingMatrix
+from ratingscope.operators.factor_model import FactorModel, FactorSettings
+from ratingscope.operators.factorization import RatingMatrix
 from ratingscope.operators.sampling import part
 from ratingscope.session import concurrently
 from ratingscope.sources.tables import small_table
@@ -56,11 +57,11 @@ def tune_factors(ratings: DataFrame, grid: Sequence[FactorSettings] = DEFAULT_GR
     lowest validation error wins, the earlier candidate on a tie. The winner is then refitted to
     the training and validation rows together, and only that model is measured on the test rows.
     """
-    spark = ratings.sparkSession
+    spark, max_rank = ratings.sparkSession, max(settings.rank for settings in grid)
     training, refitting = concurrently(
         spark,
-        partial(RatingMatrix.of, part(ratings, "train")),
-        partial(RatingMatrix.of, part(ratings, "train", "validation")),
+        partial(RatingMatrix, part(ratings, "train"), max_rank),
+        partial(RatingMatrix, part(ratings, "train", "validation"), max_rank),
     )
 
     def validate(settings: FactorSettings) -> float | None:

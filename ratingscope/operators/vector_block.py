@@ -25,6 +25,12 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers.astype(np.float64).reshape(len(vectors), -1)
 
 
+def as_lists(matrix: np.ndarray, kind: type = np.float32) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    starts = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, matrix.astype(kind).ravel())
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale every row to length 1; zero rows stay zero."""
     lengths = np.sqrt((matrix * matrix).sum(axis=1, keepdims=True))

@@ -7,46 +7,22 @@ scores one block against another, and the partial lists are merged.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, fields
-from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from ratingscope.operators.limits import Limits
 from ratingscope.operators.ranking import top_per_group
-from ratingscope.operators.skew import salted_join
+from ratingscope.operators.skew import lookup_join
 from ratingscope.operators.vector_block import COSINE_DECIMALS, ItemBlock
 from ratingscope.schemas import DOUBLE, INT
 from ratingscope.session import concurrently
 from ratingscope.sources.tables import empty_table
 
 
-@dataclass(frozen=True)
-class SearchLimits:
-    """How much one broadcast or one task may hold. These never change a result."""
-
-    broadcast_numbers: int = 8_000_000
-    block_numbers: int = 1_000_000
-    scores_per_task: int = 2_000_000_000
-
-    @classmethod
-    def of(cls, spark: SparkSession) -> Self:
-        """The defaults, overridden by session settings named `spark.ratingscope.<field>`."""
-        setting = spark.conf.get
-        return cls(*(int(setting(f"spark.ratingscope.{f.name}", str(f.default))) for f in fields(cls)))
-
-    def blocks(self, vectors: int, width: int) -> int:
-        """The number of blocks that so many vectors of this width are cut into."""
-        return math.ceil(vectors * width / self.block_numbers)
-
-    def tasks(self, spark: SparkSession, scores: int) -> int:
-        """Size a search by its arithmetic, which says far more about its cost than its bytes."""
-        return max(spark.sparkContext.defaultParallelism, math.ceil(scores / self.scores_per_task))
-
-
 def nearest_items(
     queries: DataFrame,
     items: DataFrame,
@@ -72,7 +48,7 @@ def nearest_items(
     if not query_count or not item_count:
         return empty_table(spark, _result_schema(queries, items)).drop("k")
 
-    limits = SearchLimits.of(spark)
+    limits = Limits.of(spark)
     tasks = limits.tasks(spark, query_count * item_count)
     if item_count * width <= limits.broadcast_numbers:
         queries = _with_exclusions(queries, exclude, items.select("item_id"))
@@ -163,7 +139,7 @@ def _with_exclusions(queries: DataFrame, exclude: DataFrame | None, placed: Data
     if exclude is None:
         return queries
     keys = ["query_id", *placed.drop("item_id").columns]
-    pairs = salted_join(exclude.select("query_id", "item_id"), placed, "item_id")
+    pairs = lookup_join(exclude.select("query_id", "item_id"), placed, "item_id")
     barred = pairs.groupBy(*keys).agg(F.collect_set("item_id").alias("barred"))
     excluded = F.coalesce(F.concat("excluded", "barred"), "excluded")
     return queries.join(barred, keys, "left").withColumn("excluded", excluded).drop("barred")

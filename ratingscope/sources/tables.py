@@ -27,7 +27,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, name: str, options: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Follow one of the declared tables as a stream of the files that are added to it."""
     # A file stream refuses the plain path of a single file, but takes a pattern for it.

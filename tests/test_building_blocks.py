@@ -26,7 +26,7 @@ def lopsided(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, lopsided, how):
     lookup = spark.range(60).selectExpr("int(id % 30) AS key", "id AS detail")
-    salted = skew.salted_join(lopsided, lookup, "key", how)
+    salted = skew.lookup_join(lopsided, lookup, "key", how)
     assert "_salt" in plan_of(salted)
     assert bag(salted) == bag(lopsided.join(lookup, "key", how))
 
@@ -40,19 +40,24 @@ def test_salting_spreads_identical_rows_over_tasks(spark):
         "spark.sql.shuffle.partitions": "32",
     }
     with session_settings(spark, shuffled):
-        joined = skew.salted_join(copies, lookup, "key")
+        joined = skew.lookup_join(copies, lookup, "key")
         sizes = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600_000
     assert max(sizes) < 100_000
 
 
+def test_facts_are_not_shuffled_for_a_lookup_that_proves_small(lopsided):
+    plan = plan_of(skew.lookup_join(lopsided, lopsided.groupBy("key").count(), "key", "left"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_even_keys_are_not_salted(spark):
     assert skew.hot_keys(spark.range(100_000), ["id"]) == {}
 
 
 def test_salting_refuses_joins_that_keep_unmatched_lookup_rows(lopsided):
     with pytest.raises(ValueError, match="full join"):
-        skew.salted_join(lopsided, lopsided, "key", "full")
+        skew.salted_join(lopsided, lopsided, ["key"], {}, "full")
 
 
 @pytest.mark.usefixtures("huge")
@@ -102,11 +107,3 @@ def test_ids_survive_encoding_and_unseen_ones_are_skipped(spark, kind):
     encoded = index.encode(table([*ids, 77]), "user")
     assert rows_of(encoded, "row", "user") == [(0, 2), (1, 1), (2, 0), (3, 0)]
     assert bag(index.decode(encoded, "user")) == bag(table(ids))
-
-
-def test_a_hot_id_is_dealt_out_over_several_indices(lopsided):
-    rows = lopsided.dropna()
-    index = IdIndex.build(rows, "key", rows_per_shard=80)
-    encoded = index.encode(rows, "slot")
-    assert max(bag(encoded, "slot").values()) < 120
-    assert bag(index.decode(encoded, "slot")) == bag(rows)

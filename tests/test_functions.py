@@ -159,4 +159,5 @@ def test_json_objects_agree_with_the_standard_library(spark, texts):
         return F.transform(sole_object(x, ["a"]), lambda record: json_string(record["a"]))
 
     texts += ['{"a": "first", "a": "last"}', '{"a": 1e999}', '{"a": {"b": 1, "b": 2}}']
+    texts += ['{"a": [n1ull]}', '{"a": bare}', '{"a": "\\x"}', '{"b": bare, "a": "x"}']
     assert evaluate(spark, fields, texts) == [expected(one) for one in texts]

@@ -1,20 +1,18 @@
 """The trained queries: their bookkeeping is exact, and their models beat the simple baselines."""
 
-import os
-
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ratingscope.dataset import Dataset
 from ratingscope.jobs import training, tuning
 from ratingscope.operators.cleaning import NoRatingsError
-from ratingscope.operators.evaluation import prediction_errors
-from ratingscope.operators.factorization import FactorSettings, RatingMatrix
+from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.plans import training as queries
+from ratingscope.plans.catalogue_sql import POPULAR_MOVIES
 from ratingscope.sources.artifacts import load_artifacts
 from tests.helpers import as_if_huge, rows_of, run_side_by_side, write_tables
+from tests.sql_check import run_sql
 
 QUICK = FactorSettings(rank=4, regularisation=0.05, iterations=3)
 NEED_RATINGS = [
@@ -31,7 +29,7 @@ TUNING = ["tune_factor_grid", "tune_and_publish_recommender"]
 
 @pytest.fixture(scope="module")
 def data(spark, medium_dir):
-    return Dataset(spark, os.environ.get("QUALITY_DATA_DIR", medium_dir))
+    return Dataset(spark, medium_dir)
 
 
 @pytest.fixture(scope="module")
@@ -158,12 +156,13 @@ def test_tuning_picks_and_tests_the_best_candidate(results, data):
     assert (run.movies_meta_rows, run.item_factors_rows) == (data.movies.count(), run.kept_movies)
 
 
-def test_every_route_is_served_after_a_refresh(results, requests):
+def test_every_route_is_served_after_a_refresh(results, requests, data):
     answers = results["refresh_and_serve"].result()
     assert set(answers.route) == set(requests.route)
-    wanting = requests[(requests.route == "user_recs") & ~(requests.top_n <= 0)]
+    # Whatever the model, a request is served exactly if there is a popular movie to fall back on.
+    answerable = run_sql(POPULAR_MOVIES.replace("'popular'", "'user_recs'"), data.folder)
     served = answers[answers.route == "user_recs"]
-    assert set(served.request_id) == set(wanting.request_id)
+    assert set(served.request_id) == set(answerable["request_id"].to_pylist())
     assert set(served.source) == {"personal", "popular"}
 
 
@@ -211,20 +210,3 @@ def test_export_from_csv_with_and_without_a_catalogue(spark, tmp_path):
     replaced = training.export_artifacts(spark, str(ratings), None, out, QUICK, n=1)
     assert replaced.movies_meta.isEmpty()
     assert rows_of(replaced.user_topn.select("rank", "title").distinct()) == [(1, None)]
-
-
-@pytest.mark.parametrize("implicit", [False, True])
-def test_sharding_hot_movies_keeps_the_model_as_good(spark, medium_dir, implicit):
-    ratings = Dataset(spark, medium_dir).valid_ratings
-    hottest, count = ratings.groupBy("movie_id").count().orderBy(F.desc("count")).first()
-    settings = FactorSettings(rank=6, iterations=4, implicit=implicit)
-
-    def error_on_hottest(block_ratings):
-        model = RatingMatrix.of(ratings, block_ratings).factorize(settings)
-        assert model.movies.where(F.col("movie_id") == hottest).count() == 1
-        scored = model.predict(ratings.where(F.col("movie_id") == hottest))
-        target = F.lit(1.0) if implicit else F.col("rating")
-        return prediction_errors(scored.withColumn("rating", target)).first().rmse
-
-    whole, sharded = run_side_by_side(error_on_hottest, [10**6, count // 3 + 1]).values()
-    assert sharded.result() < 1.15 * whole.result()
