@@ -16,9 +16,10 @@ from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.operators.trending import TrendSettings
 from ratingscope.plans.registry import all_queries
 from ratingscope.reporting import log
+from ratingscope.schemas import INT, TABLES
 from ratingscope.session import start_session
 from ratingscope.sources.artifacts import inspect_artifacts, load_artifacts
-from ratingscope.sources.tables import SchemaError, stream_table, write_table
+from ratingscope.sources.tables import BATCH_BYTES, SchemaError, stream_table, write_table
 from ratingscope.streaming import feedback as feedback_streams
 from ratingscope.streaming.popularity import maintain_popularity
 from ratingscope.streaming.trending import LiveChart
@@ -26,6 +27,7 @@ from ratingscope.streaming.trending import LiveChart
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
+_REQUEST_PARAMETERS = [f for f in TABLES["api_requests"] if f.name not in ("request_id", "route")]
 _PATHS = {
     "data": "data folder",
     "source": "folder to read",
@@ -81,7 +83,9 @@ def _evaluate(spark: SparkSession, args: Arguments) -> None:
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train the rating model and publish the four serving artifacts."""
     settings = _settings(FactorSettings, args)
-    training.export_artifacts(spark, args.ratings, args.movies, args.artifacts, settings, args.top_n)
+    training.export_artifacts(
+        spark, args.ratings, args.movies, args.artifacts, settings, args.top_n
+    )
     return inspect_artifacts(spark, args.artifacts)
 
 
@@ -114,6 +118,12 @@ def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     return serving.serve(spark, args.data, args.artifacts, args.output)
 
 
+def _ask(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Answer a single request from the published artifacts."""
+    parameters = {field.name: getattr(args, field.name) for field in _REQUEST_PARAMETERS}
+    return serving.ask(spark, args.artifacts, args.route, **parameters)
+
+
 def _explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compute all statistics, clusters, forests and genre rules."""
     return exploration.explore(spark, args.data, args.output)
@@ -137,7 +147,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Follow a table of the data folder and keep a log, table or chart up to date."""
     data, progress = Dataset(spark, args.data), (args.checkpoint, args.every)
     source = {"log": "feedback_posts", "popularity": "ratings"}.get(args.kind, "feedback")
-    rows = stream_table(spark, args.data, source, {"maxBytesPerTrigger": args.batch_gib << 30})
+    rows = stream_table(spark, args.data, source, {"maxBytesPerTrigger": args.batch_bytes})
     match args.kind:
         case "log":
             query = feedback_streams.record_posts(rows, args.output, *progress)
@@ -178,11 +188,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_tune, "data", "artifacts")
     command(_verify, "artifacts")
     command(_serve, "data", "artifacts", "output")
+    ask = command(_ask, "artifacts")
     command(_explore, "data", "output")
     command(_record, "data", "log")
     trending = command(_trending, "log", "artifacts")
     stream = command(_stream, "data", "output", "checkpoint")
 
+    ask.add_argument("route", choices=serving.ROUTES)
+    for field in _REQUEST_PARAMETERS:
+        ask.add_argument(_option(field.name), type=int if field.dataType == INT else str)
     for trainer in (evaluate, export, recommend, similar):
         _add_settings(trainer, FactorSettings)
     for lister, length in ((export, training.STORED_LIST_LENGTH), (recommend, 10), (similar, 10)):
@@ -196,9 +210,11 @@ def _parser() -> argparse.ArgumentParser:
         viewer.add_argument("--output", help="Parquet folder to replace with the result")
     for charter in (trending, stream):
         _add_settings(charter, TrendSettings)
-    stream.add_argument("kind", choices=["log", "watchlists", "histories", "popularity", "trending"])
+    stream.add_argument(
+        "kind", choices=["log", "watchlists", "histories", "popularity", "trending"]
+    )
     stream.add_argument("--every", help="such as '1 minute'; by default catch up and stop")
-    stream.add_argument("--batch-gib", type=int, default=64, help="most input to take in a batch")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     stream.add_argument("--artifacts", help="also publish popularity to this artifacts folder")
     return parser
 
@@ -208,12 +224,16 @@ def _add_settings(parser: argparse.ArgumentParser, settings: type) -> None:
     for field in fields(settings):
         switch = {"action": argparse.BooleanOptionalAction}
         parser.add_argument(
-            f"--{field.name.replace('_', '-')}",
+            _option(field.name),
             default=field.default,
             help="default: %(default)s",
             **(switch if field.type is bool else {"type": field.type}),
         )
 
 
+def _option(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
 def _settings(settings: type, args: Arguments):
     return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.operators import catalogue, cleaning, facts
 from ratingscope.operators.factor_model import FactorModel
 from ratingscope.operators.popularity import pop_scores
+from ratingscope.reporting import log
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem
 from ratingscope.sources.csv_files import CSV_FILES, read_csv
-from ratingscope.sources.tables import read_parquet, table_path
+from ratingscope.sources.tables import empty_table, read_parquet, table_path
 
 
 @dataclass
@@ -100,6 +101,15 @@ class Dataset:
         return facts.movie_stats(self.tagged_pairs, self.parsed_movies)
 
 
+def load_catalogue(spark: SparkSession, path: str | None) -> DataFrame:
+    """Read the movies for a job that can do without them: a missing catalogue is an empty one."""
+    if path and filesystem.exists(spark, path):
+        return load_table(spark, path, "movies")
+    if path:
+        log.warning("There is no catalogue at %s; titles, genres and years will be null", path)
+    return empty_table(spark, TABLES["movies"])
+
+
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the declared table `name` from `path`: as CSV if the path says so, else as Parquet."""
     for kind in CSV_FILES:

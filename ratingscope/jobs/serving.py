@@ -1,5 +1,6 @@
 """Answering all waiting requests from the published artifacts."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,14 @@ from ratingscope.operators import serving
 from ratingscope.operators.catalogue import with_metadata
 from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.operators.recommending import rank_recommendations
+from ratingscope.schemas import TABLES
 from ratingscope.session import concurrently
 from ratingscope.sources.artifacts import Artifacts, load_artifacts
-from ratingscope.sources.tables import write_table
+from ratingscope.sources.poster_cache import load_poster_cache
+from ratingscope.sources.tables import small_table, write_table
+
+ROUTES = ("user_recs", "similar", "popular", "browse", "by_ids", "posters")
+POSTER_CACHE = "poster_cache.json"
 
 # The columns of an answer. Those that mean nothing for a route are null.
 ANSWER_COLUMNS = {
@@ -27,20 +33,23 @@ ANSWER_COLUMNS = {
 }
 
 
-def answer_requests(requests: DataFrame, artifacts: Artifacts, posters: DataFrame) -> DataFrame:
-    """One row per `request_id` and listed movie, for every `route`.
+def answer_requests(
+    requests: DataFrame, artifacts: Artifacts, posters: DataFrame, routes: Sequence[str] = ROUTES
+) -> DataFrame:
+    """One row per `request_id` and listed movie, for the requests of each `route`.
 
     `score` is a predicted rating, a cosine or a rating count, whichever ranks that list.
     """
-    meta, popularity, user_topn = artifacts.movies_meta, artifacts.popularity, artifacts.user_topn
-    if "rank" not in user_topn.columns:
-        user_topn = rank_recommendations(user_topn)
+    meta, popularity = artifacts.movies_meta, artifacts.popularity
 
     def recommendations() -> DataFrame:
+        user_topn = artifacts.user_topn
+        if "rank" not in user_topn.columns:
+            user_topn = rank_recommendations(user_topn)
         lists = serving.recommend_with_fallback(requests, user_topn, popularity)
         return with_metadata(lists, meta)
 
-    routes = {
+    handlers = {
         "user_recs": recommendations,
         "similar": lambda: serving.similar(requests, artifacts.item_factors, meta),
         "popular": lambda: serving.popular(requests, popularity),
@@ -48,10 +57,25 @@ def answer_requests(requests: DataFrame, artifacts: Artifacts, posters: DataFram
         "by_ids": lambda: serving.movies_by_ids(requests, meta),
         "posters": lambda: serving.poster_urls(requests, posters),
     }
-    answers = concurrently(requests.sparkSession, *routes.values())
+    answers = concurrently(requests.sparkSession, *(handlers[route] for route in routes))
     return reduce(DataFrame.union, map(_as_answers, routes, answers))
 
 
+def ask(spark: SparkSession, artifacts_dir: str, route: str, **parameters: object) -> DataFrame:
+    """Answer one request, whose `parameters` are named like the columns of the requests table.
+
+    Posters come from the cache file in `artifacts_dir`, if there is one.
+    """
+    schema = TABLES["api_requests"]
+    if unknown := parameters.keys() - schema.names:
+        raise TypeError(f"A request has no parameter {', '.join(sorted(unknown))}")
+    request = {"request_id": 1, "route": route, **parameters}
+    requests = small_table(spark, [[request.get(name) for name in schema.names]], schema)
+    posters = load_poster_cache(spark, f"{artifacts_dir}/{POSTER_CACHE}")
+    answer = answer_requests(requests, load_artifacts(spark, artifacts_dir), posters, [route])
+    return answer.drop("request_id", "route").orderBy("rank", "movie_id")
+
+
 def serve(spark: SparkSession, data_dir: str, artifacts_dir: str, output: str) -> DataFrame:
     """Answer the requests of a data folder from stored artifacts, replacing `output`."""
     data, artifacts = Dataset(spark, data_dir), load_artifacts(spark, artifacts_dir)

@@ -53,16 +53,16 @@ def tune_and_publish(
         lambda: precision_recall_at_k(tuning.model.recommend(10), relevant, 10).first(),
         lambda: _publish(tuning.model, ratings, meta, out_dir),
     )
-    summary = (
-        *(kept.rating_count, kept.user_count, kept.rated_movies),
-        *(tuning.best.rank, tuning.best.regularisation, tuning.test_rmse),
-        *(ranking.precision_at_10, ranking.recall_at_10),
-        *(stored[name] for name in ("user_topn", "popularity", "movies_meta", "item_factors")),
-    )
-    return small_table(spark, [summary], _SUMMARY_SCHEMA)
+    sizes = kept.rating_count, kept.user_count, kept.rated_movies
+    choice = tuning.best.rank, tuning.best.regularisation
+    quality = tuning.test_rmse, ranking.precision_at_10, ranking.recall_at_10
+    rows = (stored[name] for name in ("user_topn", "popularity", "movies_meta", "item_factors"))
+    return small_table(spark, [(*sizes, *choice, *quality, *rows)], _SUMMARY_SCHEMA)
 
 
-def _publish(model: FactorModel, ratings: DataFrame, meta: DataFrame, out_dir: str) -> dict[str, int]:
+def _publish(
+    model: FactorModel, ratings: DataFrame, meta: DataFrame, out_dir: str
+) -> dict[str, int]:
     """Write the missing artifacts, with the cold-start list as popularity, and count all four."""
     starters = cold_start_list(ratings, meta).selectExpr("*", "rating_count AS pop_score")
     artifacts = Artifacts(

@@ -34,7 +34,7 @@ class RecallGoal:
     """The share of true best items to find, and the number of queries to measure it on."""
 
     recall: float = 0.96
-    sample_size: int = 1000
+    sample_size: int = 400
 
 
 def shortlist_search(
@@ -85,7 +85,9 @@ def clustered_neighbours(items: DataFrame, k: int, goal: RecallGoal = RecallGoal
     routed = checkpoint(cells.route(prepare_queries(queries, items, k, skip_self=True), visits))
     visitors, sizes = dict(routed.groupBy("cell").count().collect()), cells.sizes
     limits, width = Limits.of(spark), cells.centres.shape[1]
-    blocks = [(c, limits.blocks(n, width), limits.blocks(sizes[c], width)) for c, n in visitors.items()]
+    blocks = [
+        (c, limits.blocks(n, width), limits.blocks(sizes[c], width)) for c, n in visitors.items()
+    ]
     grid = F.broadcast(small_table(spark, blocks, "cell int, query_blocks int, item_blocks int"))
     tasks = limits.tasks(spark, sum(n * sizes[cell] for cell, n in visitors.items()))
     return search_cells(routed.join(grid, "cell"), cells.items.join(grid, "cell"), k, True, tasks)

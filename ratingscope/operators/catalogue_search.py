@@ -45,9 +45,12 @@ def search_catalogue(
     `movies` has one row per `movie_id` with `title`, `genres`, `release_year` and `pop_score`.
     """
     sent = [name for name in _FILTERS if name in requests.columns]
-    unsent = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in _FILTERS.items() if name not in sent)
+    unsent = (
+        f"CAST(NULL AS {kind}) AS {name}" for name, kind in _FILTERS.items() if name not in sent
+    )
     digest = f"unhex(sha2(to_json(struct({', '.join(_FILTERS)})), 256)) AS search_id"
-    asked = requests.where("top_n > 0").selectExpr(key, "top_n", *sent, *unsent).selectExpr("*", digest)
+    complete = requests.where("top_n > 0").selectExpr(key, "top_n", *sent, *unsent)
+    asked = complete.selectExpr("*", digest)
 
     searches = asked.groupBy("search_id", *_FILTERS).agg(F.max("top_n").alias("top_n"))
     parsed = spread(searches, "search_id").withColumn("genre_filter", rule.parse("genre_terms"))

@@ -115,8 +115,8 @@ def _fit_and_predict(movies: DataFrame, forest: Predictor, settings: ForestSetti
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     assembled = assembler.transform(checkpoint(coded))
 
-    forest.setNumTrees(settings.trees).setMaxDepth(settings.depth)
-    model = forest.setMaxBins(settings.max_bins).setSeed(settings.seed).fit(part(assembled, "train"))
+    forest.setNumTrees(settings.trees).setMaxDepth(settings.depth).setMaxBins(settings.max_bins)
+    model = forest.setSeed(settings.seed).fit(part(assembled, "train"))
     return checkpoint(model.transform(assembled).select(*movies.columns, "prediction"))
 
 

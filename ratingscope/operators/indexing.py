@@ -1,7 +1,7 @@
 """Dense integer indices for sparse, 64-bit or text ids, kept as a distributed table."""
 
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,14 @@ from ratingscope.operators.ranking import number_rows
 from ratingscope.operators.skew import lookup_join
 
 
+class IdSizes(NamedTuple):
+    """The number of ids, of all their ratings, and of the ratings of the largest one."""
+
+    ids: int
+    ratings: int
+    largest: int
+
+
 @dataclass(frozen=True)
 class IdIndex:
     """Numbers the ids in `column` from 0: most rated first, ties by the id as text.
@@ -24,25 +32,25 @@ class IdIndex:
     @classmethod
     def build(cls, ratings: DataFrame, column: str) -> Self:
         """Index the ids in one column of cleaned ratings."""
-        return cls.from_counts(ratings.groupBy(column).agg(F.count("*").alias("rating_count")))
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame) -> Self:
-        """Index a table of ids and their `rating_count`."""
-        column = counts.columns[0]
+        counts = ratings.groupBy(column).agg(F.count("*").alias("rating_count"))
         order = [F.desc("rating_count"), F.col(column).cast("string")]
         return cls(column, number_rows(counts, order, rank="dense_index", start=0))
 
+    def sizes(self) -> IdSizes:
+        """Count the ids and their ratings."""
+        totals = self.table.agg(F.count("*"), F.sum("rating_count"), F.max("rating_count")).first()
+        return IdSizes(*(total or 0 for total in totals))
+
     def encode(
         self, frame: DataFrame, index: str, sample_from: DataFrame | None = None
     ) -> DataFrame:
         """Replace the id column by the column `index`, dropping rows with unseen ids."""
         lookup = self.table.select(self.column, F.col("dense_index").alias(index))
-        joined = lookup_join(frame, lookup, self.column, sample_from=sample_from)
+        joined = lookup_join(frame, lookup, self.column, sample_from=sample_from, stored=True)
         return joined.select(*(index if name == self.column else name for name in frame.columns))
 
     def decode(self, frame: DataFrame, index: str) -> DataFrame:
         """Replace the column `index` by the ids it stands for."""
         lookup = self.table.select(self.column, F.col("dense_index").alias(index))
-        joined = lookup_join(frame, lookup, index)
+        joined = lookup_join(frame, lookup, index, stored=True)
         return joined.select(*(self.column if name == index else name for name in frame.columns))

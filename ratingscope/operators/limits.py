@@ -26,7 +26,9 @@ class Limits:
     @classmethod
     def of(cls, spark: SparkSession) -> Self:
         """The defaults, overridden by session settings named `spark.ratingscope.<field>`."""
-        chosen = (spark.conf.get(f"spark.ratingscope.{f.name}", str(f.default)) for f in fields(cls))
+        chosen = (
+            spark.conf.get(f"spark.ratingscope.{f.name}", str(f.default)) for f in fields(cls)
+        )
         return cls(*map(int, chosen))
 
     def blocks(self, vectors: int, width: int) -> int:

@@ -77,7 +77,9 @@ def _improve_movies(
 
     def pieces(movies: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
         numbers = as_lists(equations.reshape(len(movies), -1))
-        return pa.record_batch({"group": movies % groups, "slot": movies // groups, "piece": numbers})
+        return pa.record_batch(
+            {"group": movies % groups, "slot": movies // groups, "piece": numbers}
+        )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in UserBlock.gather(batches):
@@ -111,4 +113,6 @@ def _solve_users(users: DataFrame, shared: Broadcast, settings: FactorSettings)
             vectors = block.user_vectors(shared.value, implicit, nonnegative)
             yield pa.record_batch({"user_id": block.ids, "features": as_lists(vectors)})
 
-    return users.mapInArrow(solve_all, StructType([users.schema["user_id"]]).add("features", VECTOR))
+    return users.mapInArrow(
+        solve_all, StructType([users.schema["user_id"]]).add("features", VECTOR)
+    )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.sources.scratch import checkpoint
+from ratingscope.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -44,24 +44,17 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows without gaps, overall or within groups of any size.
 
-    Rows are range-partitioned and checkpointed, which fixes their layout. A row's number is then
-    its place within its partition plus the rows of its group in the partitions before.
+    Rows are range-partitioned, sorted and stored with their position. A row's number is then its
+    place within its partition plus the rows of its group in the partitions before.
     """
-    laid_out = checkpoint(
+    laid_out = materialize(
         frame.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _row")
     )
-    # As a struct the group joins back even where its columns are null.
-    grouped = laid_out.withColumn("_group", F.struct(*by) if by else F.lit(0))
-    run = ["_group", "_part"]
-    runs = grouped.groupBy(*run).agg(F.min("_row").alias("first"), F.count("*").alias("rows"))
-    rows_before = F.sum("rows").over(Window.partitionBy("_group").orderBy("_part")) - F.col("rows")
-    shifts = runs.select(*run, (rows_before - F.col("first") + start).alias("_shift"))
-    if not by:
-        shifts = F.broadcast(shifts)  # One row per partition.
-    number = (F.col("_row") + F.col("_shift")).cast("int")
-    return grouped.join(shifts, run).select(*frame.columns, number.alias(rank))
+    shifted = _shift_within_groups(laid_out, by) if by else _shift_overall(laid_out)
+    number = (F.col("_row") + F.col("_shift") + start).cast("int")
+    return shifted.select(*frame.columns, number.alias(rank))
 
 
 def ranked_list(*columns: Column | str) -> Column:
@@ -74,3 +67,22 @@ def explode_ranked(frame: DataFrame, entries: Column | str, *keep: str) -> DataF
     rows = frame.select(*keep, F.posexplode(entries).alias("_place", "_entry"))
     fields = (name for name in rows.schema["_entry"].dataType.names if name != "rank")
     return rows.selectExpr(*keep, "_place + 1 AS rank", *(f"_entry.{name}" for name in fields))
+
+
+def _shift_overall(laid_out: DataFrame) -> DataFrame:
+    """Add the `_shift` that closes the gaps in `_row`, from one count per partition."""
+    runs = sorted(laid_out.groupBy("_part").agg(F.min("_row"), F.count("*")).collect())
+    shifts, rows_before = [0] * (runs[-1][0] + 1 if runs else 1), 0
+    for part, first, rows in runs:
+        shifts[part] = rows_before - first
+        rows_before += rows
+    return laid_out.selectExpr("*", f"array({', '.join(map(str, shifts))})[_part] AS _shift")
+
+
+def _shift_within_groups(laid_out: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like `_shift_overall`, from one count per group and partition, which stay distributed."""
+    # As a struct the group joins back even where its columns are null.
+    grouped, run = laid_out.withColumn("_group", F.struct(*by)), ["_group", "_part"]
+    runs = grouped.groupBy(*run).agg(F.min("_row").alias("first"), F.count("*").alias("rows"))
+    rows_before = F.sum("rows").over(Window.partitionBy("_group").orderBy("_part")) - F.col("rows")
+    return grouped.join(runs.select(*run, (rows_before - F.col("first")).alias("_shift")), run)

@@ -1,22 +1,18 @@
 """Joins that stay balanced when one user, movie or request holds a large share of all rows."""
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.sources import filesystem
 from ratingscope.sources.scratch import materialize
+from ratingscope.sources.sizes import is_small, will_broadcast
 
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 
-# Inputs this small cannot overload a task, so they are not worth any precaution.
-SMALL_INPUT_BYTES = 8 << 20
-_MAX_FILES_TO_MEASURE = 256
 _LIST_FAN_OUT = 10
 
 
@@ -40,10 +36,10 @@ def lookup_join(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     source = facts if sample_from is None else sample_from
-    if _reads_at_most(source, SMALL_INPUT_BYTES // fan_out):
+    if is_small(source, fan_out):
         return facts.join(lookup, keys, how)
     lookup = lookup if stored else materialize(lookup.hint("rebalance"))
-    if _reads_at_most(lookup, _broadcast_threshold(facts.sparkSession)):
+    if will_broadcast(lookup):
         return facts.join(lookup, keys, how)
     return salted_join(facts, lookup, keys, hot_keys(source, keys), how)
 
@@ -103,18 +99,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Spark sizes tasks by the bytes they read, which is far too coarse when every row is about to
     become a hundred.
     """
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def _reads_at_most(frame: DataFrame, size: int) -> bool:
-    """Whether `frame` comes from files that are known to hold no more than `size` bytes."""
-    files = frame.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return filesystem.total_size(frame.sparkSession, files) <= size
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.match(r"(-?[0-9]+)([kmgtp]?)", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    spark = frame.sparkSession
+    large = frame.inputFiles() and not is_small(frame)
+    tasks = parallelism(spark) if large else spark.sparkContext.defaultParallelism
+    return frame.repartition(tasks, *keys)

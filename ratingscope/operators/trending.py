@@ -109,7 +109,9 @@ def daily_activity(events: DataFrame, settings: TrendSettings = TrendSettings())
     so one more factor carries the sum to any other moment, and sums of batches simply add up.
     Events that do not score leave one row per log day, which shows that the day was logged.
     """
-    scored = {name: F.when(_is_scoring(), F.col(name)) for name in ("ts", "movie_id", "action_name")}
+    scored = {
+        name: F.when(_is_scoring(), F.col(name)) for name in ("ts", "movie_id", "action_name")
+    }
     dated = events.withColumns(scored).withColumn("event_day", utc_date("ts"))
     mass = settings.decay(midnight_seconds("event_day") - F.unix_seconds("ts"))
     return merge_daily_activity(dated.withColumn("mass", mass))

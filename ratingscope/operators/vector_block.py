@@ -52,7 +52,8 @@ class ItemBlock:
         self.cosine = cosine
         self.ids = items["item_id"].combine_chunks()
         self.columns = np.ascontiguousarray(self._vectors(items).T)
-        self.largest = np.abs(self.columns).max(axis=1)
+        longest = np.linalg.norm(self.columns, axis=0).max() or 1.0
+        self.rough_columns = (self.columns / longest).astype(np.float32)
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each `query_id` yield its `k` best items that are not in its `excluded` list."""
@@ -60,10 +61,10 @@ class ItemBlock:
         for start in range(0, len(queries), step):
             chunk = queries.slice(start, step)
             vectors, wanted = self._vectors(chunk), chunk["k"].to_numpy()
-            rows, items = self._contenders(vectors, wanted.max(), chunk["excluded"])
+            rows, items = self._contenders(vectors, int(wanted.max()), chunk["excluded"])
 
-            # A matrix product may add in any order. Adding in element order makes equal vectors
-            # tie exactly and gives the same score however the work was split.
+            # Adding in double precision and in element order makes equal vectors tie exactly,
+            # and gives the same score however the work was split.
             scores = np.zeros(len(rows))
             for query_values, item_values in zip(vectors.T, self.columns):
                 scores += query_values[rows] * item_values[items]
@@ -87,18 +88,25 @@ class ItemBlock:
     def _contenders(
         self, vectors: np.ndarray, k: int, excluded: pa.ListArray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs that reach a query's k-th best score, or miss it by a rounding error."""
-        scores = vectors @ self.columns
+        """The pairs that reach a query's k-th best score, or miss it by a rounding error.
+
+        This screening is in single precision, on vectors no longer than 1 to bound that error.
+        """
+        scores = unit_rows(vectors).astype(np.float32) @ self.rough_columns
         barred = pc.list_flatten(excluded)
         if len(barred):
             places = pc.index_in(barred, self.ids)
             owners = pc.list_parent_indices(excluded).filter(places.is_valid())
             scores[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
 
-        cut = max(0, len(self.ids) - k)
-        slack = 2 / 10**COSINE_DECIMALS if self.cosine else 1e-12 * np.abs(vectors) @ self.largest
-        bar = np.partition(scores, cut, axis=1)[:, cut] - slack
-        reached = scores >= np.maximum(bar, np.finfo(np.float64).min)[:, None]
+        # The k-th best among the winners of small groups is nearly as high, and cheaper to find.
+        size = max(1, len(self.ids) // (8 * k))
+        groups = len(self.ids) // size
+        winners = scores[:, : size * groups].reshape(-1, size, groups).max(axis=1)
+        cut = max(0, groups - k)
+        slack = 2 * (len(self.columns) + 2) * np.finfo(np.float32).eps
+        bar = np.partition(winners, cut, axis=1)[:, cut] - slack
+        reached = scores >= np.maximum(bar, np.finfo(np.float32).min)[:, None]
         return np.divmod(np.flatnonzero(reached), len(self.ids))
 
     def _vectors(self, table: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -57,7 +57,11 @@ def nearest_items(
     item_blocks = limits.blocks(item_count, width)
     # Several tiles per task, so that hashing them spreads the work evenly.
     query_blocks = max(limits.blocks(query_count, width), math.ceil(4 * tasks / item_blocks))
-    grid = {"cell": F.lit(0), "query_blocks": F.lit(query_blocks), "item_blocks": F.lit(item_blocks)}
+    grid = {
+        "cell": F.lit(0),
+        "query_blocks": F.lit(query_blocks),
+        "item_blocks": F.lit(item_blocks),
+    }
     queries, items = queries.withColumns(grid), items.withColumns(grid)
     return search_cells(queries, items, k, cosine, tasks, exclude)
 

@@ -1,7 +1,8 @@
 """Ready-made queries over a data folder, each a function of `(spark, data_dir)`.
 
 They run the operators and jobs with the standard settings. What they have to write goes to a
-scratch folder that lasts as long as the application; call the jobs to keep it somewhere.
+scratch folder that lasts as long as the application. To keep it, pass `out_dir` where a query
+takes one, or call the job behind it.
 
 The `*_sql` module beside each module states the same results in plain SQL for DuckDB, wherever
 SQL can. It is the executable specification that the tests hold the queries to.

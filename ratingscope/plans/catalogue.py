@@ -10,16 +10,19 @@ from ratingscope.sources.poster_cache import load_poster_cache, save_poster_cach
 from ratingscope.sources.scratch import scratch_folder
 
 
-def publish_movies_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the catalogue with release years, and return the artifact."""
-    return publish_artifact(Dataset(spark, data_dir).meta, scratch_folder(spark), "movies_meta")
+def publish_movies_meta(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, keep_existing: bool = False
+) -> DataFrame:
+    """Publish the catalogue with release years as one file, and return the artifact."""
+    meta, folder = Dataset(spark, data_dir).meta, out_dir or scratch_folder(spark)
+    return publish_artifact(meta, folder, "movies_meta", keep_existing=keep_existing)
 
 
-def publish_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every rated movie's number of ratings with its metadata, and return the artifact."""
     data = Dataset(spark, data_dir)
     described = with_metadata(data.popularity, data.meta)
-    return publish_artifact(described, scratch_folder(spark), "popularity")
+    return publish_artifact(described, out_dir or scratch_folder(spark), "popularity")
 
 
 def weighted_popularity(spark: SparkSession, data_dir: str) -> DataFrame:

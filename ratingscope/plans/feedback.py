@@ -20,9 +20,9 @@ DEFAULT_AS_OF = datetime(2024, 3, 1, tzinfo=UTC)
 A_QUARTER_LATER = datetime(2024, 6, 1, tzinfo=UTC)
 
 
-def record_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the posted feedback, write it to a new daily log, and return that log."""
-    log_folder = scratch_folder(spark)
+def record_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the posted feedback, append it to the daily log, and return that log."""
+    log_folder = out_dir or scratch_folder(spark)
     record_posts(Dataset(spark, data_dir).table("feedback_posts"), log_folder)
     return feedback_log.read_log(spark, log_folder)
 
@@ -62,15 +62,17 @@ def feedback_window(
     days = checkpoint(events.groupBy("log_date").agg(F.count("*").alias("event_count")))
 
     def feeding(as_of: datetime) -> DataFrame:
-        window = trending.find_window(days, as_of)
+        window, day = trending.find_window(days, as_of), as_utc(as_of).date()
         return trending.in_window(days, window).selectExpr(
-            f"DATE '{as_utc(as_of).date()}' AS as_of_date", "*", f"{window.is_fallback} AS is_fallback"
+            f"DATE '{day}' AS as_of_date", "*", f"{window.is_fallback} AS is_fallback"
         )
 
     return reduce(DataFrame.union, map(feeding, moments))
 
 
-def decayed_scores(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def decayed_scores(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
     """Every movie's saves over the whole log, halving every 14 days, raw and scaled to 0..1."""
     scores = checkpoint(trending.decayed_scores(Dataset(spark, data_dir).feedback, as_of))
     return trending.minmax_scale(scores, "trend", "scaled_trend")

@@ -59,7 +59,8 @@ log AS (
 _TRENDS = f"""trends AS (
     SELECT chart, movie_id, count(*) AS event_count,
            sum((action_name = 'list')::INT
-               * pow(2, -coalesce((as_of - floor(epoch(ts))) / 86400, 0) / 14) ORDER BY ts) AS trend,
+               * pow(2, -coalesce((as_of - floor(epoch(ts))) / 86400, 0) / 14)
+               ORDER BY ts) AS trend,
            {_scaled("trend", "PARTITION BY chart")} AS scaled_trend
     FROM events WHERE movie_id IS NOT NULL AND action_name IN ('list', 'click')
     GROUP BY chart, movie_id

@@ -10,11 +10,13 @@ from ratingscope.sources.artifacts import publish_artifact
 from ratingscope.sources.scratch import scratch_folder
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_all_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish every user's 100 best movies, and return the artifact."""
     data = Dataset(spark, data_dir)
     lists = with_metadata(data.model.recommend(STORED_LIST_LENGTH), data.meta)
-    return publish_artifact(lists, scratch_folder(spark), "user_topn")
+    return publish_artifact(lists, out_dir or scratch_folder(spark), "user_topn")
 
 
 def recommend_all_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:

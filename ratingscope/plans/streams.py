@@ -1,4 +1,7 @@
-"""Queries that run a streaming job until it has caught up with a table, and return its output."""
+"""Queries that run a streaming job until it has caught up with a table, and return its output.
+
+Run again with the same `out_dir`, a query resumes from its checkpoint and reads only new files.
+"""
 
 from datetime import datetime
 
@@ -13,49 +16,53 @@ from ratingscope.streaming import feedback, popularity
 from ratingscope.streaming.trending import LiveChart
 
 
-def stream_record_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posted feedback into a new daily log, and return that log."""
-    folder, checkpoint = _new_folders(spark)
+def stream_record_feedback(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the posted feedback into the daily log, and return that log."""
+    folder, checkpoint = _folders(spark, out_dir)
     posts = stream_table(spark, data_dir, "feedback_posts")
     feedback.record_posts(posts, folder, checkpoint).awaitTermination()
     return read_log(spark, folder)
 
 
-def stream_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_watchlists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream additions and removals into every user's list of saved movies."""
-    folder, checkpoint = _new_folders(spark)
+    folder, checkpoint = _folders(spark, out_dir)
     events = stream_table(spark, data_dir, "feedback")
     feedback.maintain_watchlists(events, folder, checkpoint).awaitTermination()
     return feedback.read_watchlists(spark, folder)
 
 
-def stream_feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feedback_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Stream the feedback into every user's list of their latest 20 events."""
-    folder, checkpoint = _new_folders(spark)
+    folder, checkpoint = _folders(spark, out_dir)
     events = stream_table(spark, data_dir, "feedback")
     feedback.maintain_histories(events, folder, checkpoint).awaitTermination()
     return feedback.read_histories(spark, folder)
 
 
-def stream_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_popularity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the ratings into every movie's count and mean."""
-    folder, checkpoint = _new_folders(spark)
+    folder, checkpoint = _folders(spark, out_dir)
     ratings, meta = stream_table(spark, data_dir, "ratings"), Dataset(spark, data_dir).meta
     popularity.maintain_popularity(ratings, meta, folder, checkpoint).awaitTermination()
     return popularity.read_popularity(spark, folder)
 
 
 def stream_trending(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Stream the feedback into the chart of the 20 trending movies."""
-    folder, checkpoint = _new_folders(spark)
+    folder, checkpoint = _folders(spark, out_dir)
     data = Dataset(spark, data_dir)
     chart = LiveChart(folder, data.popularity, data.movies, as_of)
     chart.follow(stream_table(spark, data_dir, "feedback"), checkpoint).awaitTermination()
     return chart.read()
 
 
-def _new_folders(spark: SparkSession) -> tuple[str, str]:
-    folder = scratch_folder(spark)
+def _folders(spark: SparkSession, out_dir: str | None) -> tuple[str, str]:
+    folder = out_dir or scratch_folder(spark)
     return f"{folder}/output", f"{folder}/checkpoint"

@@ -118,5 +118,9 @@ def _text_fields(spark: SparkSession, paths: list[str], kind: CsvFile) -> DataFr
 
 
 def _typed_fields(kind: CsvFile) -> list[Column]:
-    parsers = {LONG: parse_integer, DOUBLE: parse_decimal, TEXT: lambda text: F.when(text != "", text)}
+    parsers = {
+        LONG: parse_integer,
+        DOUBLE: parse_decimal,
+        TEXT: lambda text: F.when(text != "", text),
+    }
     return [parsers[field.dataType](F.col(field.name)).alias(field.name) for field in kind.schema]

@@ -14,6 +14,7 @@ from ratingscope.functions.json_objects import json_string, sole_object
 from ratingscope.functions.times import parse_iso_time, utc_date
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem
+from ratingscope.sources.sizes import by_output_folder
 from ratingscope.sources.tables import empty_table
 
 # The JSON key of each column that a client supplies.
@@ -46,12 +47,12 @@ def log_lines(events: DataFrame) -> DataFrame:
 def append_lines(lines: DataFrame, folder: str) -> int:
     """Add each `line_text` to the log file named by its `file_name`, and return their number.
 
-    Earlier lines stay. Rebalancing gives a quiet day one part and spreads a busy day over many tasks.
+    Earlier lines stay. A quiet day gains one part, and a busy day is written by many tasks.
     """
     if _is_stream_output(lines.sparkSession, folder):
         raise ValueError(f"{folder} is written by a stream; readers would miss a batch added to it")
     written = Observation()
-    balanced = lines.select("file_name", "line_text").hint("rebalance", "file_name")
+    balanced = by_output_folder(lines.select("file_name", "line_text"), "file_name")
     counted = balanced.observe(written, F.count("*").alias("lines"))
     counted.write.mode("append").partitionBy("file_name").text(folder)
     return written.get["lines"]
@@ -75,8 +76,9 @@ def read_log(spark: SparkSession, folder: str, since: date | None = None) -> Dat
 
     if _is_stream_output(spark, folder):
         # Only the root shows which parts the stream committed; days are pruned as partitions.
-        names = [path.rpartition("=")[2] for path in paths]
-        lines = spark.read.text(filesystem.escape_glob(folder)).where(F.col("file_name").isin(names))
+        wanted = F.col("file_name").isin([path.rpartition("=")[2] for path in paths])
+        reader = spark.read.schema("value string, file_name string")
+        lines = reader.text(filesystem.escape_glob(folder)).where(wanted)
     else:
         patterns = [filesystem.escape_glob(path) for path in paths]
         lines = spark.read.schema("value string").text(patterns, recursiveFileLookup=True)

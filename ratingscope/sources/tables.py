@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType,
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem
 
+# A backlog is worked off in batches of this size, so that a failure loses little.
+BATCH_BYTES = 64 << 30
+
 
 class SchemaError(ValueError):
     """An input lacks a column, or holds it in a type that cannot stand for the declared one."""
@@ -32,7 +35,8 @@ def stream_table(
     """Follow one of the declared tables as a stream of the files that are added to it."""
     # A file stream refuses the plain path of a single file, but takes a pattern for it.
     pattern = table_path(filesystem.escape_glob(data_dir), f"{{{name}}}")
-    return spark.readStream.schema(TABLES[name]).options(**(options or {})).parquet(pattern)
+    limit = options or {"maxBytesPerTrigger": BATCH_BYTES}
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
 
 
 def write_table(
@@ -72,7 +76,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
+) -> DataFrame:
     """A table of a few given rows, held in the plan so that reading it needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -47,7 +47,9 @@ class LiveChart:
         self._as_of, self._settings = as_of, settings
         self.path = f"{folder}/chart"
 
-    def follow(self, events: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    def follow(
+        self, events: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
         """Start keeping the chart up to date with a stream of events."""
         return start(events.writeStream.foreachBatch(self._update), checkpoint, every)
 

@@ -13,24 +13,84 @@ NAN = math.nan
 HUGE_ID = 2**63 - 1
 
 TITLES = [
-    *("Alpha (1995)", "Alpha (2005)", "alpha (1995)", "Alpha  (1995)", "Alpha (1984) (2006)"),
-    *("Beta (1999) ", "Beta(2001)", "Beta (2003-2006)", "Beta (2001) (Long Cut)", "Beta"),
-    *("Tab\t(1990)", "Hard (1990)", "Wide (２００１)", "Closed (1999)\n", "Two\nLines (1999)"),
-    *("Return\r s (1999)", " (1999)", "(1999)", "  (1999)", "", None, "Old (0001)"),
-    *("Far (9999)", "Zero (0000)", "Édge, The (1900)", "ÉDGE 100% (2030)", 'Say "Hi" (2031)'),
-    *("🎬 Star (1975)", "￿ Last (1975)", "A.*[b (1960)", "aaaaaaaaaaaaaaaaaaaaab (1961)"),
+    "Alpha (1995)",
+    "Alpha (2005)",
+    "alpha (1995)",
+    "Alpha  (1995)",
+    "Alpha (1984) (2006)",
+    "Beta (1999) ",
+    "Beta(2001)",
+    "Beta (2003-2006)",
+    "Beta (2001) (Long Cut)",
+    "Beta",
+    "Tab\t(1990)",
+    "Hard\u00a0(1990)",
+    "Wide (２００１)",
+    "Closed (1999)\n",
+    "Two\nLines (1999)",
+    "Return\r\u2028s (1999)",
+    " (1999)",
+    "(1999)",
+    "  (1999)",
+    "",
+    None,
+    "Old (0001)",
+    "Far (9999)",
+    "Zero (0000)",
+    "Édge, The (1900)",
+    "ÉDGE 100% (2030)",
+    'Say "Hi" (2031)',
+    "🎬 Star (1975)",
+    "\uffff Last (1975)",
+    "A.*[b (1960)",
+    "aaaaaaaaaaaaaaaaaaaaab (1961)",
     "Long " * 300 + "Tail (1962)",
 ]
 GENRES = [
-    *("Drama", "Drama", "Comedy", "Drama|Comedy", "Comedy|Drama|Opera", "Docu-Drama", "drama"),
-    *("Drama|Drama", "Drama|", "|", " Drama | Opera ", "Drama, Opera", "Space-Opera", "ÉPIC|épic"),
-    *("(no genres listed)", "(No Genres Listed)", "Opera|(no genres listed)", "None", "Canone"),
-    *("", "  ", None),
+    "Drama",
+    "Drama",
+    "Comedy",
+    "Drama|Comedy",
+    "Comedy|Drama|Opera",
+    "Docu-Drama",
+    "drama",
+    "Drama|Drama",
+    "Drama|",
+    "|",
+    " Drama | Opera ",
+    "Drama, Opera",
+    "Space-Opera",
+    "ÉPIC|épic",
+    "(no genres listed)",
+    "(No Genres Listed)",
+    "Opera|(no genres listed)",
+    "None",
+    "Canone",
+    "",
+    "  ",
+    None,
 ]
 GENRE_TERMS = [
-    *(None, None, None, "", " , ", "Drama", "drama", "Drama,Comedy", " Comedy ,,Drama,Drama"),
-    *("Opera", "a", "|", "none", "None", "_NONE_,Opera", "(no genres listed)", "No Genre Listed"),
-    *("Comedy|Drama|Opera", "Western", "épic"),
+    None,
+    None,
+    None,
+    "",
+    " , ",
+    "Drama",
+    "drama",
+    "Drama,Comedy",
+    " Comedy ,,Drama,Drama",
+    "Opera",
+    "a",
+    "|",
+    "none",
+    "None",
+    "_NONE_,Opera",
+    "(no genres listed)",
+    "No Genre Listed",
+    "Comedy|Drama|Opera",
+    "Western",
+    "épic",
 ]
 SEARCHES = [None] * 8 + ["", " ", "a", "ALPHA", "édge", "100%", ".*[", "(19", "ng tail", "🎬", "zzz"]
 SEARCHES += ["aaaaaaaaaaaaaaaaab", "aaaaaaaaaaaaaaaaac", "alpha (1995) "]
@@ -38,30 +98,85 @@ SEARCHES += ["aaaaaaaaaaaaaaaaab", "aaaaaaaaaaaaaaaaac", "alpha (1995) "]
 MOVIE_IDS = [*range(1, 131), 0, -5, 5_000_000_001, HUGE_ID]
 USER_IDS = [*range(1, 41), 0, -7, 5_000_000_002, HUGE_ID]
 MOVIE_TEXTS = [*map(str, range(1, 31)), "-5", "017", " 17", "m17", "17.0", "", "9" * 30, None]
-USER_TEXTS = [*map(str, range(1, 13)), "-7", "002", " 2", "2 ", "Guest", "", " ", "9" * 45, "٣", None]
+USER_TEXTS = [
+    *map(str, range(1, 13)),
+    "-7",
+    "002",
+    " 2",
+    "2 ",
+    "Guest",
+    "",
+    " ",
+    "9" * 45,
+    "٣",
+    None,
+]
 ACTIONS = ["list"] * 4 + ["unlist", "unlist", "click", "click", "like", "LIST", "list ", "", None]
 
 CSV_LINES = {
     "ratings.csv": [
-        *("userId,movieId,rating,timestamp", "1,2,3.5,100", "1,2,3.5,100", "", "   ", "1,2,4"),
-        *('"1","3","4.0","5"', " +1 , -2 , .5 , 7 ", "1,2,NaN,1", "1,2,1e1,1", '1,2,"3,5",1'),
-        *("1,2,4.0d,1", "1.0,2,3,1", "9223372036854775808,2,3,1", "1,2,3,2019-06-01", "٣,2,3,1"),
-        *('1,2,7.25,"",extra', ",,,", "#1,2,3,4", "userId,movieId,rating,timestamp", "1,2,Infinity,1"),
+        "userId,movieId,rating,timestamp",
+        "1,2,3.5,100",
+        "1,2,3.5,100",
+        "",
+        "   ",
+        "1,2,4",
+        '"1","3","4.0","5"',
+        " +1 , -2 , .5 , 7 ",
+        "1,2,NaN,1",
+        "1,2,1e1,1",
+        '1,2,"3,5",1',
+        "1,2,4.0d,1",
+        "1.0,2,3,1",
+        "9223372036854775808,2,3,1",
+        "1,2,3,2019-06-01",
+        "٣,2,3,1",
+        '1,2,7.25,"",extra',
+        ",,,",
+        "#1,2,3,4",
+        "userId,movieId,rating,timestamp",
+        "1,2,Infinity,1",
     ],
     "tags.csv": [
-        *("userId,movieId,tag,timestamp", "1,2,NA,3", "1,2,null,3", "1,2,007,3", "1,2, padded ,3"),
-        *('1,2,"a, b",3', '1,2,"""quoted"" start",3', '1,2,"""",3', '1,2,"",3', "1,2,back\\,3"),
-        *('1,2,"back\\",3', '1,2," ",3', "1,2,🎬,x", "x", '1,2,"end """"",3', '1,2,"a"",""b",3'),
+        "userId,movieId,tag,timestamp",
+        "1,2,NA,3",
+        "1,2,null,3",
+        "1,2,007,3",
+        "1,2, padded ,3",
+        '1,2,"a, b",3',
+        '1,2,"""quoted"" start",3',
+        '1,2,"""",3',
+        '1,2,"",3',
+        "1,2,back\\,3",
+        '1,2,"back\\",3',
+        '1,2," ",3',
+        "1,2,🎬,x",
+        "x",
+        '1,2,"end """"",3',
+        '1,2,"a"",""b",3',
     ],
     "movies.csv": [
-        *("movieId,title,genres", '1,"Say ""Hi"", Bob (1999)",Drama|Comedy', "2,Édge (2000),", "3"),
-        *("x,No Id,Drama,more", '4,"Last","""Odd"""', "4,Again, "),
+        "movieId,title,genres",
+        '1,"Say ""Hi"", Bob (1999)",Drama|Comedy',
+        "2,Édge (2000),",
+        "3",
+        "x,No Id,Drama,more",
+        '4,"Last","""Odd"""',
+        "4,Again, ",
     ],
     "links.csv": ["movieId,imdbId,tmdbId", "1,0114709,862", '2,"0000001",', "N/A,1,2"],
 }
 
 JSON_TEXTS = [
-    *("", " ", "null", "17", '"text"', "[]", "{}", "{", "not json"),
+    "",
+    " ",
+    "null",
+    "17",
+    '"text"',
+    "[]",
+    "{}",
+    "{",
+    "not json",
     '[{"userId": "1", "movieId": "2", "action": "list"}]',
     "{'userId': '1', 'movieId': '2', 'action': 'list'}",
     '{"userId": "1", "movieId": "2", "action": "list"} and more',
@@ -78,20 +193,52 @@ JSON_TEXTS = [
     '{"userId": "\\u00e9\\n\\"\\\\ \\ud83c\\udfac", "movieId": " 2", "action": "list"}',
 ]
 JSON_TIMES = [
-    *("2024-02-20T10:00:00", "2024-02-20T10:00:00.5", "2024-02-20T23:59:59.999999Z", 1708423200),
-    *("2024-02-20T10:00:00+02:00", "2024-02-20T10:00:00.25-00:30", "2024-02-20T10:00:00+23:59"),
-    *("2024-03-02T00:00:00", "2024-02-30T10:00:00", "2024-02-20T24:00:00", "2024-02-20T10:00:60"),
-    *("2024-02-20 10:00:00", "2024-02-20", "2024-02-20T10:00:00.1234567", "just now", "", None),
+    "2024-02-20T10:00:00",
+    "2024-02-20T10:00:00.5",
+    "2024-02-20T23:59:59.999999Z",
+    1708423200,
+    "2024-02-20T10:00:00+02:00",
+    "2024-02-20T10:00:00.25-00:30",
+    "2024-02-20T10:00:00+23:59",
+    "2024-03-02T00:00:00",
+    "2024-02-30T10:00:00",
+    "2024-02-20T24:00:00",
+    "2024-02-20T10:00:60",
+    "2024-02-20 10:00:00",
+    "2024-02-20",
+    "2024-02-20T10:00:00.1234567",
+    "just now",
+    "",
+    None,
 ]
 LOG_FILES = [
-    *("2024-01-30.jsonl", "2024-01-31.jsonl", "2024-02-20.jsonl", "2024-03-05.jsonl"),
-    *("2024-02-30.jsonl", "2024-2-3.jsonl", "backup.jsonl", "2024-02-20.jsonl.tmp", "_hidden.jsonl"),
-    *("old/2024-02-20.jsonl", "x=2024-02-20.jsonl", "odd [*] {name}, 100%.jsonl"),
+    "2024-01-30.jsonl",
+    "2024-01-31.jsonl",
+    "2024-02-20.jsonl",
+    "2024-03-05.jsonl",
+    "2024-02-30.jsonl",
+    "2024-2-3.jsonl",
+    "backup.jsonl",
+    "2024-02-20.jsonl.tmp",
+    "_hidden.jsonl",
+    "old/2024-02-20.jsonl",
+    "x=2024-02-20.jsonl",
+    "odd [*] {name}, 100%.jsonl",
 ]
 POSTERS = [
-    *("/a.jpg", "/", "", "junk", 'https://x.example/t/p/w500/"é\\.jpg', "https://x.example/t/p/w500/"),
-    *("https://x.example/t/p/w500", "http://x.example/t/p/w92/t/p/w500/b.jpg?v=2", "httpx/t/p//c"),
-    *("https://x.example/d.jpg", " /e.jpg", "ftp://x.example/t/p/w92/f.jpg", "http/t/p/w/new\nline"),
+    "/a.jpg",
+    "/",
+    "",
+    "junk",
+    'https://x.example/t/p/w500/"é\\.jpg',
+    "https://x.example/t/p/w500/",
+    "https://x.example/t/p/w500",
+    "http://x.example/t/p/w92/t/p/w500/b.jpg?v=2",
+    "httpx/t/p//c",
+    "https://x.example/d.jpg",
+    " /e.jpg",
+    "ftp://x.example/t/p/w92/f.jpg",
+    "http/t/p/w/new\nline",
 ]
 
 
@@ -101,7 +248,9 @@ def tables() -> dict[str, list[tuple]]:
     return {
         "ratings": _ratings(dice),
         "movie_tags": _tags(dice),
-        "movies": [(movie, _title(movie), dice.choice(GENRES)) for movie in MOVIE_IDS if movie != 6],
+        "movies": [
+            (movie, _title(movie), dice.choice(GENRES)) for movie in MOVIE_IDS if movie != 6
+        ],
         "movie_links": [(m, "0001", dice.choice(["7", None])) for m in [*MOVIE_IDS[5:], 999]],
         "csv_lines": _csv_lines(),
         "feedback": feedback(dice, 1500),
@@ -121,7 +270,9 @@ def feedback(dice: random.Random, count: int) -> list[tuple]:
     events = []
     for _ in range(count):
         day = date(2024, 1, 1) + timedelta(dice.choice([0, 1, 29, 30, 31, 45, 58, 59, 61]))
-        shift = timedelta(days=dice.choice([0, 0, 0, -20, 2]), seconds=dice.choice([0, 0.75, 86399.9]))
+        shift = timedelta(
+            days=dice.choice([0, 0, 0, -20, 2]), seconds=dice.choice([0, 0.75, 86399.9])
+        )
         ts = datetime(day.year, day.month, day.day, tzinfo=UTC) + shift
         user = "guest" if dice.random() < 1 / 3 else dice.choice(USER_TEXTS)
         stamp = None if dice.random() < 0.15 else ts
@@ -147,11 +298,13 @@ def _ratings(dice: random.Random) -> list[tuple]:
     movies = [*range(1, 46), 0, -5, HUGE_ID, 777, None]
     mixed = [(dice.choice([*USER_IDS, None]), dice.choice(movies)) for _ in range(1500)]
     crowd = [(user, movie) for user in range(1, 700) for movie in (1, 2)]
-    return [(*pair, dice.choice(stars), dice.choice(times)) for pair in mixed + crowd + [(1, 3)] * 150]
+    return [
+        (*pair, dice.choice(stars), dice.choice(times)) for pair in mixed + crowd + [(1, 3)] * 150
+    ]
 
 
 def _tags(dice: random.Random) -> list[tuple]:
-    texts = ["fun", "Fun", "fun ", "", None, "é", "é", "🎬", "￿", "x" * 2000]
+    texts = ["fun", "Fun", "fun ", "", None, "é", "e\u0301", "🎬", "\uffff", "x" * 2000]
     pairs = [(dice.choice([*USER_IDS, None]), dice.choice([*range(60), None])) for _ in range(1500)]
     pairs += [(user, movie) for user in range(1, 700) for movie in (1, 2)] + [(1, 3)] * 900
     return [(*pair, dice.choice(texts), dice.choice([1, None])) for pair in pairs]
@@ -183,7 +336,18 @@ def _request(dice: random.Random, number: int) -> tuple:
     ids = ",".join(filter(None, dice.choices([*MOVIE_TEXTS, " ", "1 "], k=dice.choice([0, 5, 80]))))
     return (
         number,
-        dice.choice(["user_recs", "user_recs", "browse", "browse", "popular", "similar", "by_ids", "posters"]),
+        dice.choice(
+            [
+                "user_recs",
+                "user_recs",
+                "browse",
+                "browse",
+                "popular",
+                "similar",
+                "by_ids",
+                "posters",
+            ]
+        ),
         dice.choice([*USER_TEXTS, "guest", "1", "1", "1", "1"]),
         dice.choice([*MOVIE_TEXTS, *["2"] * 10]),
         dice.choice([None, None, -1, 0, 1, 2, 3, 15, 2**31 - 1]),

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratingscope.operators import skew
 from ratingscope.schemas import TABLES
+from ratingscope.sources import sizes
 
 
 def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
@@ -80,7 +81,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         "spark.ratingscope.block_numbers": "400",
     }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
-        patch.setattr(skew, "SMALL_INPUT_BYTES", 0)
+        patch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         patch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
         yield

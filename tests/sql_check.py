@@ -42,7 +42,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def values(column: pa.ChunkedArray) -> list:
-        return (column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column).to_pylist()
+        is_time = pa.types.is_timestamp(column.type)
+        return (column.cast(pa.int64()) if is_time else column).to_pylist()
 
     def exact_values_first(row: tuple) -> tuple:
         floats = [value for value in row if isinstance(value, float)]

@@ -64,7 +64,9 @@ def test_salting_refuses_joins_that_keep_unmatched_lookup_rows(lopsided):
 @pytest.mark.parametrize("by", [[], ["key"]])
 def test_numbering_equals_a_window(lopsided, by):
     order = [F.desc("value"), "id"]
-    plain = lopsided.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    plain = lopsided.withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    )
     assert bag(ranking.number_rows(lopsided, order, by)) == bag(plain)
 
 
@@ -84,7 +86,9 @@ def test_short_lists_are_cut_before_the_shuffle(lopsided):
 @given(st.sets(st.text("ab🎬 ", max_size=40), min_size=10, max_size=20))
 def test_substring_join_finds_each_containing_text_once(spark, texts):
     dice = random.Random(1)
-    cuts = {text[dice.randrange(5) : dice.randrange(40)] for text in sorted(texts) for _ in range(4)}
+    cuts = {
+        text[dice.randrange(5) : dice.randrange(40)] for text in sorted(texts) for _ in range(4)
+    }
     needles = cuts | {cut + "b" for cut in cuts} | {""}
     found = substring_join(
         small_table(spark, [(text,) for text in [*texts, None]], "text string"),

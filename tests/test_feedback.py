@@ -26,7 +26,9 @@ def body(movie, **more):
 
 
 def scores(chart):
-    return [(movie, round(score, 6)) for _, movie, score in rows_of(chart, "rank", "movie_id", "score")]
+    return [
+        (movie, round(score, 6)) for _, movie, score in rows_of(chart, "rank", "movie_id", "score")
+    ]
 
 
 @pytest.fixture
@@ -87,7 +89,8 @@ def test_recording_appends_json_lines_beside_earlier_events(spark, tmp_path):
     assert record_posts(posts.where("body_text IS NULL"), str(tmp_path)) == Receipt(0, 1)
 
     logged = rows_of(feedback_log.read_log(spark, str(tmp_path)), "movie_id", "log_date")
-    assert logged == [("1", NOW.date())] * 2 + [("2", date(2024, 2, 29))] * 2 + [("earlier", NOW.date())]
+    today, yesterday = date(2024, 3, 1), date(2024, 2, 29)
+    assert logged == [("1", today)] * 2 + [("2", yesterday)] * 2 + [("earlier", today)]
     line = '{"ts":"2024-02-29T23:59:59.999999","userId":"é","movieId":"2","action":"list"}\n'
     assert [part.read_text("utf-8") for part in tmp_path.glob("*02-29.jsonl/part-*")] == [line] * 2
 

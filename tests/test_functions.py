@@ -28,7 +28,9 @@ def check(spark, expression, cases, kind="string"):
 
 def test_title_rules(spark):
     def parts(title):
-        return F.struct(titles.closing_year(title), titles.first_year(title), titles.clean_title(title))
+        return F.struct(
+            titles.closing_year(title), titles.first_year(title), titles.clean_title(title)
+        )
 
     cases = {
         "Alpha (1995)": (1995, 1995, "Alpha"),
@@ -46,7 +48,9 @@ def test_title_rules(spark):
 def test_unknown_year_fails_every_real_bound(spark):
     def outcomes(year):
         bounds = [(None, None), (1990, None), (None, 2000), (1995, 1995), (2000, 1990)]
-        return F.array(*(titles.within_years(year, F.lit(low), F.lit(high)) for low, high in bounds))
+        return F.array(
+            *(titles.within_years(year, F.lit(low), F.lit(high)) for low, high in bounds)
+        )
 
     cases = {None: [True, False, False, False, False], 1995: [True, True, True, True, False]}
     check(spark, outcomes, cases, "int")

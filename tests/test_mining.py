@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.sql import functions as F
 
 from ratingscope.dataset import Dataset
 from ratingscope.jobs.exploration import explore
@@ -88,7 +87,9 @@ def test_regressor_beats_the_constant(spark, large_dir, caplog):
     assert movies.prediction.between(train.avg_rating.min(), train.avg_rating.max()).all()
     ((rmse, baseline),) = movies[["rmse", "baseline_rmse"]].drop_duplicates().to_numpy()
     assert rmse**2 == pytest.approx(np.square(test.prediction - test.avg_rating).mean())
-    assert baseline**2 == pytest.approx(np.square(movies.avg_rating.mean() - test.avg_rating).mean())
+    assert baseline**2 == pytest.approx(
+        np.square(movies.avg_rating.mean() - test.avg_rating).mean()
+    )
     assert rmse < baseline
     assert "slope=" in caplog.text and "avg_residual=" in caplog.text
 
@@ -97,20 +98,24 @@ def test_forests_learn_a_planted_signal(spark):
     movies, settings = planted_movies(spark, 600), ForestSettings(trees=10, depth=5, max_bins=64)
     classified = forests.classifier_diagnostics(forests.classify_movies(movies, settings))
     assert classified["metrics"].first().accuracy > 0.95
-    errors = forests.regressor_diagnostics(forests.regress_movie_ratings(movies, settings))["errors"]
-    assert errors.select(F.col("rmse") / F.col("baseline_rmse")).first()[0] < 0.5
+    regressed = forests.regressor_diagnostics(forests.regress_movie_ratings(movies, settings))
+    errors = regressed["errors"].first()
+    assert errors.rmse < 0.5 * errors.baseline_rmse
 
 
 @pytest.mark.parametrize("count", [1, 3, 40])
 def test_forests_cope_with_more_genres_than_bins_or_movies(spark, count):
     movies = planted_movies(spark, count, "array(string(id))")
-    predicted = forests.classify_movies(movies, ForestSettings(trees=2, depth=2, max_bins=8)).collect()
+    settings = ForestSettings(trees=2, depth=2, max_bins=8)
+    predicted = forests.classify_movies(movies, settings).collect()
     trained = any(movie.split == "train" for movie in predicted)
     assert [movie.predicted_class is not None for movie in predicted] == [trained] * count
 
 
 def test_metrics_agree_with_the_evaluators_of_spark(spark):
-    rows = spark.range(300).selectExpr("double(id % 3) label", "double(pmod(hash(id), 2)) prediction")
+    rows = spark.range(300).selectExpr(
+        "double(id % 3) label", "double(pmod(hash(id), 2)) prediction"
+    )
     classes = rows.selectExpr("int(label) AS true_class", "int(prediction) AS predicted_class")
     ours = evaluation.classification_metrics(evaluation.confusion_matrix(classes)).first()
     names = ("accuracy", "weightedPrecision", "weightedRecall", "f1")
@@ -133,7 +138,9 @@ def test_exploration_writes_every_finding(spark, awkward_dir, tmp_path):
     assert {"audit", "clusters", "classifier_metrics", "genre_rules"} <= set(figures.section)
     assert not figures.duplicated(["section", "label", "measure"]).any()
     tags = figures[(figures.section == "tags") & (figures.measure == "fact_count")]
-    assert dict(zip(tags.label, tags.value)) == dict(exploration.tag_counts(spark, awkward_dir).collect())
+    assert dict(zip(tags.label, tags.value)) == dict(
+        exploration.tag_counts(spark, awkward_dir).collect()
+    )
 
 
 def test_models_without_facts(spark, empty_dir):

@@ -42,7 +42,9 @@ def test_sample_is_an_unbiased_part_of_the_input(spark, medium_dir):
     sample = preparation.sample_ratings(spark, medium_dir)
     assert sample.exceptAll(valid).isEmpty()
     ratings, kept = valid.toPandas(), set(bag(sample, "user_id", "movie_id"))
-    assert_shares(ratings, [pair in kept for pair in zip(ratings.user_id, ratings.movie_id)], 0.05, 2)
+    assert_shares(
+        ratings, [pair in kept for pair in zip(ratings.user_id, ratings.movie_id)], 0.05, 2
+    )
 
 
 @pytest.mark.parametrize(

@@ -53,7 +53,12 @@ def test_precision_and_recall_skip_users_without_relevant_movies(spark):
 
 def test_serving_artifacts_of_other_tools_with_text_ids(spark, tmp_path):
     meta = pd.DataFrame(
-        {"movieId": ["x", "y"], "title": ["X", "Y"], "genres": ["Fable", "Heist"], "year": [1980, 1990]}
+        {
+            "movieId": ["x", "y"],
+            "title": ["X", "Y"],
+            "genres": ["Fable", "Heist"],
+            "year": [1980, 1990],
+        }
     )
     meta.to_parquet(tmp_path / "movies_meta.parquet")
     meta.assign(pop_score=[8, 3]).to_parquet(tmp_path / "popularity.parquet")

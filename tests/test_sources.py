@@ -36,10 +36,14 @@ def deliver(folder, **changes):
 
 
 def test_inputs_are_checked(spark, tmp_path):
-    narrow = small_table(spark, [(1, 2, 4, 3)], "user_id int, movie_id int, rating int, rated_at int")
+    narrow = small_table(
+        spark, [(1, 2, 4, 3)], "user_id int, movie_id int, rating int, rated_at int"
+    )
     assert conform(narrow, TABLES["ratings"]).schema == TABLES["ratings"]
     broken = narrow.selectExpr("user_id", "movie_id", "string(rating) AS rating")
-    with pytest.raises(SchemaError, match="rating as string instead of double and lacks column rated_at"):
+    with pytest.raises(
+        SchemaError, match="rating as string instead of double and lacks column rated_at"
+    ):
         conform(broken, TABLES["ratings"])
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         Dataset(spark, str(tmp_path)).table("ratings")
@@ -51,7 +55,9 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert "PushedFilters: [IsNotNull(user_id)" in plan
 
 
-ONE_LINE = st.text(st.sampled_from('",\\ #\t') | st.characters(exclude_categories=["Cs", "Cc"]), max_size=8)
+ONE_LINE = st.text(
+    st.sampled_from('",\\ #\t') | st.characters(exclude_categories=["Cs", "Cc"]), max_size=8
+)
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -77,7 +83,9 @@ def test_long_files_are_unpacked_as_several_headered_parts(spark, awkward_dir, t
     assert unpacked(4) == unpacked(1000)
     parts = list(tmp_path.glob("4/delivery_id=1/**/part-*"))
     assert len(parts) == 5
-    assert all(part.read_text("utf-8").startswith("userId,movieId,tag,timestamp\n") for part in parts)
+    assert all(
+        part.read_text("utf-8").startswith("userId,movieId,tag,timestamp\n") for part in parts
+    )
 
 
 def test_ingest_refuses_incomplete_deliveries_and_replaces_repeated_ones(spark, tmp_path, caplog):
@@ -86,7 +94,9 @@ def test_ingest_refuses_incomplete_deliveries_and_replaces_repeated_ones(spark,
     deliver(first / "2")
     deliver(first / "3", links=None)
     landed = ingest_deliveries(spark, str(first), target)
-    assert rows_of(landed.where("table_name = 'ratings'")) == [(n, "ratings", 2, 1, 1) for n in (1, 2)]
+    assert rows_of(landed.where("table_name = 'ratings'")) == [
+        (n, "ratings", 2, 1, 1) for n in (1, 2)
+    ]
     assert "Delivery 3 is refused: it lacks links.csv" in caplog.text
 
     deliver(second / "2", ratings=["7,11,5.0,100"], tags=[])
@@ -120,7 +130,9 @@ def test_poster_cache_is_one_json_object(spark, tmp_path, posters):
 
 def test_publishing_replaces_or_keeps(spark, tmp_path):
     def publish(rows, **options):
-        return artifacts.publish_artifact(spark.range(rows), str(tmp_path), "movies_meta", **options)
+        return artifacts.publish_artifact(
+            spark.range(rows), str(tmp_path), "movies_meta", **options
+        )
 
     (tmp_path / "movies_meta" / "_temporary").mkdir(parents=True)
     assert publish(9, keep_existing=True).count() == 9
@@ -138,7 +150,8 @@ def test_artifacts_are_found_under_either_name(spark, tmp_path):
         ("popularity", "popularity.parquet", 3),
         ("user_topn", None, 0),
     ]
-    assert artifacts.read_artifact(spark, str(tmp_path), "user_topn").schema == ARTIFACTS["user_topn"]
+    missing = artifacts.read_artifact(spark, str(tmp_path), "user_topn")
+    assert missing.schema == ARTIFACTS["user_topn"]
 
 
 def test_a_damaged_artifact_is_an_error(spark, tmp_path):

@@ -90,7 +90,9 @@ def test_trending(spark, awkward_dir, feed, output):
     data = Dataset(spark, awkward_dir)
 
     def chart(**settings):
-        return LiveChart(output, data.popularity, data.movies, DEFAULT_AS_OF, TrendSettings(**settings))
+        return LiveChart(
+            output, data.popularity, data.movies, DEFAULT_AS_OF, TrendSettings(**settings)
+        )
 
     feed("feedback", lambda events, at: chart().follow(events, at))
     assert_matches_sql(chart().read(), streams_sql.STREAM_TRENDING, awkward_dir)
@@ -100,7 +102,9 @@ def test_trending(spark, awkward_dir, feed, output):
 
 def test_merged_table_folds_replays_and_ignores_unfinished_batches(spark, tmp_path):
     def open_table():
-        return MergedTable(spark, str(tmp_path), "id bigint", lambda r: r.agg(F.sum("id").alias("id")), 2)
+        return MergedTable(
+            spark, str(tmp_path), "id bigint", lambda r: r.agg(F.sum("id").alias("id")), 2
+        )
 
     table = open_table()
     for batch_id in (0, 1, 1, 2, 2, 3, 4):

@@ -196,14 +196,20 @@ def test_test_rows_do_not_influence_the_model(spark, awkward_dir, tmp_path):
 
 def test_export_from_csv_with_and_without_a_catalogue(spark, tmp_path):
     ratings, movies, out = tmp_path / "ratings.csv", tmp_path / "movies.csv", str(tmp_path / "out")
-    lines = (f"{user},{movie},{1 + (user + movie) % 5},1" for user in range(9) for movie in (7, 8, 9))
+    lines = (
+        f"{user},{movie},{1 + (user + movie) % 5},1" for user in range(9) for movie in (7, 8, 9)
+    )
     ratings.write_text("\n".join(["userId,movieId,rating,timestamp", *lines]))
     movies.write_text("movieId,title,genres\n7,Seven (2007),Drama\n1,Unrated,Comedy")
 
     training.export_artifacts(spark, str(ratings), str(movies), out, QUICK, n=5)
     stored = load_artifacts(spark, out)
     assert rows_of(stored.movies_meta, "movie_id", "release_year") == [(1, None), (7, 2007)]
-    assert rows_of(stored.popularity, "pop_score", "release_year") == [(9, None), (9, None), (9, 2007)]
+    assert rows_of(stored.popularity, "pop_score", "release_year") == [
+        (9, None),
+        (9, None),
+        (9, 2007),
+    ]
     assert [len(vector) for _, vector in rows_of(stored.item_factors)] == [4, 4, 4]
     assert stored.user_topn.agg(F.max("rank")).first() == (3,)
 

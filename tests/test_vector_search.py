@@ -51,7 +51,9 @@ def recall(found, queries, items, cosine):
             scores[ids == query] = -np.inf
         by_id = dict(zip(ids, scores))
         assert list(rows["rank"]) == list(range(1, 11)) and rows.movie_id.is_unique
-        assert np.allclose(rows.score, [by_id[movie] for movie in rows.movie_id], rtol=0, atol=1e-12)
+        assert np.allclose(
+            rows.score, [by_id[movie] for movie in rows.movie_id], rtol=0, atol=1e-12
+        )
         assert (np.diff(rows.score) <= 1e-9).all()
         good += (rows.score >= np.sort(scores)[-10] - 1e-9).sum()
     return good / (10 * len(queries))
@@ -77,8 +79,12 @@ def test_exact_search_equals_brute_force(spark, route, cosine):
     for query, vector in queries.items():
         allowed = [item for item in items if item != query and (query, item) not in barred]
         scores = {item: score(vector, items[item], cosine) for item in allowed}
-        best = sorted(allowed, key=lambda item: (-round(scores[item], 9), item))[: max(0, 2 * query)]
-        expected += [(query, n, item, pytest.approx(scores[item])) for n, item in enumerate(best, 1)]
+        best = sorted(allowed, key=lambda item: (-round(scores[item], 9), item))[
+            : max(0, 2 * query)
+        ]
+        expected += [
+            (query, n, item, pytest.approx(scores[item])) for n, item in enumerate(best, 1)
+        ]
     assert route in plan_of(found)
     assert rows_of(found) == expected
 
@@ -88,7 +94,11 @@ def test_neighbours_with_text_ids(spark):
     vectors = {"m1": [1.0, 0.0], "m2": [2.0, 0.0], "m3": [0.0, 0.0], "m4": [-1.0, 0.0]}
     movies = table(spark, vectors, "movie_id", "string")
     found = recommending.similar_movies(movies.where("movie_id = 'm1'"), movies)
-    assert rows_of(found, "rank", "movie_id", "score") == [(1, "m2", 1), (2, "m3", 0), (3, "m4", -1)]
+    assert rows_of(found, "rank", "movie_id", "score") == [
+        (1, "m2", 1),
+        (2, "m3", 0),
+        (3, "m4", -1),
+    ]
 
 
 def test_ranking_given_scores(spark):
@@ -105,7 +115,8 @@ def test_approximate_queries_find_nine_in_ten(request, spark, folder):
     folder = request.getfixturevalue(folder)
     users = stored_vectors(spark, folder, "user_vectors")
     movies = stored_vectors(spark, folder, "movie_vectors")
-    assert recall(recommendations.recommend_all_users_approx(spark, folder), users, movies, False) > 0.9
+    lists = recommendations.recommend_all_users_approx(spark, folder)
+    assert recall(lists, users, movies, False) > 0.9
     assert recall(recommendations.similar_movies_approx(spark, folder), movies, movies, True) > 0.9
 
 
@@ -113,7 +124,9 @@ def test_shortlist_is_given_up_when_every_movie_has_a_chance(spark):
     directions = np.random.default_rng(3).normal(size=(900, 6)).astype(np.float32)
     vectors = dict(enumerate((directions / np.linalg.norm(directions, axis=1)[:, None]).tolist()))
     found = recommending.recommend_approximately(
-        table(spark, vectors, "user_id"), table(spark, vectors, "movie_id"), goal=RecallGoal(0.96, 50)
+        table(spark, vectors, "user_id"), table(spark, vectors, "movie_id"), goal=RecallGoal(
+            0.96, 50
+        )
     )
     assert recall(found, vectors, vectors, False) == 1
 
