@@ -59,15 +59,16 @@ def search_catalogue(
         lambda: checkpoint(parsed.selectExpr("*", f"inline({_LISTS_TO_PROBE})")),
         lambda: checkpoint(spread(movies, "movie_id")),
     )
-    by_year = "year_from" in sent or "year_to" in sent
-    ranked = _rank_matches(probes, _short_lists(probes, stored, rule, by_year), rule)
+    ranked = _rank_matches(probes, _short_lists(probes, stored, rule, sent), rule)
 
     waiting = asked.select(key, "search_id", "top_n")
     answered = hand_out(waiting, key, ranked.join(stored, "movie_id"), "search_id")
     return answered.where("rank <= top_n").select(key, "rank", *movies.columns)
 
 
-def _short_lists(probes: DataFrame, movies: DataFrame, rule: GenreRule, by_year: bool) -> DataFrame:
+def _short_lists(
+    probes: DataFrame, movies: DataFrame, rule: GenreRule, sent: list[str]
+) -> DataFrame:
     """The entries of every probed list that some search could return.
 
     Entries keep only the attributes that are still to be filtered on: the genres in a title list,
@@ -75,11 +76,14 @@ def _short_lists(probes: DataFrame, movies: DataFrame, rule: GenreRule, by_year:
     passes one passes all, so no more are needed than the longest search asks for.
     """
     lists = probes.groupBy("kind", "needle").agg(F.max("top_n").alias("longest"))
+    texts = {"all": "''", "no genre": "if(no_genre, '', NULL)", "genre": "genres"}
+    if "search_text" in sent:
+        texts["title"] = "lower(title)"
+    by_kind = ", ".join(f"'{kind}', {text}" for kind, text in texts.items())
     searchable = movies.withColumn("no_genre", rule.lacks_genre(F.col("genres"))).selectExpr(
-        "*",
-        """explode(map('all', '', 'no genre', if(no_genre, '', NULL),
-                       'genre', genres, 'title', lower(title))) AS (kind, text)""",
+        "*", f"explode(map({by_kind})) AS (kind, text)"
     )
+    by_year = "year_from" in sent or "year_to" in sent
     entries = substring_join(searchable, "text", lists, "needle", ["kind"]).selectExpr(
         *lists.columns,
         "movie_id",

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from ratingscope.operators.factor_model import FactorModel, FactorSettings
 from ratingscope.operators.indexing import IdIndex
-from ratingscope.operators.least_squares import UserBlock, solve, unrated_equations
+from ratingscope.operators.least_squares import UserBlock, pack, solve, unpack, unrated_equations
 from ratingscope.operators.vector_block import as_lists, as_matrix, unit_rows
 from ratingscope.schemas import VECTOR
 from ratingscope.sources.scratch import checkpoint, materialize
@@ -76,7 +76,7 @@ def _improve_movies(
     groups = min(movie_count, max(blocks, math.ceil(movie_count / _MAX_MOVIES_PER_GROUP)))
 
     def pieces(movies: np.ndarray, equations: np.ndarray) -> pa.RecordBatch:
-        numbers = as_lists(equations.reshape(len(movies), -1))
+        numbers = as_lists(pack(equations))
         return pa.record_batch(
             {"group": movies % groups, "slot": movies // groups, "piece": numbers}
         )
@@ -90,10 +90,10 @@ def _improve_movies(
 
     def receive(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         movies = np.arange(key[0].as_py(), movie_count, groups)
-        sums = np.zeros((len(movies) + 1, rank, rank + 1))
+        sums = pack(np.zeros((len(movies) + 1, rank, rank + 1)))
         for batch in batches:
-            np.add.at(sums, batch["slot"], as_matrix(batch["piece"]).reshape(-1, rank, rank + 1))
-        vectors = solve(sums[:-1] + sums[-1], nonnegative)
+            np.add.at(sums, batch["slot"], as_matrix(batch["piece"]))
+        vectors = solve(unpack(sums[:-1] + sums[-1], rank), nonnegative)
         yield pa.record_batch({"movie": movies, "features": as_lists(vectors)})
 
     solved = (

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getFileStatus(location).isDirectory()
+
+
 def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
     """The bytes in the given files, named as `DataFrame.inputFiles` names them."""
     files = (_locate(spark, unquote(uri)) for uri in uris)

@@ -33,10 +33,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Follow one of the declared tables as a stream of the files that are added to it."""
-    # A file stream refuses the plain path of a single file, but takes a pattern for it.
-    pattern = table_path(filesystem.escape_glob(data_dir), f"{{{name}}}")
+    path = table_path(data_dir, name)
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(path)
+    if not filesystem.is_folder(spark, path):
+        # A file stream refuses the plain path of a single file, but takes a pattern for it.
+        path = table_path(filesystem.escape_glob(data_dir), f"{{{name}}}")
     limit = options or {"maxBytesPerTrigger": BATCH_BYTES}
-    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(path)
 
 
 def write_table(

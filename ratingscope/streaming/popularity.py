@@ -7,10 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from ratingscope.operators.catalogue import with_metadata
 from ratingscope.operators.cleaning import valid_ratings
 from ratingscope.operators.ranking import top_per_group
+from ratingscope.session import session_settings
 from ratingscope.sources.artifacts import publish_artifact
 from ratingscope.streaming.control import start
 from ratingscope.streaming.merged_table import MergedTable
 
+# Every partition of the state commits a file per batch, and a catalogue needs only a few.
+_MAX_STATE_PARTITIONS = 64
+
 _SCHEMA = (
     "movie_id bigint, pop_score bigint, avg_rating double, "
     "title string, genres string, release_year int"
@@ -31,7 +35,8 @@ def maintain_popularity(
     catalogue and not the ratings. With `artifacts_folder`, every batch also replaces the
     popularity artifact there.
     """
-    table = _table(ratings.sparkSession, folder)
+    spark = ratings.sparkSession
+    table = _table(spark, folder)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.add_batch(with_metadata(changed, meta), batch_id)
@@ -43,7 +48,11 @@ def maintain_popularity(
         .groupBy("movie_id")
         .agg(F.count("*").alias("pop_score"), F.avg("rating").alias("avg_rating"))
     )
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, every)
+    writer = totals.writeStream.outputMode("update").foreachBatch(upsert)
+    # The stream copies the settings as it starts, and keeps this number in its checkpoint.
+    partitions = min(_MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start(writer, checkpoint, every)
 
 
 def read_popularity(spark: SparkSession, folder: str) -> DataFrame:

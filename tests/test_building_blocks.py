@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ratingscope.operators import ranking, skew
 from ratingscope.operators.indexing import IdIndex
 from ratingscope.operators.substrings import substring_join
+from ratingscope.session import session_settings
 from ratingscope.sources.tables import small_table
-from tests.helpers import bag, plan_of, rows_of, session_settings
+from tests.helpers import bag, plan_of, rows_of
 
 
 @pytest.fixture

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from ratingscope.functions import posters, ratings, text, times, titles, vectors
 from ratingscope.functions.genres import GenreRule
 from ratingscope.functions.json_objects import json_string, sole_object
+from ratingscope.session import session_settings
 from ratingscope.sources.tables import small_table
-from tests.helpers import session_settings
 
 
 def evaluate(spark, expression, values, kind="string"):

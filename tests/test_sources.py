@@ -13,10 +13,11 @@ from pyspark.errors import AnalysisException
 from ratingscope.dataset import Dataset
 from ratingscope.jobs.ingest import convert_dataset, ingest_deliveries
 from ratingscope.schemas import ARTIFACTS, TABLES
+from ratingscope.session import session_settings
 from ratingscope.sources import artifacts, csv_files, filesystem, scratch
 from ratingscope.sources.poster_cache import load_poster_cache, save_poster_cache
 from ratingscope.sources.tables import SchemaError, conform, small_table
-from tests.helpers import bag, plan_of, rows_of, session_settings
+from tests.helpers import bag, plan_of, rows_of
 
 DELIVERY = {
     "ratings": ["1,10,4.0,100", "2,10,,100"],

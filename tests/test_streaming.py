@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.dataset import Dataset
 from ratingscope.operators.trending import TrendSettings
-from ratingscope.plans import streams_sql
+from ratingscope.plans import streams, streams_sql
 from ratingscope.plans.feedback import DEFAULT_AS_OF
 from ratingscope.sources import feedback_log
 from ratingscope.sources.artifacts import read_artifact
@@ -100,6 +100,18 @@ def test_trending(spark, awkward_dir, feed, output):
         chart(half_life_days=7)
 
 
+def test_a_query_resumes_over_a_table_partitioned_by_day(spark, awkward_dir, tmp_path, output):
+    events = Dataset(spark, awkward_dir).feedback
+    with pytest.raises(FileNotFoundError):
+        streams.stream_watchlists(spark, str(tmp_path))
+    for name in ("ratings.parquet", "movies.parquet"):
+        (tmp_path / name).symlink_to(Path(awkward_dir, name))
+    for days in ("log_date >= '2024-02-10'", "log_date < '2024-02-10'"):
+        events.where(days).write.parquet(str(tmp_path / "feedback.parquet"), "append", "log_date")
+        chart = streams.stream_trending(spark, str(tmp_path), output)
+    assert_matches_sql(chart, streams_sql.STREAM_TRENDING, awkward_dir)
+
+
 def test_merged_table_folds_replays_and_ignores_unfinished_batches(spark, tmp_path):
     def open_table():
         return MergedTable(

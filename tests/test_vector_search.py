@@ -79,12 +79,9 @@ def test_exact_search_equals_brute_force(spark, route, cosine):
     for query, vector in queries.items():
         allowed = [item for item in items if item != query and (query, item) not in barred]
         scores = {item: score(vector, items[item], cosine) for item in allowed}
-        best = sorted(allowed, key=lambda item: (-round(scores[item], 9), item))[
-            : max(0, 2 * query)
-        ]
-        expected += [
-            (query, n, item, pytest.approx(scores[item])) for n, item in enumerate(best, 1)
-        ]
+        ranked = sorted(allowed, key=lambda item: (-round(scores[item], 9), item))
+        for rank, item in enumerate(ranked[: max(0, 2 * query)], 1):
+            expected.append((query, rank, item, pytest.approx(scores[item])))
     assert route in plan_of(found)
     assert rows_of(found) == expected
 
