@@ -23,6 +23,8 @@ from ratingscope.session import concurrently
 from ratingscope.sources.scratch import checkpoint
 
 _FILTERS = {"genre_terms": "string", "year_from": "int", "year_to": "int", "search_text": "string"}
+_LIST = ["kind", "needle"]
+_PROBES_PER_COPY = 64
 
 # The lists that a search probes, each as a `kind` of text and the `needle` to find in it.
 _LISTS_TO_PROBE = """
@@ -59,7 +61,10 @@ def search_catalogue(
         lambda: checkpoint(parsed.selectExpr("*", f"inline({_LISTS_TO_PROBE})")),
         lambda: checkpoint(spread(movies, "movie_id")),
     )
-    ranked = _rank_matches(probes, _short_lists(probes, stored, rule, sent), rule)
+    lists = probes.groupBy(*_LIST).agg(
+        F.max("top_n").alias("longest"), F.ceil(F.count("*") / _PROBES_PER_COPY).alias("copies")
+    )
+    ranked = _rank_matches(_meet(probes, lists, _short_lists(lists, stored, rule, sent)), rule)
 
     waiting = asked.select(key, "search_id", "top_n")
     answered = hand_out(waiting, key, ranked.join(stored, "movie_id"), "search_id")
@@ -67,7 +72,7 @@ def search_catalogue(
 
 
 def _short_lists(
-    probes: DataFrame, movies: DataFrame, rule: GenreRule, sent: list[str]
+    lists: DataFrame, movies: DataFrame, rule: GenreRule, sent: list[str]
 ) -> DataFrame:
     """The entries of every probed list that some search could return.
 
@@ -75,7 +80,6 @@ def _short_lists(
     and the year if there are year bounds. Among entries with equal attributes, a search that
     passes one passes all, so no more are needed than the longest search asks for.
     """
-    lists = probes.groupBy("kind", "needle").agg(F.max("top_n").alias("longest"))
     texts = {"all": "''", "no genre": "if(no_genre, '', NULL)", "genre": "genres"}
     if "search_text" in sent:
         texts["title"] = "lower(title)"
@@ -91,16 +95,22 @@ def _short_lists(
         "if(kind = 'title', genres, NULL) AS genres",
         "release_year" if by_year else "int(NULL) AS release_year",
     )
-    alike = ["kind", "needle", "genres", "release_year"]
+    alike = [*_LIST, "genres", "release_year"]
     return top_per_group(entries, alike, by_popularity(), F.col("longest"), "place")
 
 
-def _rank_matches(probes: DataFrame, entries: DataFrame, rule: GenreRule) -> DataFrame:
-    # Both sides are spread, so the work is too, whichever of them Spark finds small enough to
-    # broadcast. If neither is, both are plain shuffles, whose skewed partitions Spark splits.
-    matches = probes.join(spread(entries, "movie_id"), ["kind", "needle"]).where(
-        F.expr("place <= top_n") & _passes_filters(rule)
+def _meet(probes: DataFrame, lists: DataFrame, entries: DataFrame) -> DataFrame:
+    """Pair probes with the entries of their list; a much probed list is shared out in copies."""
+    dealt = probes.join(lists, _LIST).selectExpr(
+        *probes.columns, "pmod(xxhash64(search_id), copies) AS copy"
     )
+    copied = entries.selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy")
+    keys = [*_LIST, "copy"]
+    return spread(dealt, *keys).join(spread(copied, *keys), keys)
+
+
+def _rank_matches(candidates: DataFrame, rule: GenreRule) -> DataFrame:
+    matches = candidates.where(F.expr("place <= top_n") & _passes_filters(rule))
     # A movie found through several terms shares one dense rank, and its first row is kept.
     in_order = Window.partitionBy("search_id").orderBy(*by_popularity())
     ranked = matches.withColumns(

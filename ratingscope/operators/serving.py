@@ -4,6 +4,8 @@ Each function picks its own route from `requests`. Work is done once per distinc
 search and then joined back, so a flood of equal requests costs little more than its output.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +68,8 @@ def genre_pages(meta: DataFrame, popularity: DataFrame, n: int = GENRE_PAGE_LENG
 
 def filtered_recommendations(requests: DataFrame, user_topn: DataFrame) -> DataFrame:
     """Narrow each user's stored list by genre and years, which may leave few rows or none."""
-    return explode_ranked(_personal_picks(requests, user_topn), "picks", "request_id")
+    picked = _personal_picks(requests, user_topn, METADATA_COLUMNS)
+    return explode_ranked(picked, "picks", "request_id")
 
 
 def recommend_with_fallback(
@@ -77,8 +80,9 @@ def recommend_with_fallback(
     `source` tells which. A short personal list is not topped up, and the popular list, scored
     by rating count, ignores year bounds.
     """
-    picked = _personal_picks(with_trimmed_users(requests), user_topn)
-    scores = F.transform("picks", lambda pick: pick.dropFields(*METADATA_COLUMNS))
+    filtered_on = ("genres", "release_year")
+    picked = _personal_picks(with_trimmed_users(requests), user_topn, filtered_on)
+    scores = F.transform("picks", lambda pick: pick.dropFields(*filtered_on))
     picked = materialize(picked.withColumn("picks", scores))
     personal = explode_ranked(picked, "picks", "request_id").withColumn("source", F.lit("personal"))
     unanswered = picked.where(F.col("picks").isNull() | (F.size("picks") == 0))
@@ -127,14 +131,16 @@ def list_users(users: DataFrame, n: int = 200) -> DataFrame:
     return top_rows(ids, natural_order(F.col("user_id")), n, "ordinal").select("ordinal", "user_id")
 
 
-def _personal_picks(requests: DataFrame, user_topn: DataFrame) -> DataFrame:
+def _personal_picks(
+    requests: DataFrame, user_topn: DataFrame, metadata: Sequence[str]
+) -> DataFrame:
     """Each request with `picks`: the entries of its user's list that pass, null without a list.
 
     A stored list is short, so it travels as one array and is filtered in place; no rows need to
     be shuffled or sorted per request.
     """
     rule, waiting = GenreRule.LISTS, of_route(requests, "user_recs")
-    entries = ranked_list("movie_id", "score", *METADATA_COLUMNS).alias("entries")
+    entries = ranked_list("movie_id", "score", *metadata).alias("entries")
     lists = asked_for(user_topn, "user_id", waiting).groupBy(_as_text("user_id")).agg(entries)
 
     def passes(entry: Column) -> Column:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from ratingscope.operators import skew
+from ratingscope.operators import catalogue_search, skew
 from ratingscope.schemas import TABLES
 from ratingscope.session import session_settings
 from ratingscope.sources import sizes
@@ -67,6 +67,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     }
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
         patch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+        patch.setattr(catalogue_search, "_PROBES_PER_COPY", 2)
         patch.setattr(skew, "SAMPLE_FRACTION", 1.0)
         patch.setattr(skew, "MIN_SAMPLED_ROWS", 2)
         yield
