@@ -77,7 +77,10 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _evaluate(spark: SparkSession, args: Arguments) -> None:
     """Train the rating model and report its error on held-out ratings."""
-    training.train(spark, args.ratings, _settings(FactorSettings, args)).test_errors()
+    trained = training.train(spark, args.ratings, _settings(FactorSettings, args))
+    trained.test_errors()
+    if args.save_to:
+        training.save_model(trained.model, args.save_to)
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -137,8 +140,9 @@ def _record(spark: SparkSession, args: Arguments) -> None:
 def _trending(spark: SparkSession, args: Arguments) -> DataFrame:
     """Draw up the trending chart from the feedback log and the published artifacts."""
     stored, as_of = load_artifacts(spark, args.artifacts), args.as_of or datetime.now(UTC)
+    settings = _settings(TrendSettings, args)
     chart = feedback.chart_from_log(
-        args.log, stored.popularity, stored.movies_meta, as_of, _settings(TrendSettings, args)
+        args.log, stored.popularity, stored.movies_meta, as_of, settings, args.user_id
     )
     return (write_table(chart, args.output) if args.output else chart).orderBy("rank")
 
@@ -194,6 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     trending = command(_trending, "log", "artifacts")
     stream = command(_stream, "data", "output", "checkpoint")
 
+    evaluate.add_argument("--save-to", help="data folder whose vectors the model replaces")
+    trending.add_argument("--user-id", help="count only this user's feedback")
     ask.add_argument("route", choices=serving.ROUTES)
     for field in _REQUEST_PARAMETERS:
         ask.add_argument(_option(field.name), type=int if field.dataType == INT else str)

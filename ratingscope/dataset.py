@@ -1,6 +1,7 @@
 """A data folder, with its tables and the views of them that several jobs share."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from ratingscope.reporting import log
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem
 from ratingscope.sources.csv_files import CSV_FILES, read_csv
+from ratingscope.sources.feedback_log import read_log
+from ratingscope.sources.poster_cache import POSTER_CACHE, load_poster_cache
 from ratingscope.sources.tables import empty_table, read_parquet, table_path
 
 
@@ -19,8 +22,9 @@ from ratingscope.sources.tables import empty_table, read_parquet, table_path
 class Dataset:
     """Opens each table of `folder` on first use and checks its columns.
 
-    A table is `<name>.parquet`. Ratings, tags, movies and links may also be the headered CSV
-    files that they are delivered as.
+    A table is `<name>.parquet`. Failing that, ratings, tags, movies and links may be the headered
+    CSV files that they are delivered as, feedback a `feedback` folder of daily log files, and
+    posters the cache file.
     """
 
     spark: SparkSession
@@ -50,8 +54,16 @@ class Dataset:
 
     @cached_property
     def feedback(self) -> DataFrame:
+        if raw := self._instead_of("feedback", "feedback"):
+            return read_log(self.spark, raw, since=date.min)
         return self.table("feedback")
 
+    @cached_property
+    def posters(self) -> DataFrame:
+        if raw := self._instead_of("posters", POSTER_CACHE):
+            return load_poster_cache(self.spark, raw)
+        return self.table("posters")
+
     @cached_property
     def requests(self) -> DataFrame:
         return self.table("api_requests")
@@ -100,6 +112,11 @@ class Dataset:
         """The facts summed up per movie."""
         return facts.movie_stats(self.tagged_pairs, self.parsed_movies)
 
+    def _instead_of(self, table: str, raw_name: str) -> str | None:
+        raw = f"{self.folder}/{raw_name}"
+        has_table = filesystem.exists(self.spark, table_path(self.folder, table))
+        return raw if not has_table and filesystem.exists(self.spark, raw) else None
+
 
 def load_catalogue(spark: SparkSession, path: str | None) -> DataFrame:
     """Read the movies for a job that can do without them: a missing catalogue is an empty one."""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
 _END = "_end_of_text"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -13,32 +14,43 @@ _STRICT = {
 }
 
 
-def sole_object(text: Column, keys: Sequence[str]) -> Column:
-    """An array with the object's `keys` as one struct of variants; null for any other text.
+def object_strings(text: Column, keys: Sequence[str]) -> Column:
+    """The decoded values of the alphanumeric `keys` as an array; null unless `text` is an object.
+
+    A value that is missing or is not a string is null. Most lines of a log hold just these keys,
+    in order and without escapes, and a pattern reads those several times faster than the parser.
+    """
+    members = ", ?".join(f'"{key}": ?{_UNESCAPED_STRING}' for key in keys)
+    as_written = F.regexp_extract_all(text, F.lit(': ?"([^"]*)"'), 1)
+    return F.when(text.rlike(rf"\A\{{{members}\}}\z"), as_written).otherwise(_parse(text, keys))
+
+
+def _parse(text: Column, keys: Sequence[str]) -> Column:
+    """The general case.
 
     Spark's JSON functions stop after the first value and overlook whatever follows it. So the
     text is parsed as the first element of a two-element array that ends in the text's own hash:
-    that marker comes second only if the text is one complete value. Explode the result, which
-    drops the bad rows and keeps Spark from parsing again for each use of a field.
+    that marker comes second only if the text is one complete value.
     """
     marker = F.xxhash64(text)
     wrapped = F.concat(
         F.lit('{"values":['), text, F.lit(f',{{"{_END}":'), marker.cast("string"), F.lit("}]}")
     )
 
-    def parse(*wanted: str) -> Column:
+    def read(*wanted: str) -> Column:
         fields = ", ".join([*(f"`{key}`: variant" for key in wanted), f"{_END}: bigint"])
         return F.from_json(wrapped, f"values array<struct<{fields}>>, damaged string", _STRICT)
 
-    def first_if_alone(parsed: Column) -> Column:
+    def strings_if_alone(parsed: Column) -> Column:
         first, second = F.get(parsed["values"], 0), F.get(parsed["values"], 1)
         # A variant cannot hold an object with a repeated key, so check the syntax on its own.
-        well_formed = parsed["damaged"].isNull() | parse()["damaged"].isNull()
-        return F.when(first.isNotNull() & (second[_END] == marker) & well_formed, F.array(first))
+        well_formed = parsed["damaged"].isNull() | read()["damaged"].isNull()
+        strings = F.transform(F.array(*(first[key] for key in keys)), _string_or_null)
+        return F.when(first.isNotNull() & (second[_END] == marker) & well_formed, strings)
 
-    return F.flatten(F.transform(F.array(parse(*keys)), first_if_alone))
+    # Passing the parsed value to a lambda keeps Spark from parsing again for each use of it.
+    return F.get(F.transform(F.array(read(*keys)), strings_if_alone), 0)
 
 
-def json_string(value: Column) -> Column:
-    """The decoded text of a variant that holds a JSON string; null for any other value."""
+def _string_or_null(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -35,15 +35,19 @@ def chart_from_log(
     meta: DataFrame,
     as_of: datetime,
     settings: TrendSettings = TrendSettings(),
+    user_id: str | None = None,
 ) -> DataFrame:
     """The trending chart with metadata, opening only the log files of the window.
 
     The window is chosen from the file names. Without a log the chart shows popularity alone.
+    With `user_id`, only that user's events count.
     """
     spark = popularity.sparkSession
     days = filter(None, feedback_log.list_log_files(spark, log_folder).values())
     window = trending.choose_window(days, as_of, settings.window_days)
     report("Trending window", **vars(window))
     events = feedback_log.read_log(spark, log_folder, since=window.first_day)
+    if user_id:
+        events = events.where(events.user_id == user_id)
     trends = trending.decayed_scores(events, as_of, settings)
     return with_metadata(trending.chart(trends, popularity, settings), meta)

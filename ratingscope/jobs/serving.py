@@ -14,11 +14,10 @@ from ratingscope.operators.recommending import rank_recommendations
 from ratingscope.schemas import TABLES
 from ratingscope.session import concurrently
 from ratingscope.sources.artifacts import Artifacts, load_artifacts
-from ratingscope.sources.poster_cache import load_poster_cache
+from ratingscope.sources.poster_cache import POSTER_CACHE, load_poster_cache
 from ratingscope.sources.tables import small_table, write_table
 
 ROUTES = ("user_recs", "similar", "popular", "browse", "by_ids", "posters")
-POSTER_CACHE = "poster_cache.json"
 
 # The columns of an answer. Those that mean nothing for a route are null.
 ANSWER_COLUMNS = {
@@ -79,7 +78,7 @@ def ask(spark: SparkSession, artifacts_dir: str, route: str, **parameters: objec
 def serve(spark: SparkSession, data_dir: str, artifacts_dir: str, output: str) -> DataFrame:
     """Answer the requests of a data folder from stored artifacts, replacing `output`."""
     data, artifacts = Dataset(spark, data_dir), load_artifacts(spark, artifacts_dir)
-    return write_table(answer_requests(data.requests, artifacts, data.table("posters")), output)
+    return write_table(answer_requests(data.requests, artifacts, data.posters), output)
 
 
 def refresh_and_serve(

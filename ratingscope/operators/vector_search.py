@@ -122,11 +122,16 @@ def search_cells(
 
     query_tiles = tiles(queries, "query_id", "features", "k", "excluded")
     partial = query_tiles.cogroup(tiles(items, "item_id", "features")).applyInArrow(search, schema)
-    merit = F.rint(F.col("score") * 10**COSINE_DECIMALS) if cosine else F.col("score")
+    merit = ranked_cosine("score") if cosine else F.col("score")
     wanted = F.col("k") if isinstance(k, Column) else k
     return top_per_group(partial, ["query_id"], [merit.desc(), "item_id"], wanted).drop("k")
 
 
+def ranked_cosine(score: str) -> Column:
+    """A cosine to the precision that it is ranked by."""
+    return F.rint(F.col(score) * 10**COSINE_DECIMALS) / 10**COSINE_DECIMALS
+
+
 def _search_broadcast(queries: DataFrame, items: DataFrame, cosine: bool) -> DataFrame:
     shared = queries.sparkSession.sparkContext.broadcast(items.toArrow())
 

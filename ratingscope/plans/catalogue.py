@@ -6,7 +6,7 @@ from ratingscope.dataset import Dataset
 from ratingscope.operators import catalogue, popularity, serving
 from ratingscope.operators.catalogue import with_metadata
 from ratingscope.sources.artifacts import publish_artifact
-from ratingscope.sources.poster_cache import load_poster_cache, save_poster_cache
+from ratingscope.sources.poster_cache import POSTER_CACHE, load_poster_cache, save_poster_cache
 from ratingscope.sources.scratch import scratch_folder
 
 
@@ -65,8 +65,8 @@ def movies_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def poster_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the poster cache file and answer the requests for image addresses from it."""
     data = Dataset(spark, data_dir)
-    cache_file = f"{scratch_folder(spark)}/poster_cache.json"
-    save_poster_cache(data.table("posters"), cache_file)
+    cache_file = f"{scratch_folder(spark)}/{POSTER_CACHE}"
+    save_poster_cache(data.posters, cache_file)
     return serving.poster_urls(data.requests, load_poster_cache(spark, cache_file))
 
 

@@ -49,7 +49,7 @@ def home_page_shelves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitor's popular, personal and saved shelves, with titles and posters."""
     data = Dataset(spark, data_dir)
     return shelves.home_page_shelves(
-        data.feedback, data.popularity, data.model, data.movies, data.table("posters")
+        data.feedback, data.popularity, data.model, data.movies, data.posters
     )
 
 

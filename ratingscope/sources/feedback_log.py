@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ratingscope.functions.json_objects import json_string, sole_object
+from ratingscope.functions.json_objects import object_strings
 from ratingscope.functions.times import parse_iso_time, utc_date
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem
@@ -92,9 +92,10 @@ def read_log(spark: SparkSession, folder: str, since: date | None = None) -> Dat
 def _string_fields(frame: DataFrame, text: str, keys: dict[str, str]) -> DataFrame:
     """Replace the JSON column `text` by its string fields, dropping rows that hold no object."""
     others = [column for column in frame.columns if column != text]
-    record = F.explode(sole_object(F.col(text), list(keys.values()))).alias("record")
-    fields = (json_string(F.col("record")[key]).alias(column) for column, key in keys.items())
-    return frame.select(*others, record).select(*others, *fields)
+    # Exploding stops filters on the fields from being pushed down, which would parse again.
+    strings = F.explode(F.array(object_strings(F.col(text), list(keys.values())))).alias("strings")
+    objects = frame.select(*others, strings).where("strings IS NOT NULL")
+    return objects.selectExpr(*others, *(f"strings[{i}] AS {name}" for i, name in enumerate(keys)))
 
 
 def _day_of(path: str) -> date | None:

@@ -5,13 +5,14 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from ratingscope.dataset import Dataset
 from ratingscope.jobs.feedback import Receipt, chart_from_log, record_posts
 from ratingscope.operators import feedback, trending
 from ratingscope.operators.trending import LogWindow, TrendSettings
 from ratingscope.schemas import ARTIFACTS, TABLES
 from ratingscope.sources import feedback_log
 from ratingscope.sources.tables import empty_table, small_table
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 
 NOW = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -102,6 +103,12 @@ def test_only_the_files_of_the_window_are_opened(spark, tmp_path):
     assert [path.rpartition("/")[2] for path in events.inputFiles()] == ["2024-01-31.jsonl"]
 
 
+def test_filters_do_not_make_a_line_be_parsed_again(spark, tmp_path):
+    (tmp_path / "2024-01-31.jsonl").write_text(body("1"))
+    events = feedback_log.read_log(spark, str(tmp_path))
+    assert plan_of(trending.decayed_scores(events, NOW)).count("regexp_extract_all") == 1
+
+
 def test_chart_from_a_missing_and_from_a_stale_log(spark, popularity, tmp_path):
     folder, meta = tmp_path / "log", empty_table(spark, ARTIFACTS["movies_meta"])
     assert feedback_log.read_log(spark, str(folder)).schema == TABLES["feedback"]
@@ -112,3 +119,16 @@ def test_chart_from_a_missing_and_from_a_stale_log(spark, popularity, tmp_path):
         (folder / f"2023-01-0{day}.jsonl").write_text(body(movie))
     chart = dict(scores(chart_from_log(str(folder), popularity, meta, NOW)))
     assert (chart["x"], chart["y"], chart.get("too old")) == (0.8, 0.0, None)
+    assert scores(chart_from_log(str(folder), popularity, meta, NOW, user_id="new"))[0] == (
+        "c", 0.2
+    )
+
+
+def test_a_data_folder_may_hold_the_raw_log_and_the_poster_cache(spark, tmp_path):
+    (tmp_path / "feedback").mkdir()
+    (tmp_path / "feedback" / "2024-01-31.jsonl").write_text(body("1"))
+    (tmp_path / "feedback" / "backup.jsonl").write_text(body("2"))
+    (tmp_path / "poster_cache.json").write_text('{"1": "/a.jpg"}')
+    data = Dataset(spark, str(tmp_path))
+    assert rows_of(feedback.watchlists(data.feedback)) == [("é", "1", None)]
+    assert rows_of(data.posters) == [("1", "/a.jpg")]

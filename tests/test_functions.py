@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions import posters, ratings, text, times, titles, vectors
 from ratingscope.functions.genres import GenreRule
-from ratingscope.functions.json_objects import json_string, sole_object
+from ratingscope.functions.json_objects import object_strings
 from ratingscope.session import session_settings
 from ratingscope.sources.tables import small_table
 
@@ -159,9 +159,8 @@ def test_json_objects_agree_with_the_standard_library(spark, texts):
         if isinstance(value, dict):
             return [value["a"] if isinstance(value.get("a"), str) else None]
 
-    def fields(x):
-        return F.transform(sole_object(x, ["a"]), lambda record: json_string(record["a"]))
-
     texts += ['{"a": "first", "a": "last"}', '{"a": 1e999}', '{"a": {"b": 1, "b": 2}}']
     texts += ['{"a": [n1ull]}', '{"a": bare}', '{"a": "\\x"}', '{"b": bare, "a": "x"}']
-    assert evaluate(spark, fields, texts) == [expected(one) for one in texts]
+    texts += ['{"a": ": "}', '{"a":"raw\ttab"}', '{"a": "x"}\n', '{"a": "x"}\n{"a": "y"}']
+    found = evaluate(spark, lambda x: object_strings(x, ["a"]), texts)
+    assert found == [expected(one) for one in texts]

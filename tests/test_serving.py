@@ -89,7 +89,7 @@ def test_serving_artifacts_of_other_tools_with_text_ids(spark, tmp_path):
 def test_serving_without_artifacts_answers_only_lookups(spark, awkward_dir, tmp_path):
     data = Dataset(spark, awkward_dir)
     nothing = load_artifacts(spark, str(tmp_path))
-    answers = answer_requests(data.requests, nothing, data.table("posters"))
+    answers = answer_requests(data.requests, nothing, data.posters)
     assert rows_of(answers.select("route").distinct()) == [("by_ids",), ("posters",)]
 
 
@@ -99,7 +99,7 @@ def test_stored_artifacts_give_the_same_answers_as_the_tables(spark, awkward_dir
     lists = catalogue.with_metadata(data.model.recommend(100), data.meta)
     publish_artifacts(Artifacts(data.meta, popularity, data.movie_vectors, lists), str(tmp_path))
     stored = load_artifacts(spark, str(tmp_path))
-    answers = materialize(answer_requests(data.requests, stored, data.table("posters")))
+    answers = materialize(answer_requests(data.requests, stored, data.posters))
     routes = {
         "user_recs": recommendations_sql.SERVE_RECOMMENDATIONS,
         "similar": recommendations_sql.SIMILAR_MOVIES,
