@@ -38,7 +38,10 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """Open a declared table; fails if it is missing or lacks a column."""
-        return load_table(self.spark, self.path(name), name)
+        path = self.path(name)
+        if not filesystem.exists(self.spark, path):
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return load_table(self.spark, path, name)
 
     @cached_property
     def ratings(self) -> DataFrame:

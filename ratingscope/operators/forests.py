@@ -84,7 +84,7 @@ def regressor_diagnostics(predicted: DataFrame) -> dict[str, DataFrame]:
     The baseline among the errors always answers the mean over all movies.
     """
     tested = predicted.withColumn("prediction", F.expr("if(split = 'test', prediction, NULL)"))
-    residuals = evaluation.residuals_by_year(tested, "avg_rating")
+    residuals = evaluation.residuals_by_year(tested, "avg_rating").orderBy("release_year")
     return {
         "errors": evaluation.prediction_errors(tested, "avg_rating"),
         "calibration": evaluation.calibration_line(tested, "avg_rating"),

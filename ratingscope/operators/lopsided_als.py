@@ -18,7 +18,14 @@ from pyspark.sql.types import StructType
 
 from ratingscope.operators.factor_model import FactorModel, FactorSettings
 from ratingscope.operators.indexing import IdIndex
-from ratingscope.operators.least_squares import UserBlock, pack, solve, unpack, unrated_equations
+from ratingscope.operators.least_squares import (
+    Loss,
+    UserBlock,
+    pack,
+    solve,
+    unpack,
+    unrated_equations,
+)
 from ratingscope.operators.vector_block import as_lists, as_matrix, unit_rows
 from ratingscope.schemas import VECTOR
 from ratingscope.sources.scratch import checkpoint, materialize
@@ -26,52 +33,44 @@ from ratingscope.sources.scratch import checkpoint, materialize
 _MAX_MOVIES_PER_GROUP = 4096
 
 
+def group_by_user(ratings: DataFrame, movies: IdIndex, blocks: int) -> DataFrame:
+    """Store one row per user. Repeated pairs are summed, so no list outgrows the catalogue."""
+    liked = F.col("rating") > 0
+    sums = F.count("*"), F.sum("rating"), F.count_if(liked), F.sum(F.greatest("rating", F.lit(0)))
+    return checkpoint(
+        movies.encode(ratings, "movie")
+        .groupBy("user_id", "movie")
+        .agg(F.struct(*(total.cast("float") for total in sums)).alias("sums"))
+        .repartition(blocks, "user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("movie", "sums")).alias("rated"))
+    )
+
+
 def fit_lopsided(
-    ratings: DataFrame, movies: IdIndex, movie_count: int, blocks: int, settings: FactorSettings
+    users: DataFrame, movies: IdIndex, movie_count: int, blocks: int, settings: FactorSettings
 ) -> FactorModel:
-    """Fit a model in `blocks` tasks. The caller has checked that the movie vectors broadcast."""
-    spark = ratings.sparkSession
-    users = checkpoint(_pairs_by_user(ratings, movies, blocks, settings))
+    """Fit a model to `group_by_user`. The caller has checked that the movie vectors broadcast."""
+    spark = users.sparkSession
+    loss = Loss(settings.regularisation, settings.nonnegative, settings.implicit, settings.alpha)
     # Movies start out nearly alike, so the first iteration learns mean ratings rather than noise.
     start = np.random.default_rng(settings.seed).uniform(0.8, 1.2, (movie_count, settings.rank))
     shared = spark.sparkContext.broadcast(unit_rows(start))
     for _ in range(settings.iterations):
-        improved = _improve_movies(users, shared, blocks, settings)
+        improved = _improve_movies(users, shared, blocks, loss)
         shared.destroy()
         shared = spark.sparkContext.broadcast(improved)
 
     indexed = pa.table({"dense_index": np.arange(movie_count), "features": as_lists(shared.value)})
     by_id = spark.createDataFrame(indexed).join(movies.table, "dense_index")
     return FactorModel(
-        materialize(_solve_users(users, shared, settings)),
+        materialize(_solve_users(users, shared, loss)),
         materialize(by_id.select("movie_id", "features")),
     )
 
 
-def _pairs_by_user(
-    ratings: DataFrame, movies: IdIndex, blocks: int, settings: FactorSettings
-) -> DataFrame:
-    """One row per user. Repeated pairs are summed first, so no list outgrows the catalogue."""
-    weight, target, counted = F.lit(1), F.col("rating"), F.lit(1)
-    if settings.implicit:
-        weight, counted = settings.alpha * F.abs("rating"), (F.col("rating") > 0).cast("int")
-        target = counted * (1 + weight)
-    terms = {"weight": weight, "target": target, "penalty": settings.regularisation * counted}
-    return (
-        movies.encode(ratings, "movie")
-        .groupBy("user_id", "movie")
-        .agg(*(F.sum(term).cast("float").alias(name) for name, term in terms.items()))
-        .repartition(blocks, "user_id")
-        .groupBy("user_id")
-        .agg(F.collect_list(F.struct("movie", *terms)).alias("pairs"))
-    )
-
-
-def _improve_movies(
-    users: DataFrame, shared: Broadcast, blocks: int, settings: FactorSettings
-) -> np.ndarray:
+def _improve_movies(users: DataFrame, shared: Broadcast, blocks: int, loss: Loss) -> np.ndarray:
     """One iteration. Movie `m` is summed in slot `m // groups` of group `m % groups`."""
-    implicit, nonnegative = settings.implicit, settings.nonnegative
     movie_count, rank = shared.value.shape
     groups = min(movie_count, max(blocks, math.ceil(movie_count / _MAX_MOVIES_PER_GROUP)))
 
@@ -82,10 +81,10 @@ def _improve_movies(
         )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in UserBlock.gather(batches):
-            vectors = block.user_vectors(shared.value, implicit, nonnegative)
+        for block in UserBlock.gather(batches, loss):
+            vectors = block.user_vectors(shared.value)
             yield from (pieces(*found) for found in block.movie_equations(vectors))
-            if implicit:  # Every movie needs this piece, so each group gets it in slot -1.
+            if loss.implicit:  # Every movie needs this piece, so each group gets it in slot -1.
                 yield pieces(np.arange(-groups, 0), np.stack([unrated_equations(vectors)] * groups))
 
     def receive(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +92,7 @@ def _improve_movies(
         sums = pack(np.zeros((len(movies) + 1, rank, rank + 1)))
         for batch in batches:
             np.add.at(sums, batch["slot"], as_matrix(batch["piece"]))
-        vectors = solve(unpack(sums[:-1] + sums[-1], rank), nonnegative)
+        vectors = solve(unpack(sums[:-1] + sums[-1], rank), loss.nonnegative)
         yield pa.record_batch({"movie": movies, "features": as_lists(vectors)})
 
     solved = (
@@ -105,12 +104,10 @@ def _improve_movies(
     return as_matrix(solved.toArrow().sort_by("movie")["features"])
 
 
-def _solve_users(users: DataFrame, shared: Broadcast, settings: FactorSettings) -> DataFrame:
-    implicit, nonnegative = settings.implicit, settings.nonnegative
-
+def _solve_users(users: DataFrame, shared: Broadcast, loss: Loss) -> DataFrame:
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in UserBlock.gather(batches):
-            vectors = block.user_vectors(shared.value, implicit, nonnegative)
+        for block in UserBlock.gather(batches, loss):
+            vectors = block.user_vectors(shared.value)
             yield pa.record_batch({"user_id": block.ids, "features": as_lists(vectors)})
 
     return users.mapInArrow(

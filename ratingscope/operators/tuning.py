@@ -53,9 +53,9 @@ class Tuning:
 def tune_factors(ratings: DataFrame, grid: Sequence[FactorSettings] = DEFAULT_GRID) -> Tuning:
     """Tune on ratings whose `split` is train, validation or test; pass a stored table.
 
-    The candidates share one indexed copy of the training rows and are fitted side by side. The
-    lowest validation error wins, the earlier candidate on a tie. The winner is then refitted to
-    the training and validation rows together, and only that model is measured on the test rows.
+    The candidates share one indexed copy of the training rows. The lowest validation error wins,
+    the earlier candidate on a tie. The winner is then refitted to the training and validation
+    rows together, and only that model is measured on the test rows.
     """
     spark, max_rank = ratings.sparkSession, max(settings.rank for settings in grid)
     training, refitting = concurrently(
@@ -67,7 +67,10 @@ def tune_factors(ratings: DataFrame, grid: Sequence[FactorSettings] = DEFAULT_GR
     def validate(settings: FactorSettings) -> float | None:
         return _rmse(training.factorize(settings), part(ratings, "validation"))
 
-    errors = concurrently(spark, *(partial(validate, settings) for settings in grid))
+    if training.fills_cluster:
+        errors = [validate(settings) for settings in grid]
+    else:
+        errors = concurrently(spark, *(partial(validate, settings) for settings in grid))
     winner = min(range(len(grid)), key=lambda i: math.inf if errors[i] is None else errors[i])
     model = refitting.factorize(grid[winner])
     return Tuning(grid, errors, winner, model, _rmse(model, part(ratings, "test")))

@@ -35,7 +35,7 @@ def stream_table(
     """Follow one of the declared tables as a stream of the files that are added to it."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     if not filesystem.is_folder(spark, path):
         # A file stream refuses the plain path of a single file, but takes a pattern for it.
         path = table_path(filesystem.escape_glob(data_dir), f"{{{name}}}")

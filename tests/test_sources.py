@@ -8,7 +8,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 
 from ratingscope.dataset import Dataset
 from ratingscope.jobs.ingest import convert_dataset, ingest_deliveries
@@ -46,7 +45,7 @@ def test_inputs_are_checked(spark, tmp_path):
         SchemaError, match="rating as string instead of double and lacks column rated_at"
     ):
         conform(broken, TABLES["ratings"])
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="has no table ratings"):
         Dataset(spark, str(tmp_path)).table("ratings")
 
 
