@@ -55,7 +55,7 @@ def search_catalogue(
     asked = complete.selectExpr("*", digest)
 
     searches = asked.groupBy("search_id", *_FILTERS).agg(F.max("top_n").alias("top_n"))
-    parsed = spread(searches, "search_id").withColumn("genre_filter", rule.parse("genre_terms"))
+    parsed = searches.withColumn("genre_filter", rule.parse("genre_terms"))
     probes, stored = concurrently(
         requests.sparkSession,
         lambda: checkpoint(parsed.selectExpr("*", f"inline({_LISTS_TO_PROBE})")),
