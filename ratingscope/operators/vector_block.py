@@ -17,6 +17,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COSINE_DECIMALS = 9
 SCORES_AT_ONCE = 1 << 20
+_MIN_QUERIES_AT_ONCE = 16
+
+Pairs = tuple[np.ndarray, np.ndarray]
+"""Positions of queries, in ascending order, and the positions of their items."""
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -57,11 +61,14 @@ class ItemBlock:
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each `query_id` yield its `k` best items that are not in its `excluded` list."""
-        step = max(1, SCORES_AT_ONCE // len(self.ids))
+        owners, barred = self._excluded_pairs(queries["excluded"])
+        step = max(_MIN_QUERIES_AT_ONCE, SCORES_AT_ONCE // len(self.ids))
         for start in range(0, len(queries), step):
             chunk = queries.slice(start, step)
             vectors, wanted = self._vectors(chunk), chunk["k"].to_numpy()
-            rows, items = self._contenders(vectors, int(wanted.max()), chunk["excluded"])
+            here = slice(*np.searchsorted(owners, [start, start + step]))
+            excluded = owners[here] - start, barred[here]
+            rows, items = self._contenders(vectors, int(wanted.max()), excluded)
 
             # Adding in double precision and in element order makes equal vectors tie exactly,
             # and gives the same score however the work was split.
@@ -85,19 +92,18 @@ class ItemBlock:
                 }
             )
 
-    def _contenders(
-        self, vectors: np.ndarray, k: int, excluded: pa.ListArray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _excluded_pairs(self, excluded: pa.ListArray) -> Pairs:
+        places = pc.index_in(pc.list_flatten(excluded), self.ids)
+        owners = pc.list_parent_indices(excluded).filter(places.is_valid())
+        return owners.to_numpy(), places.drop_null().to_numpy()
+
+    def _contenders(self, vectors: np.ndarray, k: int, excluded: Pairs) -> Pairs:
         """The pairs that reach a query's k-th best score, or miss it by a rounding error.
 
         This screening is in single precision, on vectors no longer than 1 to bound that error.
         """
         scores = unit_rows(vectors).astype(np.float32) @ self.rough_columns
-        barred = pc.list_flatten(excluded)
-        if len(barred):
-            places = pc.index_in(barred, self.ids)
-            owners = pc.list_parent_indices(excluded).filter(places.is_valid())
-            scores[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
+        scores[excluded] = -np.inf
 
         # The k-th best among the winners of small groups is nearly as high, and cheaper to find.
         size = max(1, len(self.ids) // (8 * k))

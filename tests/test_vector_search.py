@@ -4,11 +4,13 @@ import math
 from contextlib import nullcontext
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratingscope.operators import recommending
 from ratingscope.operators.approximate_search import RecallGoal
+from ratingscope.operators.vector_block import ItemBlock, as_lists
 from ratingscope.operators.vector_search import nearest_items
 from ratingscope.plans import recommendations
 from ratingscope.sources.tables import small_table
@@ -86,6 +88,25 @@ def test_exact_search_equals_brute_force(spark, route, cosine):
     assert rows_of(found) == expected
 
 
+def test_screening_keeps_scores_that_only_double_precision_tells_apart():
+    dice = np.random.default_rng(5)
+    scale = np.array([1e15, 1e7, 1e7])
+    items = (np.c_[np.ones(2000), dice.random((2000, 2))] * scale).astype(np.float32)
+    queries = dice.random((1200, 3)).astype(np.float32)
+    scores = sum(np.outer(queries[:, i].astype(float), items[:, i]) for i in range(3))
+    best = np.argsort(-scores, axis=1, kind="stable")
+
+    block = ItemBlock(pa.table({"item_id": range(2000), "features": as_lists(items)}), cosine=False)
+    batch = {
+        "query_id": range(1200),
+        "features": as_lists(queries),
+        "k": [5] * 1200,
+        "excluded": as_lists(best[:, :1], np.int64),
+    }
+    found = pa.Table.from_batches(block.search(pa.record_batch(batch).slice(100)))
+    assert found["item_id"].to_pylist() == best[100:, 1:6].ravel().tolist()
+
+
 @pytest.mark.usefixtures("route")
 def test_neighbours_with_text_ids(spark):
     vectors = {"m1": [1.0, 0.0], "m2": [2.0, 0.0], "m3": [0.0, 0.0], "m4": [-1.0, 0.0]}
