@@ -6,9 +6,9 @@ sample shows the wanted recall to hold.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratingscope.operators.limits import Limits
 from ratingscope.operators.ranking import top_per_group
 from ratingscope.operators.sampling import SEED, sample_of_size
+from ratingscope.operators.skew import spread
 from ratingscope.operators.vector_block import as_lists, as_matrix, closest_centres, unit_rows
 from ratingscope.operators.vector_search import nearest_items, prepare_queries, search_cells
 from ratingscope.session import concurrently
@@ -56,90 +57,83 @@ def shortlist_search(
 
 
 def clustered_neighbours(items: DataFrame, k: int, goal: RecallGoal = RecallGoal()) -> DataFrame:
-    """Every item's nearest other items by cosine, looking only in the cells closest to it.
+    """Every item's nearest other items by cosine, looking only in the cell closest to it.
 
-    With about sqrt(n) cells of similar direction, an item is compared with a few times sqrt(n)
-    others rather than with all n.
+    There are about sqrt(n) cells of similar direction, and they overlap: each item is offered in
+    its few closest cells. So it is compared with a few times sqrt(n) others rather than all n.
     """
-    spark = items.sparkSession
+    spark, limits = items.sparkSession, Limits.of(items.sparkSession)
     queries = items.select(F.col("item_id").alias("query_id"), "features")
-
-    def exact(some_queries: DataFrame) -> DataFrame:
-        return nearest_items(some_queries, items, k, cosine=True, skip_self=True)
-
     count = items.count()
     if count <= goal.sample_size:
-        return exact(queries)
+        return nearest_items(queries, items, k, cosine=True, skip_self=True)
 
-    # Of many equal vectors only the first few can ever be returned; a zero vector misses nothing.
+    # Of many equal vectors only the first few can ever be returned.
     candidates = top_per_group(items, ["features"], ["item_id"], k + 1).drop("rank")
-    directed = queries.where(F.exists("features", lambda number: number != 0))
-    sample = sample_of_size(directed, goal.sample_size, "query_id", SEED + 1)
-    cells, truth = concurrently(
+    centres, truth = concurrently(
+        spark,
+        partial(_choose_centres, candidates, min(MAX_CELLS, math.isqrt(count)), k + 1),
+        partial(_sampled_neighbours, queries, items, k, goal.sample_size),
+    )
+    overlap = _overlap_for_recall(truth, centres, goal.recall)
+    (asking, askers), (offered, offers) = concurrently(
         spark,
-        lambda: _Cells.of(candidates, min(MAX_CELLS, math.isqrt(count))),
-        lambda: checkpoint(exact(sample)),
+        partial(_place, prepare_queries(queries, items, k, skip_self=True), centres, 1),
+        partial(_place, candidates, centres, overlap),
     )
-    visits = max(cells.visits_to_meet(sample, truth, goal.recall), cells.visits_to_fill(k + 1))
 
-    routed = checkpoint(cells.route(prepare_queries(queries, items, k, skip_self=True), visits))
-    visitors, sizes = dict(routed.groupBy("cell").count().collect()), cells.sizes
-    limits, width = Limits.of(spark), cells.centres.shape[1]
-    blocks = [
-        (c, limits.blocks(n, width), limits.blocks(sizes[c], width)) for c, n in visitors.items()
-    ]
-    grid = F.broadcast(small_table(spark, blocks, "cell int, query_blocks int, item_blocks int"))
-    tasks = limits.tasks(spark, sum(n * sizes[cell] for cell, n in visitors.items()))
-    return search_cells(routed.join(grid, "cell"), cells.items.join(grid, "cell"), k, True, tasks)
+    blocks = partial(limits.blocks, width=centres.shape[1])
+    cells = [(cell, blocks(askers[cell]), blocks(offers[cell])) for cell in askers]
+    grid = F.broadcast(small_table(spark, cells, "cell int, query_blocks int, item_blocks int"))
+    tasks = limits.tasks(spark, sum(askers[cell] * offers[cell] for cell in askers))
+    return search_cells(asking.join(grid, "cell"), offered.join(grid, "cell"), k, True, tasks)
+
+
+def _choose_centres(items: DataFrame, count: int, min_members: int) -> np.ndarray:
+    """Spherical k-means on a sample of bounded size; cells too small for a full list are merged."""
+    sample = sample_of_size(items, count * _POINTS_PER_CENTRE, "item_id")
+    points = unit_rows(as_matrix(sample.toArrow()["features"]))
+    centres = points[:count]
+    for _ in range(_REFINEMENTS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, closest_centres(points, centres, 1).ravel(), points)
+        centres = unit_rows(sums)
+    members = np.bincount(closest_centres(points, centres, 1).ravel(), minlength=len(centres))
+    return centres[members >= min(min_members, members.max())]
+
+
+def _sampled_neighbours(queries: DataFrame, items: DataFrame, k: int, size: int) -> pa.Table:
+    """The `query` and `neighbour` vectors of the exact lists of `size` random queries."""
+    # Any list is right for a zero vector.
+    directed = queries.where(F.exists("features", lambda number: number != 0))
+    sample = checkpoint(sample_of_size(directed, size, "query_id", SEED + 1))
+    return (
+        nearest_items(sample, items, k, cosine=True, skip_self=True)
+        .join(sample.withColumnRenamed("features", "query"), "query_id")
+        .join(items.withColumnRenamed("features", "neighbour"), "item_id")
+        .select("query", "neighbour")
+        .toArrow()
+    )
 
 
-@dataclass(frozen=True)
-class _Cells:
-    """Items placed in at most `MAX_CELLS` cells, with the size and centre of each used cell."""
-
-    items: DataFrame
-    sizes: dict[int, int]
-    centres: np.ndarray
-
-    @classmethod
-    def of(cls, items: DataFrame, count: int) -> Self:
-        """Choose centres by spherical k-means on a sample of bounded size, and place all items."""
-        sample = sample_of_size(items, count * _POINTS_PER_CENTRE, "item_id")
-        points = unit_rows(as_matrix(sample.toArrow()["features"]))
-        centres = points[:count]
-        for _ in range(_REFINEMENTS):
-            sums = np.zeros_like(centres)
-            np.add.at(sums, closest_centres(points, centres, 1).ravel(), points)
-            centres = unit_rows(sums)
-        placed = checkpoint(_route(items, centres, range(len(centres)), 1).drop("visit"))
-        sizes = dict(sorted(placed.groupBy("cell").count().collect()))
-        return cls(placed, sizes, centres[list(sizes)])
-
-    def route(self, queries: DataFrame, visits: int) -> DataFrame:
-        """Repeat each query for its closest cells, adding `cell` and the `visit` from 0."""
-        return _route(queries, self.centres, list(self.sizes), visits)
-
-    def visits_to_meet(self, sample: DataFrame, truth: DataFrame, recall: float) -> int:
-        """How many cells the sampled queries must visit to meet that share of their neighbours."""
-        homes = truth.join(self.items.select("item_id", "cell"), "item_id")
-        met = homes.join(self.route(sample, len(self.sizes)), ["query_id", "cell"])
-        (last_visit,) = met.agg(F.percentile("visit", recall)).first()
-        return 1 + math.ceil(last_visit or 0)
-
-    def visits_to_fill(self, places: int) -> int:
-        """How many cells hold that many items, even if they are the smallest ones."""
-        held = np.cumsum(sorted(self.sizes.values()))
-        return min(len(held), 1 + int(np.searchsorted(held, places)))
-
-
-def _route(frame: DataFrame, centres: np.ndarray, ids: Sequence[int], visits: int) -> DataFrame:
-    names = np.array(ids)
+def _overlap_for_recall(truth: pa.Table, centres: np.ndarray, recall: float) -> int:
+    """In how many cells to offer an item, for that share of neighbours to meet their query."""
+    if not len(truth):
+        return 1
+    homes = closest_centres(as_matrix(truth["query"]), centres, 1)
+    choices = closest_centres(as_matrix(truth["neighbour"]), centres, len(centres))
+    return 1 + math.ceil(np.quantile((choices == homes).argmax(axis=1), recall))
+
+
+def _place(frame: DataFrame, centres: np.ndarray, copies: int) -> tuple[DataFrame, dict[int, int]]:
+    """Repeat each row for each of its closest cells; also returns the rows per `cell`."""
 
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = names[closest_centres(as_matrix(batch["features"]), centres, visits)]
+            cells = closest_centres(as_matrix(batch["features"]), centres, copies)
             yield batch.append_column("cells", as_lists(cells, np.int32))
 
     schema = frame.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    routed = frame.mapInArrow(add_cells, schema)
-    return routed.select(*frame.columns, F.posexplode("cells").alias("visit", "cell"))
+    routed = checkpoint(spread(frame, frame.columns[0]).mapInArrow(add_cells, schema))
+    placed = routed.select(*frame.columns, F.explode("cells").alias("cell"))
+    return placed, dict(placed.groupBy("cell").count().collect())

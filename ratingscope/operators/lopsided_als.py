@@ -110,6 +110,5 @@ def _solve_users(users: DataFrame, shared: Broadcast, loss: Loss) -> DataFrame:
             vectors = block.user_vectors(shared.value)
             yield pa.record_batch({"user_id": block.ids, "features": as_lists(vectors)})
 
-    return users.mapInArrow(
-        solve_all, StructType([users.schema["user_id"]]).add("features", VECTOR)
-    )
+    schema = StructType([users.schema["user_id"]]).add("features", VECTOR)
+    return users.mapInArrow(solve_all, schema)
