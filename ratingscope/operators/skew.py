@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.sources.scratch import materialize
-from ratingscope.sources.sizes import is_small, will_broadcast
+from ratingscope.sources.sizes import is_large, is_small, will_broadcast
 
 MAX_HOT_KEYS = 256
 SAMPLE_FRACTION = 0.01
@@ -38,7 +38,7 @@ def lookup_join(
     source = facts if sample_from is None else sample_from
     if is_small(source, fan_out):
         return facts.join(lookup, keys, how)
-    lookup = lookup if stored else materialize(lookup.hint("rebalance"))
+    lookup = lookup if stored else materialize(lookup.hint("rebalance"), compressed=False)
     if will_broadcast(lookup):
         return facts.join(lookup, keys, how)
     return salted_join(facts, lookup, keys, hot_keys(source, keys), how)
@@ -100,6 +100,5 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     become a hundred.
     """
     spark = frame.sparkSession
-    large = frame.inputFiles() and not is_small(frame)
-    tasks = parallelism(spark) if large else spark.sparkContext.defaultParallelism
+    tasks = parallelism(spark) if is_large(frame) else spark.sparkContext.defaultParallelism
     return frame.repartition(tasks, *keys)

@@ -1,10 +1,11 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
+import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,16 +20,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isDirectory()
 
 
-def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
-    """The bytes in the given files, named as `DataFrame.inputFiles` names them."""
-    files = (_locate(spark, unquote(uri)) for uri in uris)
-    return sum(storage.getFileStatus(location).getLen() for storage, location in files)
+def input_size(frame: DataFrame, max_files: int) -> float | None:
+    """The bytes in the files behind `frame`: infinite beyond `max_files`, None without any."""
+    # Counted in the JVM first, as the public method would copy a million names one by one.
+    uris = frame._jdf.inputFiles()
+    if len(uris) > max_files:
+        return math.inf
+    files = [_locate(frame.sparkSession, unquote(uri)) for uri in uris]
+    return sum(storage.getFileStatus(path).getLen() for storage, path in files) if files else None
 
 
-def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
     """The paths under `folder` that match a glob pattern; none if the folder is missing."""
     storage, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in storage.globStatus(location) or []]
+    return (status.getPath().toString() for status in storage.globStatus(location) or [])
 
 
 def escape_glob(path: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,14 +34,15 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compressed: bool = True) -> DataFrame:
     """Compute `frame` once into a scratch Parquet table.
 
-    Suits large results: their readers get column pruning, pushed filters and true sizes.
+    Suits large results: their readers get column pruning, pushed filters and true sizes. Spark
+    broadcasts by file size, so leave a repetitive table uncompressed if it is to be joined.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark)}/table"
-    frame.write.parquet(path)
+    frame.write.options(**({} if compressed else _UNCOMPRESSED)).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

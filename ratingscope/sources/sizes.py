@@ -15,6 +15,11 @@ def is_small(frame: DataFrame, fan_out: int = 1) -> bool:
     return _reads_at_most(frame, SMALL_INPUT_BYTES // fan_out)
 
 
+def is_large(frame: DataFrame) -> bool:
+    """Whether `frame` is known not to be small. One that reads no files is neither."""
+    return (filesystem.input_size(frame, _MAX_FILES_TO_MEASURE) or 0) > SMALL_INPUT_BYTES
+
+
 def will_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is within the size up to which the session broadcasts in joins."""
     setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -33,7 +38,5 @@ def by_output_folder(frame: DataFrame, *columns: str) -> DataFrame:
 
 
 def _reads_at_most(frame: DataFrame, size: int) -> bool:
-    files = frame.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_TO_MEASURE:
-        return False
-    return filesystem.total_size(frame.sparkSession, files) <= size
+    measured = filesystem.input_size(frame, _MAX_FILES_TO_MEASURE)
+    return measured is not None and measured <= size

@@ -52,7 +52,7 @@ def write_table(
     failed write left no data file does not count as a version.
     """
     spark = frame.sparkSession
-    if keep_existing and filesystem.matching(spark, path, "[!_.]*"):
+    if keep_existing and any(filesystem.matching(spark, path, "[!_.]*")):
         return spark.read.parquet(path)
     (frame.repartition(1) if single_file else frame).write.mode("overwrite").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

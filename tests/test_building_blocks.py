@@ -52,6 +52,12 @@ def test_facts_are_not_shuffled_for_a_lookup_that_proves_small(lopsided):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_large_lookup_is_not_broadcast_however_well_it_compresses(spark, lopsided):
+    lookup = spark.range(20_000).selectExpr("id AS key", "repeat('x', 1000) AS detail")
+    joined = skew.lookup_join(lopsided, lookup, "key", "left")
+    assert "BroadcastHashJoin" not in plan_of(joined)
+
+
 def test_even_keys_are_not_salted(spark):
     assert skew.hot_keys(spark.range(100_000), ["id"]) == {}
 
