@@ -89,8 +89,9 @@ def search_cells(
 ) -> DataFrame:
     """Search prepared queries among the items of the same `cell`, and merge their lists.
 
-    An item lies in one cell, while a query may visit several. Both sides carry their cell's
-    numbers of `query_blocks` and `item_blocks`, so a crowded cell is shared by many tasks.
+    A query and an item may share at most one cell. Both sides carry their cell's numbers of
+    `query_blocks` and `item_blocks`, so a crowded cell is shared by many tasks. `exclude` needs
+    every item to lie in a single cell.
     """
     schema = _result_schema(queries, items)
     nothing = to_arrow_schema(schema).empty_table()
