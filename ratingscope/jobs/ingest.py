@@ -66,9 +66,8 @@ def _land(spark: SparkSession, deliveries: Deliveries, kind: CsvFile, table: str
     # A file without rows writes no partition, which would leave an earlier version of it standing.
     for delivery_id in deliveries.keys() - written.get["ids"]:
         write_table(empty_table(spark, kind.schema), f"{table}/delivery_id={delivery_id}")
-    return spark.read.schema(delivered_schema(kind)).parquet(table).where(
-        f"delivery_id IN ({', '.join(map(str, deliveries))})"
-    )
+    stored = spark.read.schema(delivered_schema(kind)).parquet(table)
+    return stored.where(f"delivery_id IN ({', '.join(map(str, deliveries))})")
 
 
 def _count_rows(stored: DataFrame, kind: CsvFile) -> DataFrame:

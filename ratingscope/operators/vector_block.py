@@ -58,6 +58,7 @@ class ItemBlock:
         self.columns = np.ascontiguousarray(self._vectors(items).T)
         longest = np.linalg.norm(self.columns, axis=0).max() or 1.0
         self.rough_columns = (self.columns / longest).astype(np.float32)
+        self.by_position = -np.arange(len(self.ids), dtype=np.float32)
 
     def search(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """For each `query_id` yield its `k` best items that are not in its `excluded` list."""
@@ -103,6 +104,8 @@ class ItemBlock:
         This screening is in single precision, on vectors no longer than 1 to bound that error.
         """
         scores = unit_rows(vectors).astype(np.float32) @ self.rough_columns
+        # A zero vector ties with every item, so only the first ids contend.
+        scores[~vectors.any(axis=1)] = self.by_position
         scores[excluded] = -np.inf
 
         # The k-th best among the winners of small groups is nearly as high, and cheaper to find.
