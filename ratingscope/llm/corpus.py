@@ -69,7 +69,8 @@ def wrap(docs: DataFrame, *columns: Column) -> DataFrame:
 
 def unwrap(frame: DataFrame, **added: Column) -> DataFrame:
     """Undo `wrap`, with `added` columns appended or put in the place of their namesakes."""
-    row = F.col("row")
-    columns = {name.lower(): row[name].alias(name) for name in frame.schema["row"].dataType.names}
-    columns.update({name: column.alias(name) for name, column in added.items()})
-    return frame.select(*columns.values())
+    # Computed in a step of their own, they cannot mistake an unwrapped column for a working one.
+    ready = frame.select("row", *(column.alias(name) for name, column in added.items()))
+    names = frame.schema["row"].dataType.names
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in names}
+    return ready.select(*(columns | {name: name for name in added}).values())

@@ -10,10 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.llm.byte_pairs import BytePairCodec, look_up_bytes
-from ratingscope.llm.corpus import read_documents, tokenizer_file
+from ratingscope.llm.corpus import read_documents, read_embeddings, tokenizer_file, whole_text
+from ratingscope.llm.embedding_dedup import EmbeddingDedup
+from ratingscope.llm.jaccard_join import JaccardJoin
 from ratingscope.llm.language_id import fit_language_model
+from ratingscope.llm.packing import pack_documents
+from ratingscope.llm.passage_dedup import PassageDedup
 from ratingscope.llm.personal_data import find_personal_data
 from ratingscope.llm.secret_scan import GENERIC_RULES, find_secrets
+from ratingscope.llm.suffix_dedup import SuffixDedup
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: those that share 85% of their four-word shingles."""
+    return JaccardJoin(shingle_words=4, threshold=0.85).components(read_documents(spark, data_dir))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2,048 tokens."""
+    docs = read_documents(spark, data_dir)
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +43,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without its passages of 50 words or more that nearly repeat earlier ones."""
+    return PassageDedup().mark(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's group of near duplicates: those with a cosine of 0.9 or more."""
+    return EmbeddingDedup(min_cosine=0.9).components(read_embeddings(spark, data_dir))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts of the four commonest kinds."""
     found = find_personal_data(read_documents(spark, data_dir))
     return _span_report(found, "personal_data", ["email", "ip", "card", "phone"])
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text repeats earlier strings of 100 bytes, and a digest of the rest."""
+    size = F.octet_length(whole_text()).cast("long")
+    marked = SuffixDedup(min_bytes=100).mark(read_documents(spark, data_dir).select("doc_id", "text"))
+    return marked.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of ids and bytes."""
     codec = BytePairCodec.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
