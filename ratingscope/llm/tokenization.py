@@ -17,11 +17,34 @@ _BEGINS_VISIBLE = np.arange(256) > 0x20
 _BEGINS_VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
+def part_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Part texts before each space that precedes a visible character: all parts, and offsets.
+
+    The usual byte-level split pattern never matches across such a place, nor looks beyond it.
+    """
+    data, bounds = bytes_of(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == 0x20)
+    is_cut[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def join_partable(parts: pa.Array) -> pa.Array:
+    """Join runs of parts into fewer texts, wherever `part_at_spaces` would part them again."""
+    data, offsets = bytes_of(parts)
+    starts = offsets[:-1]
+    can_follow = (data[starts] == 0x20) & (np.diff(offsets) > 1)
+    can_follow &= _BEGINS_VISIBLE[data.take(starts + 1, mode="clip")]
+    can_follow[::_WORDS_PER_CALL] = False
+    return binary_column(data, np.append(starts[~can_follow], len(data))).cast(pa.string())
+
+
 class WordCachingTokenizer:
     """Gives the ids that the model gives, with strings of special tokens read as ordinary text.
 
-    A plain byte-level model always starts a token at a space before a visible character. Texts are
-    parted there, and only words that are new go through the model. Other models get whole texts.
+    A plain byte-level model gets only the words that are new to it. Other models get whole texts.
     """
 
     def __init__(self, model_json: str):
@@ -39,15 +62,9 @@ class WordCachingTokenizer:
         """The ids of all texts end to end, and the offsets that part them."""
         if not self._parts_at_spaces:
             return self._through_model(texts)
-        data, bounds = bytes_of(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_column(data, cuts).dictionary_encode()
+        words, offsets = part_at_spaces(texts)
         ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
@@ -63,19 +80,15 @@ class WordCachingTokenizer:
         return self._ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Encode many words in one call wherever they part again, and tell their ids apart by size."""
-        data, offsets = bytes_of(words)
-        starts = offsets[:-1]
-        can_follow = (data[starts] == 0x20) & (np.diff(offsets) > 1)
-        can_follow &= _BEGINS_VISIBLE[data.take(starts + 1, mode="clip")]
-        can_follow[::_WORDS_PER_CALL] = False
-        ids, _ = self._through_model(binary_column(data, np.append(starts[~can_follow], len(data))))
-        return list_column(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+        """Encode many words in one call, and tell their ids apart by the bytes they stand for."""
+        ids, _ = self._through_model(join_partable(words))
+        token_starts = offsets_of(self._token_bytes[ids])
+        return list_column(ids, np.searchsorted(token_starts, bytes_of(words)[1]))
 
     def _through_model(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
         # One text a call keeps the model on this task's core.
-        for text in texts.cast(pa.string()).to_pylist():
+        for text in texts.to_pylist():
             encoded = self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
             ids += encoded
             lengths.append(len(encoded))

@@ -35,11 +35,19 @@ def edited(text: str, edits: int, seed: object) -> str:
     return " ".join(words)
 
 
+def awkward_spacing() -> list[str]:
+    """Short random texts full of the characters at which tokenizers split."""
+    rng = random.Random(0)
+    spaces = [*"     \t\n\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u200b\u3000\ufeff"]
+    others = [*"aZé7²!'\0語\U0001f600", "'s", "'LL", "the", "e\u0301", "<|endoftext|>"]
+    return ["".join(rng.choices(spaces + others, k=rng.randrange(25))) for _ in range(400)]
+
+
 ODD_DOCS: list[Doc] = [
     (9001, None),
     (9002, ""),
     (9003, " \t\r\n "),
-    (9004, "\0 nul, \U0001f600 emoji and wide spaces"),
+    (9004, "\0 nul, \U0001f600 emoji\u00a0and\u2003wide\u3000spaces"),
     (None, prose("no id", 70)),
     (None, prose("no id either", 70)),
     (None, None),
