@@ -15,13 +15,13 @@ import numpy as np
 Configuration = tuple[tuple[int, int], ...]
 
 # The share of a length's demand that one step may cover.
-_STEP = 1 / 4
+_STEP = 1 / 2
 # The natural logarithm of the factor by which a price falls while its demand is covered.
 _PRICE_FALL = 0.1
 # Long items start a little dearer per token, as they are the harder to place.
 _PRICE_EXPONENT = 1.1
 # How far below the dearest configuration others may be and still be used without pricing anew.
-_TOLERANCE = 0.01
+_TOLERANCE = 0.025
 
 
 def plan_bins(demand: np.ndarray) -> dict[Configuration, int]:
