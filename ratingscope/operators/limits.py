@@ -15,7 +15,7 @@ class Limits:
     """The most numbers, over all movie vectors, that are sent to every executor."""
 
     block_numbers: int = 1_000_000
-    """The numbers in one block of vectors when a search cannot broadcast."""
+    """The numbers in a block of a tiled search, or in the equations of a group of movies."""
 
     scores_per_task: int = 2_000_000_000
     """The query-item scores that one task of a search computes."""

@@ -53,15 +53,15 @@ class Tuning:
 def tune_factors(ratings: DataFrame, grid: Sequence[FactorSettings] = DEFAULT_GRID) -> Tuning:
     """Tune on ratings whose `split` is train, validation or test; pass a stored table.
 
-    The candidates share one indexed copy of the training rows. The lowest validation error wins,
+    The candidates share one stored copy of the training rows. The lowest validation error wins,
     the earlier candidate on a tie. The winner is then refitted to the training and validation
     rows together, and only that model is measured on the test rows.
     """
-    spark, max_rank = ratings.sparkSession, max(settings.rank for settings in grid)
+    spark = ratings.sparkSession
     training, refitting = concurrently(
         spark,
-        partial(RatingMatrix, part(ratings, "train"), max_rank),
-        partial(RatingMatrix, part(ratings, "train", "validation"), max_rank),
+        partial(RatingMatrix, part(ratings, "train")),
+        partial(RatingMatrix, part(ratings, "train", "validation")),
     )
 
     def validate(settings: FactorSettings) -> float | None:
