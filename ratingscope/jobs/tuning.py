@@ -11,6 +11,7 @@ from ratingscope.operators.dashboard import dataset_summary
 from ratingscope.operators.evaluation import precision_recall_at_k, relevant_items
 from ratingscope.operators.factor_model import FactorModel, FactorSettings
 from ratingscope.operators.popularity import cold_start_list
+from ratingscope.operators.recommending import recommend
 from ratingscope.operators.sampling import TRAIN_VALIDATION_TEST, assign_split, part, split_sizes
 from ratingscope.operators.tuning import DEFAULT_GRID, Tuning, tune_factors
 from ratingscope.reporting import report, report_table
@@ -47,12 +48,12 @@ def tune_and_publish(
     meta = data.meta
     ratings, tuning = tune(data, grid)
     relevant = relevant_items(part(ratings, "test"))
-    lists = materialize(tuning.model.recommend(STORED_LIST_LENGTH))
+    judged = tuning.model.users.join(relevant, "user_id", "left_semi")
     kept, ranking, stored = concurrently(
         spark,
         dataset_summary(ratings, meta).first,
-        lambda: precision_recall_at_k(lists, relevant, 10).first(),
-        lambda: _publish(tuning.model, lists, ratings, meta, out_dir),
+        lambda: precision_recall_at_k(recommend(judged, tuning.model.movies), relevant, 10).first(),
+        lambda: _publish(tuning.model, ratings, meta, out_dir),
     )
     sizes = kept.rating_count, kept.user_count, kept.rated_movies
     choice = tuning.best.rank, tuning.best.regularisation
@@ -62,7 +63,7 @@ def tune_and_publish(
 
 
 def _publish(
-    model: FactorModel, lists: DataFrame, ratings: DataFrame, meta: DataFrame, out_dir: str
+    model: FactorModel, ratings: DataFrame, meta: DataFrame, out_dir: str
 ) -> dict[str, int]:
     """Write the missing artifacts, with the cold-start list as popularity, and count all four."""
     starters = cold_start_list(ratings, meta).selectExpr("*", "rating_count AS pop_score")
@@ -70,7 +71,7 @@ def _publish(
         movies_meta=meta,
         popularity=with_metadata(starters, meta, ["release_year"]),
         item_factors=model.movies,
-        user_topn=with_metadata(lists, meta),
+        user_topn=with_metadata(model.recommend(STORED_LIST_LENGTH), meta),
     )
     publish_artifacts(artifacts, out_dir, keep_existing=True)
     found = inspect_artifacts(meta.sparkSession, out_dir)

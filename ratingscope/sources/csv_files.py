@@ -17,10 +17,12 @@ from pyspark.sql.types import StructField, StructType
 from ratingscope.functions.text import parse_decimal, parse_integer
 from ratingscope.schemas import DOUBLE, LONG, TABLES, TEXT
 from ratingscope.sources import filesystem
-from ratingscope.sources.tables import empty_table
+from ratingscope.sources.tables import SchemaError, empty_table
 
 LINES_PER_PART = 2_000_000
 
+_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "recursiveFileLookup": True}
+_ONLY_CONTROLS = r"\A *+[\x00-\x20]++\z"
 _DELIVERED_FILE = r"/(?:delivery_id=)?(-?[0-9]+)/(?:file_name=)?([a-z]+)\.csv"
 
 
@@ -53,7 +55,23 @@ Deliveries = dict[int, dict[str, str]]
 
 def read_csv(spark: SparkSession, path: str, kind: CsvFile) -> DataFrame:
     """Read one row per line. Missing, empty and unreadable fields are null; text is verbatim."""
-    return _text_fields(spark, [path], kind).select(*_typed_fields(kind))
+    return _text_fields(spark, [path], kind.schema.names).select(*_typed_fields(kind))
+
+
+def read_csv_by_header(spark: SparkSession, path: str, kind: CsvFile) -> DataFrame:
+    """Read the columns of `kind` wherever the header puts them, with ids as any text.
+
+    A column may have its name in the standard header or that in the table; none may be missing.
+    """
+    header = spark.read.csv(path, **_DIALECT).columns
+    fields, columns = _text_fields(spark, [path], header, enforceSchema=False), []
+    for delivered, field in zip(kind.header.split(","), kind.schema):
+        name = next((name for name in (delivered, field.name) if name in header), None)
+        if name is None:
+            raise SchemaError(f"{path} lacks column {delivered}")
+        wanted = TEXT if field.name.endswith("_id") else field.dataType
+        columns.append(F.nullif(name, F.lit("")).try_cast(wanted).alias(field.name))
+    return fields.select(*columns)
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> Deliveries:
@@ -72,8 +90,8 @@ def read_delivered(spark: SparkSession, deliveries: Deliveries, kind: CsvFile) -
     paths = [files[kind.name] for files in deliveries.values() if kind.name in files]
     if not paths:
         return empty_table(spark, delivered_schema(kind))
-    delivery = F.regexp_extract("_metadata.file_path", r"\A.*" + _DELIVERED_FILE, 1)
-    fields = _text_fields(spark, [filesystem.escape_glob(path) for path in paths], kind)
+    delivery = F.regexp_extract("_file", r"\A.*" + _DELIVERED_FILE, 1)
+    fields = _text_fields(spark, list(map(filesystem.escape_glob, paths)), kind.schema.names)
     return fields.select(delivery.cast(LONG).alias("delivery_id"), *_typed_fields(kind))
 
 
@@ -109,12 +127,19 @@ def unpack_deliveries(
     )
 
 
-def _text_fields(spark: SparkSession, paths: list[str], kind: CsvFile) -> DataFrame:
-    """Read every field as text, because the CSV reader's own number parsing is too lenient."""
-    as_text = StructType([StructField(name, TEXT) for name in kind.schema.names])
-    return spark.read.csv(
-        paths, as_text, header=True, escape='"', encoding="UTF-8", recursiveFileLookup=True
-    )
+def _text_fields(spark: SparkSession, paths: list[str], names: list[str], **options) -> DataFrame:
+    """Every line but headers and blank ones, as its `_file` and its fields.
+
+    Fields stay text, because the CSV reader's own number parsing is too lenient. That reader also
+    skips lines of only tabs or control characters, which a scan for just those brings back.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    as_text = StructType([StructField(name, TEXT) for name in names])
+    parsed = spark.read.csv(paths, as_text, **_DIALECT, **options).select("*", file)
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    line = F.col("value")
+    skipped = lines.where(line.rlike(_ONLY_CONTROLS)).select(line.alias(names[0]), file)
+    return parsed.unionByName(skipped, allowMissingColumns=True)
 
 
 def _typed_fields(kind: CsvFile) -> list[Column]:

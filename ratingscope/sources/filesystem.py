@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return storage.getFileStatus(location).isDirectory()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    storage, location = _locate(spark, path)
+    return storage.getContentSummary(location).getLength()
+
+
 def input_size(frame: DataFrame, max_files: int) -> float | None:
     """The bytes in the files behind `frame`: infinite beyond `max_files`, None without any."""
     # Counted in the JVM first, as the public method would copy a million names one by one.

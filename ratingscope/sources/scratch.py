@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/ratingscope-{uuid.uuid4().hex}"
+    folder = _unused_name(spark)
     filesystem.make_temporary_folder(spark, folder)
     return folder
 
@@ -46,6 +48,19 @@ def materialize(frame: DataFrame, compressed: bool = True) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute `frame` into a scratch table that is removed again at the end of the block."""
+    spark = frame.sparkSession
+    folder, made = _unused_name(spark), filesystem.OwnFolders(spark)
+    made.create(folder)
+    try:
+        frame.write.parquet(f"{folder}/table")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/table")
+    finally:
+        made.remove_all_but([])
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint.
 
@@ -53,3 +68,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _unused_name(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/ratingscope-{uuid.uuid4().hex}"

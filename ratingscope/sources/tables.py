@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType,
 
 from ratingscope.schemas import TABLES
 from ratingscope.sources import filesystem
+from ratingscope.sources.scratch import staged
 
 # A backlog is worked off in batches of this size, so that a failure loses little.
 BATCH_BYTES = 64 << 30
@@ -48,14 +49,26 @@ def write_table(
 ) -> DataFrame:
     """Write `frame` as a Parquet folder and return that folder as read back.
 
-    An earlier version is replaced, or left untouched with `keep_existing`. A folder in which a
-    failed write left no data file does not count as a version.
+    An earlier version is left untouched with `keep_existing`, and else replaced. It stays readable
+    until the new rows have all been computed and staged, so a job that fails destroys nothing.
     """
     spark = frame.sparkSession
-    if keep_existing and any(filesystem.matching(spark, path, "[!_.]*")):
-        return spark.read.parquet(path)
-    (frame.repartition(1) if single_file else frame).write.mode("overwrite").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    if is_finished(spark, path):
+        if keep_existing:
+            return spark.read.parquet(path)
+        with staged(frame) as computed:
+            return _overwrite(computed, path, single_file)
+    return _overwrite(frame, path, single_file)
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a whole table. What Spark has written counts only with its marker."""
+    if not filesystem.exists(spark, path):
+        return False
+    if not filesystem.is_folder(spark, path) or filesystem.exists(spark, f"{path}/_SUCCESS"):
+        return True
+    by_spark = any(filesystem.matching(spark, path, "{_temporary,part-*c[0-9][0-9][0-9]*}"))
+    return not by_spark and any(filesystem.matching(spark, path, "[!_.]*"))
 
 
 def conform(frame: DataFrame, schema: StructType, source: str = "The input") -> DataFrame:
@@ -89,6 +102,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def _overwrite(frame: DataFrame, path: str, single_file: bool) -> DataFrame:
+    (frame.repartition(1) if single_file else frame).write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _can_stand_for(found: DataType, declared: DataType) -> bool:
     if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
         return _can_stand_for(found.elementType, declared.elementType)

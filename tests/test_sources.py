@@ -181,3 +181,33 @@ def test_only_folders_made_here_are_removed(spark, tmp_path):
         folders.create(str(tmp_path / name))
     folders.remove_all_but([str(tmp_path / "needed")])
     assert sorted(path.name for path in tmp_path.iterdir()) == ["needed", "theirs"]
+
+
+def test_only_headers_and_lines_of_spaces_are_skipped(spark, tmp_path):
+    (tmp_path / "source" / "1").mkdir(parents=True)
+    for kind in csv_files.CSV_FILES:
+        lines = [kind.header, "", "  ", "\t", " \x01 ", DELIVERY[kind.name][0], kind.header]
+        (tmp_path / "source" / "1" / kind.file_name).write_text("\n".join(lines))
+    deliveries = csv_files.list_deliveries(spark, str(tmp_path / "source"))
+    for kind in csv_files.CSV_FILES:
+        rows = csv_files.read_delivered(spark, deliveries, kind)
+        assert bag(rows, "delivery_id", "movie_id") == {(1, 10): 1, (1, None): 3}
+    landed = ingest_deliveries(spark, str(tmp_path / "source"), str(tmp_path / "target"))
+    assert bag(landed, "row_count") == {(4,): 4}
+
+
+def test_a_failed_export_leaves_the_artifact_in_service(spark, tmp_path):
+    artifacts.publish_artifact(spark.range(5), str(tmp_path), "popularity")
+    failing = spark.range(9, numPartitions=1).where("assert_true(id < 8) IS NULL")
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        artifacts.publish_artifact(failing, str(tmp_path), "popularity")
+    assert artifacts.read_artifact(spark, str(tmp_path), "popularity").count() == 5
+
+
+def test_a_half_written_artifact_is_neither_served_nor_kept(spark, tmp_path):
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(25).write.options(**unmarked).parquet(str(tmp_path / "popularity"))
+    assert artifacts.find_artifact(spark, str(tmp_path), "popularity") is None
+    whole = spark.range(100)
+    stored = artifacts.publish_artifact(whole, str(tmp_path), "popularity", keep_existing=True)
+    assert stored.count() == 100
