@@ -5,17 +5,19 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ratingscope.operators import catalogue, cleaning, facts
 from ratingscope.operators.factor_model import FactorModel
 from ratingscope.operators.popularity import pop_scores
 from ratingscope.reporting import log
-from ratingscope.schemas import TABLES
+from ratingscope.schemas import LONG, TABLES, TEXT
 from ratingscope.sources import filesystem
-from ratingscope.sources.csv_files import CSV_FILES, read_csv
+from ratingscope.sources.csv_files import CSV_FILES, CsvFile, read_csv, read_csv_by_header
 from ratingscope.sources.feedback_log import read_log
 from ratingscope.sources.poster_cache import POSTER_CACHE, load_poster_cache
-from ratingscope.sources.tables import empty_table, read_parquet, table_path
+from ratingscope.sources.tables import conform, empty_table, read_parquet, table_path
 
 
 @dataclass
@@ -124,7 +126,7 @@ class Dataset:
 def load_catalogue(spark: SparkSession, path: str | None) -> DataFrame:
     """Read the movies for a job that can do without them: a missing catalogue is an empty one."""
     if path and filesystem.exists(spark, path):
-        return load_table(spark, path, "movies")
+        return load_with_any_ids(spark, path, "movies")
     if path:
         log.warning("There is no catalogue at %s; titles, genres and years will be null", path)
     return empty_table(spark, TABLES["movies"])
@@ -132,7 +134,29 @@ def load_catalogue(spark: SparkSession, path: str | None) -> DataFrame:
 
 def load_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the declared table `name` from `path`: as CSV if the path says so, else as Parquet."""
-    for kind in CSV_FILES:
-        if kind.table == name and path.rstrip("/").endswith((".csv", ".csv.gz", ".csv.bz2")):
-            return read_csv(spark, path, kind)
+    if kind := _csv_kind(path, name):
+        return read_csv(spark, path, kind)
     return read_parquet(spark, path, TABLES[name])
+
+
+def load_with_any_ids(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like `load_table`, but ids may be text, and CSV columns are found by their header.
+
+    A CSV column of ids is read as numbers only if that changes the spelling of none.
+    """
+    ids = [column for column in TABLES[name].names if column.endswith("_id")]
+    if kind := _csv_kind(path, name):
+        rows = read_csv_by_header(spark, path, kind)
+        for column in ids:
+            number = F.col(column).try_cast(LONG)
+            if rows.where(~number.cast(TEXT).eqNullSafe(F.col(column))).isEmpty():
+                rows = rows.withColumn(column, number)
+    else:
+        rows = spark.read.parquet(path)
+    as_text = {key: StructField(key, TEXT) for key in ids if (key, "string") in rows.dtypes}
+    return conform(rows, StructType([as_text.get(f.name, f) for f in TABLES[name]]), path)
+
+
+def _csv_kind(path: str, table: str) -> CsvFile | None:
+    is_csv = path.rstrip("/").endswith((".csv", ".csv.gz", ".csv.bz2"))
+    return next((kind for kind in CSV_FILES if is_csv and kind.table == table), None)

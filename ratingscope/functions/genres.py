@@ -53,9 +53,12 @@ class GenreRule(Enum):
             return is_blank(genres) | F.lower(genres).contains(NO_GENRES)
         return is_blank(genres)
 
-    def passes(self, genres: Column, parsed: Column) -> Column:
-        """Whether `genres` passes a filter made by `parse`."""
-        named = F.exists(parsed["terms"], lambda term: genres.isNotNull() & genres.contains(term))
+    def passes(self, genres: Column, parsed: Column, whole: bool = False) -> Column:
+        """Whether `genres` passes a filter made by `parse`; if `whole`, only by an entire genre."""
+        if whole:
+            named = F.arrays_overlap(parsed["terms"], split_trimmed(genres, "[|,]"))
+        else:
+            named = genres.isNotNull() & F.exists(parsed["terms"], lambda t: genres.contains(t))
         return passes_everything(parsed) | named | (parsed["no_genre"] & self.lacks_genre(genres))
 
 

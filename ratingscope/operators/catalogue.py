@@ -1,6 +1,7 @@
 """The movie catalogue: metadata, filters and the menus built from it."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,18 +39,27 @@ def with_metadata(
     A text id matches only the exact decimal text of a numeric one, so `017` is not movie 17.
     Spark broadcasts the catalogue if its size allows, and otherwise splits skewed partitions.
     """
-    movie_id = F.col("movie_id")
-    if frame.schema["movie_id"].dataType == TEXT:
-        movie_id = movie_id.cast(TEXT)
-    lookup = meta.select(movie_id.alias("movie_id"), *columns)
-    return frame.join(lookup, "movie_id", how).select(*frame.columns, *columns)
+    own, listed = F.col("movie_id"), F.col("_listed_id")
+    if TEXT in (side.schema["movie_id"].dataType for side in (frame, meta)):
+        own, listed = own.cast(TEXT), listed.cast(TEXT)
+    lookup = meta.select(F.col("movie_id").alias("_listed_id"), *columns)
+    return frame.join(lookup, own == listed, how).select(*frame.columns, *columns)
 
 
 def filter_genres(
-    movies: DataFrame, genre_terms: str | None, rule: GenreRule = GenreRule.CATALOGUE
+    movies: DataFrame,
+    genre_terms: str | None,
+    rule: GenreRule = GenreRule.CATALOGUE,
+    match: Literal["substring", "token"] = "substring",
 ) -> DataFrame:
-    """Keep the rows whose `genres` contain any of the comma-separated terms."""
-    return movies.where(rule.passes(F.col("genres"), rule.parse(F.lit(genre_terms or ""))))
+    """Keep the rows whose `genres` contain any of the comma-separated terms.
+
+    With `match="token"` a term must be a whole genre, so that `Noir` does not find `Film-Noir`.
+    """
+    if match not in ("substring", "token"):
+        raise ValueError(f"Genres are matched by substring or by token, not by {match}")
+    parsed = rule.parse(F.lit(genre_terms or ""))
+    return movies.where(rule.passes(F.col("genres"), parsed, whole=match == "token"))
 
 
 def filter_years(

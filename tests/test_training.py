@@ -11,6 +11,7 @@ from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.plans import training as queries
 from ratingscope.plans.catalogue_sql import POPULAR_MOVIES
 from ratingscope.sources.artifacts import load_artifacts
+from ratingscope.sources.tables import SchemaError
 from tests.helpers import as_if_huge, rows_of, run_side_by_side, write_tables
 from tests.sql_check import run_sql
 
@@ -216,3 +217,38 @@ def test_export_from_csv_with_and_without_a_catalogue(spark, tmp_path):
     replaced = training.export_artifacts(spark, str(ratings), None, out, QUICK, n=1)
     assert replaced.movies_meta.isEmpty()
     assert rows_of(replaced.user_topn.select("rank", "title").distinct()) == [(1, None)]
+
+
+def test_one_model_of_text_ids_is_exported_and_queried(spark, tmp_path):
+    path = tmp_path / "ratings.csv"
+    lines = [f"m{m},u{u},1,{1 + (u + m) % 5}" for u in range(9) for m in range(6)]
+    lines += ["m1,,1,3", "m1,u1,1,good"]
+    path.write_text("\n".join(["movieId,userId,timestamp,rating", *lines]))
+    trained = training.train(spark, str(path), QUICK)
+    assert (trained.ratings.count(), trained.dropped_rows) == (54, 2)
+
+    stored = trained.export(str(tmp_path / "out"))
+    assert rows_of(stored.popularity, "movie_id", "pop_score") == [(f"m{m}", 9) for m in range(6)]
+    lists, unknown = trained.recommend(["u1", "m1"], n=6)
+    assert rows_of(unknown) == [("m1",)]
+    assert rows_of(lists) == rows_of(stored.user_topn.where("user_id = 'u1'"), *lists.columns)
+    assert trained.similar(["m2"]).lists.count() == 5
+
+    path.write_text("movieId,userId,timestamp\nm1,u1,1")
+    with pytest.raises(SchemaError, match="lacks column rating"):
+        training.train(spark, str(path), QUICK)
+
+
+def test_every_unknown_id_is_reported(spark, awkward_dir, tmp_path):
+    wanted, output = [f"nobody {n:02}" for n in range(25)], str(tmp_path / "lists")
+    ratings = f"{awkward_dir}/ratings.parquet"
+    training.recommend_to_users(spark, ratings, None, output, wanted, QUICK)
+    assert rows_of(spark.read.parquet(f"{output}_unknown")) == [(one,) for one in wanted]
+
+
+def test_a_saved_model_is_the_one_in_service(spark, awkward_dir, tmp_path):
+    model = training.Training.fit(Dataset(spark, awkward_dir).ratings, settings=QUICK).model
+    training.save_model(model, write_tables(tmp_path, user_vectors=[(-5, [1.0])]))
+    in_service = Dataset(spark, str(tmp_path)).model
+    assert rows_of(in_service.users) == rows_of(model.users)
+    assert rows_of(in_service.movies) == rows_of(model.movies)
