@@ -87,9 +87,11 @@ def _regressor(stats: DataFrame) -> Findings:
 
 def _genre_patterns(stats: DataFrame) -> Findings:
     patterns = itemsets.GenrePatterns.mine(itemsets.genre_baskets(stats))
+    rules = checkpoint(patterns.rules())
     return {
         "genre_sets": (patterns.frequent_sets(), ["genre_set"]),
-        "genre_rules": (patterns.rules(), ["antecedent", "consequent"]),
+        "genre_rules": (rules, ["antecedent", "consequent"]),
+        "genre_rule_matrix": (itemsets.rule_matrix(rules), ["antecedent", "consequent"]),
     }
 
 

@@ -20,7 +20,10 @@ _FEATURES = ["release_year", "rating_count", "category"]
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`sample_fraction` of the movies is split 80/20 into train and test; the rest is unused."""
+    """`sample_fraction` of the movies is split 80/20 into train and test; the rest is unused.
+
+    `max_bins` is raised where there are more genres texts than that.
+    """
 
     trees: int
     depth: int
@@ -95,27 +98,30 @@ def regressor_diagnostics(predicted: DataFrame) -> dict[str, DataFrame]:
 def _fit_and_predict(movies: DataFrame, forest: Predictor, settings: ForestSettings) -> DataFrame:
     """Learn from the train movies and answer for all; the answer is null if there are none."""
     sampled = in_sample(["movie_id"], settings.sample_fraction, settings.seed)
-    movies = checkpoint(
-        assign_split(movies, keys=["movie_id"], seed=settings.seed)
-        .withColumn("split", F.when(sampled, F.col("split")).otherwise("unused"))
-        .sortWithinPartitions("movie_id")  # A tree's seeded bootstrap draws by position.
-    )
+    split = F.when(sampled, F.col("split")).otherwise("unused")
+    movies = assign_split(movies, keys=["movie_id"], seed=settings.seed).withColumn("split", split)
+    movies = checkpoint(movies)
     training = part(movies, "train")
     examples, texts = training.agg(F.count("*"), F.count_distinct("genres")).first()
     if examples < 2:
         only_label = training.agg(F.max(forest.getLabelCol()).cast("double")).scalar()
         return movies.withColumn("prediction", only_label)
 
-    # A tree takes no more categories than it has bins or examples. Category 0 is for the genres
-    # texts that training did not see, and for the rarest ones should there be too many.
-    named = min(texts, settings.max_bins - 1, examples - 1)
-    categories = top_rows(training.groupBy("genres").count(), [F.desc("count"), "genres"], named)
-    category = F.coalesce("rank", F.lit(0)).alias("category", metadata=_nominal(named + 1))
-    coded = movies.join(F.broadcast(categories), "genres", "left").select(*movies.columns, category)
+    # Every genres text of training is a category of its own, and all other texts share one more. A
+    # tree takes no more categories than examples, so without room those join the commonest text.
+    count = min(texts + 1, examples)
+    categories = top_rows(training.groupBy("genres").count(), [F.desc("count"), "genres"], texts)
+    # The assembler reads a column as categories only if it is of type double.
+    category = F.coalesce(F.col("rank") - (texts + 1 - count), F.lit(0)).cast("double")
+    coded = movies.join(categories, "genres", "left").select(
+        *movies.columns, category.alias("category", metadata=_nominal(count))
+    )
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    assembled = assembler.transform(checkpoint(coded))
+    # A tree's seeded bootstrap draws by position.
+    assembled = assembler.transform(checkpoint(coded.sortWithinPartitions("movie_id")))
 
-    forest.setNumTrees(settings.trees).setMaxDepth(settings.depth).setMaxBins(settings.max_bins)
+    forest.setNumTrees(settings.trees).setMaxDepth(settings.depth)
+    forest.setMaxBins(max(settings.max_bins, count))
     model = forest.setSeed(settings.seed).fit(part(assembled, "train"))
     return checkpoint(model.transform(assembled).select(*movies.columns, "prediction"))
 

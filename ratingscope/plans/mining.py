@@ -10,7 +10,8 @@ from ratingscope.dataset import Dataset
 from ratingscope.operators import clustering, forests, itemsets
 from ratingscope.reporting import report_table
 from ratingscope.session import concurrently
-from ratingscope.sources.scratch import checkpoint, materialize
+from ratingscope.sources.scratch import checkpoint, materialize, scratch_folder
+from ratingscope.sources.tables import write_table
 
 _MOVIE = ("movie_id", "release_year", "rating_count")
 
@@ -29,18 +30,19 @@ def movie_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return forests.movie_features(Dataset(spark, data_dir).movie_stats)
 
 
-def classify_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A forest's verdict on whether each movie is rated low, medium or high."""
     movies = forests.classify_movies(Dataset(spark, data_dir).movie_stats)
-    _report_all(spark, "Classifier", forests.classifier_diagnostics(movies))
+    _report_all(spark, "classifier", forests.classifier_diagnostics(movies), out_dir)
     return movies.select(*_MOVIE, "rating_class", "split", "predicted_class")
 
 
-def regress_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def regress_movie_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """A forest's estimate of each movie's mean rating, with its test error and a constant's."""
     movies = forests.regress_movie_ratings(Dataset(spark, data_dir).movie_stats)
-    diagnostics = forests.regressor_diagnostics(movies)
-    _report_all(spark, "Regressor", diagnostics)
+    diagnostics = _report_all(spark, "regressor", forests.regressor_diagnostics(movies), out_dir)
     errors = diagnostics["errors"].select(F.struct("rmse", "baseline_rmse")).scalar()
     return movies.withColumn("errors", errors).select(
         *_MOVIE, "avg_rating", "split", "prediction", "errors.*"
@@ -71,6 +73,15 @@ def _genre_patterns(spark: SparkSession, data_dir: str) -> itemsets.GenrePattern
     return itemsets.GenrePatterns.mine(genre_baskets(spark, data_dir))
 
 
-def _report_all(spark: SparkSession, model: str, tables: Mapping[str, DataFrame]) -> None:
-    reports = (partial(report_table, f"{model} {name}", table) for name, table in tables.items())
-    concurrently(spark, *reports)
+def _report_all(
+    spark: SparkSession, model: str, tables: Mapping[str, DataFrame], out_dir: str | None
+) -> dict[str, DataFrame]:
+    """Write each table of diagnostics to `<out_dir>/<model>_<name>`, log it and return it."""
+    folder = out_dir or scratch_folder(spark)
+
+    def publish(name: str) -> DataFrame:
+        stored = write_table(tables[name], f"{folder}/{model}_{name}")
+        report_table(f"{model.capitalize()} {name}", stored)
+        return stored
+
+    return dict(zip(tables, concurrently(spark, *(partial(publish, name) for name in tables))))

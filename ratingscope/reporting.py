@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 
 log = logging.getLogger("ratingscope")
 
-MAX_REPORTED_ROWS = 200
-
 
 def report(title: str, /, **figures: object) -> None:
     """Log one line of named figures."""
@@ -16,8 +14,5 @@ def report(title: str, /, **figures: object) -> None:
 
 def report_table(title: str, table: DataFrame) -> None:
     """Log a small table, one line per row."""
-    rows = table.take(MAX_REPORTED_ROWS + 1)
-    for row in rows[:MAX_REPORTED_ROWS]:
+    for row in table.toLocalIterator():
         report(title, **row.asDict())
-    if len(rows) > MAX_REPORTED_ROWS:
-        log.info("%s: further rows are not logged", title)

@@ -10,6 +10,7 @@ from ratingscope.operators import clustering, evaluation, forests, itemsets
 from ratingscope.operators.clustering import ClusterSettings
 from ratingscope.operators.forests import ForestSettings
 from ratingscope.plans import exploration, mining
+from ratingscope.reporting import report_table
 from ratingscope.sources.tables import small_table
 from tests.helpers import bag, rows_of
 
@@ -136,6 +137,7 @@ def test_exploration_writes_every_finding(spark, awkward_dir, tmp_path):
     figures = explore(spark, awkward_dir, str(tmp_path)).toArrow().to_pandas()
     assert set(figures.section) == {folder.name for folder in tmp_path.iterdir()}
     assert {"audit", "clusters", "classifier_metrics", "genre_rules"} <= set(figures.section)
+    assert "genre_rule_matrix" in set(figures.section)
     assert not figures.duplicated(["section", "label", "measure"]).any()
     tags = figures[(figures.section == "tags") & (figures.measure == "fact_count")]
     assert dict(zip(tags.label, tags.value)) == dict(
@@ -147,3 +149,22 @@ def test_models_without_facts(spark, empty_dir):
     for query in (mining.cluster_ratings, mining.classify_movies, mining.regress_movie_ratings):
         assert query(spark, empty_dir).isEmpty()
     assert exploration.exploration_run(spark, empty_dir).where("value > 0").isEmpty()
+
+
+def test_more_genres_texts_than_bins_all_stay_apart(spark):
+    movies = spark.range(7200).selectExpr(
+        "id AS movie_id",
+        "2000 AS release_year",
+        "array(string(id % 1800)) AS genre_list",
+        "1L AS rating_count",
+        "double(1 + 4 * pmod(hash(id % 1800), 2)) AS avg_rating",
+    )
+    predicted = forests.regress_movie_ratings(movies, ForestSettings(30, 2, max_bins=1500))
+    trained = predicted.where("split = 'train'")
+    assert trained.where("abs(prediction - avg_rating) > 2").count() < 0.005 * trained.count()
+
+
+def test_long_reports_are_not_cut(spark, caplog):
+    with caplog.at_level("INFO", "ratingscope"):
+        report_table("Residuals", spark.range(1750, 2000).toDF("release_year"))
+    assert caplog.text.count("release_year=") == 250
