@@ -1,11 +1,14 @@
 """Answering all waiting requests from the published artifacts."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratingscope.dataset import Dataset
+from ratingscope.jobs.lookups import LOOKUP_ROUTES, look_up
 from ratingscope.jobs.training import export_artifacts
 from ratingscope.operators import serving
 from ratingscope.operators.catalogue import with_metadata
@@ -63,15 +66,25 @@ def answer_requests(
 def ask(spark: SparkSession, artifacts_dir: str, route: str, **parameters: object) -> DataFrame:
     """Answer one request, whose `parameters` are named like the columns of the requests table.
 
-    Posters come from the cache file in `artifacts_dir`, if there is one.
+    Posters and histories come from the cache file and the log in `artifacts_dir`, if it has them.
     """
     schema = TABLES["api_requests"]
     if unknown := parameters.keys() - schema.names:
         raise TypeError(f"A request has no parameter {', '.join(sorted(unknown))}")
+    user_id = parameters.get("user_id")
+    if route in LOOKUP_ROUTES:
+        listed = look_up(spark, artifacts_dir, route, user_id, parameters.get("top_n"))
+        return listed.drop("route").orderBy("ordinal")
+
+    artifacts = load_artifacts(spark, artifacts_dir)
+    lists = artifacts.user_topn
+    # Compared in the stored type, the id reaches the Parquet reader as a filter.
+    stored_id = F.trim(F.lit(user_id).cast("string")).try_cast(lists.schema["user_id"].dataType)
+    artifacts = replace(artifacts, user_topn=lists.where(lists.user_id == stored_id))
     request = {"request_id": 1, "route": route, **parameters}
     requests = small_table(spark, [[request.get(name) for name in schema.names]], schema)
     posters = load_poster_cache(spark, f"{artifacts_dir}/{POSTER_CACHE}")
-    answer = answer_requests(requests, load_artifacts(spark, artifacts_dir), posters, [route])
+    answer = answer_requests(requests, artifacts, posters, [route])
     return answer.drop("request_id", "route").orderBy("rank", "movie_id")
 
 

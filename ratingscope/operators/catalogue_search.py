@@ -4,26 +4,29 @@ Testing every request against every movie would be a cross join. Instead equal s
 each is routed by an equi-join to the short lists that can hold its answer, and the answers are
 handed back to the requests:
 
-1. A search probes the list of its title text if it has one, else the lists of its genre terms,
-   else the list of all movies.
-2. Within a list, movies that no filter can tell apart are cut to the most popular ones.
-3. A search applies its filters to what is left, and ranks it.
+1. A search probes the lists of its title text if it has one, else those of its genre terms, else
+   those of all movies. There is a list for every aligned span of years, and the search takes the
+   few spans that make up its own range exactly.
+2. Within a list, movies that no filter can tell apart are ranked by popularity, and a search meets
+   only the tiers of that ranking that its own length reaches.
+3. What a search has met is ranked once more, after a title search has applied its genre filter.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import GenreRule
-from ratingscope.functions.titles import within_years
+from ratingscope.functions.titles import UNKNOWN_YEAR_HIGH, UNKNOWN_YEAR_LOW
 from ratingscope.operators.popularity import by_popularity
 from ratingscope.operators.ranking import top_per_group
-from ratingscope.operators.skew import hand_out, spread
+from ratingscope.operators.skew import hand_out_top, spread, tier, tiers_up_to
 from ratingscope.operators.substrings import substring_join
 from ratingscope.session import concurrently
 from ratingscope.sources.scratch import checkpoint
 
 _FILTERS = {"genre_terms": "string", "year_from": "int", "year_to": "int", "search_text": "string"}
-_LIST = ["kind", "needle"]
+_NEEDLE = ["kind", "needle"]
+_LIST = [*_NEEDLE, "span", "first_year"]
 _PROBES_PER_COPY = 64
 
 # The lists that a search probes, each as a `kind` of text and the `needle` to find in it.
@@ -37,6 +40,27 @@ _LISTS_TO_PROBE = """
     END
 """
 
+# A list covers `span` years from a multiple of that. Span 0 has all movies, with a year or without.
+_SPANS = "array(1, 6, 36, 216, 1296)"
+_ANY_YEAR = "array(struct(0 AS span, 0 AS first_year))"
+_SPANS_OF_MOVIE = f"""
+    concat({_ANY_YEAR}, transform({_SPANS}, span ->
+        struct(span AS span, release_year - release_year % span AS first_year)))
+"""
+# The spans that lie within the years from `low` to before `stop` while the next larger does not.
+_SPANS_OF_SEARCH = f"""
+    CASE WHEN low = {UNKNOWN_YEAR_LOW} AND stop > {UNKNOWN_YEAR_HIGH} THEN {_ANY_YEAR}
+    ELSE flatten(transform({_SPANS}, span -> transform(
+        filter(
+            array_union(
+                sequence(low - low % span, low + 6 * span, span),
+                sequence(stop - stop % span - 6 * span, stop, span)),
+            start -> start >= low AND start + span <= stop AND (span = array_max({_SPANS})
+                OR start - start % (6 * span) NOT BETWEEN low AND stop - 6 * span)),
+        start -> struct(span AS span, start AS first_year))))
+    END
+"""
+
 
 def search_catalogue(
     requests: DataFrame, key: str, movies: DataFrame, rule: GenreRule
@@ -55,10 +79,9 @@ def search_catalogue(
     asked = complete.selectExpr("*", digest)
 
     searches = asked.groupBy("search_id", *_FILTERS).agg(F.max("top_n").alias("top_n"))
-    parsed = searches.withColumn("genre_filter", rule.parse("genre_terms"))
     probes, stored = concurrently(
         requests.sparkSession,
-        lambda: checkpoint(parsed.selectExpr("*", f"inline({_LISTS_TO_PROBE})")),
+        lambda: checkpoint(_probes(searches, rule)),
         lambda: checkpoint(spread(movies, "movie_id")),
     )
     lists = probes.groupBy(*_LIST).agg(
@@ -67,8 +90,21 @@ def search_catalogue(
     ranked = _rank_matches(_meet(probes, lists, _short_lists(lists, stored, rule, sent)), rule)
 
     waiting = asked.select(key, "search_id", "top_n")
-    answered = hand_out(waiting, key, ranked.join(stored, "movie_id"), "search_id")
-    return answered.where("rank <= top_n").select(key, "rank", *movies.columns)
+    answered = hand_out_top(waiting, key, ranked.join(stored, "movie_id"), "search_id")
+    return answered.select(key, "rank", *movies.columns)
+
+
+def _probes(searches: DataFrame, rule: GenreRule) -> DataFrame:
+    """One row for each search and list that it has to look at."""
+    lowest, highest = UNKNOWN_YEAR_LOW, UNKNOWN_YEAR_HIGH
+    bounded = searches.withColumn("genre_filter", rule.parse("genre_terms")).selectExpr(
+        "*",
+        f"least(greatest(year_from, {lowest}), {highest + 1}) AS low",
+        f"greatest(least(year_to, {highest}) + 1, {lowest}) AS stop",
+    )
+    in_years = bounded.selectExpr("*", f"inline({_SPANS_OF_SEARCH})")
+    kept = ("search_id", "top_n", "genre_filter", "span", "first_year")
+    return in_years.selectExpr(*kept, f"inline({_LISTS_TO_PROBE})")
 
 
 def _short_lists(
@@ -76,9 +112,8 @@ def _short_lists(
 ) -> DataFrame:
     """The entries of every probed list that some search could return.
 
-    Entries keep only the attributes that are still to be filtered on: the genres in a title list,
-    and the year if there are year bounds. Among entries with equal attributes, a search that
-    passes one passes all, so no more are needed than the longest search asks for.
+    Entries of a title list keep their genres, which are still to be filtered on. Among entries with
+    equal genres a search that passes one passes all, so the longest search decides how many stay.
     """
     texts = {"all": "''", "no genre": "if(no_genre, '', NULL)", "genre": "genres"}
     if "search_text" in sent:
@@ -87,30 +122,29 @@ def _short_lists(
     searchable = movies.withColumn("no_genre", rule.lacks_genre(F.col("genres"))).selectExpr(
         "*", f"explode(map({by_kind})) AS (kind, text)"
     )
-    by_year = "year_from" in sent or "year_to" in sent
-    entries = substring_join(searchable, "text", lists, "needle", ["kind"]).selectExpr(
-        *lists.columns,
-        "movie_id",
-        "pop_score",
-        "if(kind = 'title', genres, NULL) AS genres",
-        "release_year" if by_year else "int(NULL) AS release_year",
-    )
-    alike = [*_LIST, "genres", "release_year"]
-    return top_per_group(entries, alike, by_popularity(), F.col("longest"), "place")
+    needles = lists.select(*_NEEDLE).distinct()
+    found = substring_join(searchable, "text", needles, "needle", ["kind"])
+    spans = _SPANS_OF_MOVIE if "year_from" in sent or "year_to" in sent else _ANY_YEAR
+    genres = "if(kind = 'title', genres, NULL) AS genres"
+    entries = found.selectExpr(*_NEEDLE, "movie_id", "pop_score", genres, f"inline({spans})")
+    wanted = entries.join(lists, _LIST)
+    return top_per_group(wanted, [*_LIST, "genres"], by_popularity(), F.col("longest"), "place")
 
 
 def _meet(probes: DataFrame, lists: DataFrame, entries: DataFrame) -> DataFrame:
-    """Pair probes with the entries of their list; a much probed list is shared out in copies."""
-    dealt = probes.join(lists, _LIST).selectExpr(
-        *probes.columns, "pmod(xxhash64(search_id), copies) AS copy"
-    )
-    copied = entries.selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy")
-    keys = [*_LIST, "copy"]
+    """Pair probes with the tiers they reach of their list; a much probed one comes in copies."""
+    copy = F.pmod(F.xxhash64("search_id"), "copies").alias("copy")
+    reached = F.explode(tiers_up_to("top_n")).alias("tier")
+    dealt = probes.join(lists, _LIST).select(*probes.columns, copy, reached)
+    tiered = entries.withColumn("tier", tier("place"))
+    copied = tiered.selectExpr("*", "explode(sequence(0L, copies - 1)) AS copy")
+    keys = [*_LIST, "tier", "copy"]
     return spread(dealt, *keys).join(spread(copied, *keys), keys)
 
 
 def _rank_matches(candidates: DataFrame, rule: GenreRule) -> DataFrame:
-    matches = candidates.where(F.expr("place <= top_n") & _passes_filters(rule))
+    in_genres = F.expr("kind != 'title'") | rule.passes(F.col("genres"), F.col("genre_filter"))
+    matches = candidates.where(F.expr("place <= top_n") & in_genres)
     # A movie found through several terms shares one dense rank, and its first row is kept.
     in_order = Window.partitionBy("search_id").orderBy(*by_popularity())
     ranked = matches.withColumns(
@@ -118,8 +152,3 @@ def _rank_matches(candidates: DataFrame, rule: GenreRule) -> DataFrame:
     )
     first = ranked.where("rank <= top_n AND previous IS DISTINCT FROM movie_id")
     return first.select("search_id", "rank", "movie_id")
-
-
-def _passes_filters(rule: GenreRule) -> Column:
-    in_genres = F.expr("kind != 'title'") | rule.passes(F.col("genres"), F.col("genre_filter"))
-    return within_years(F.col("release_year"), F.col("year_from"), F.col("year_to")) & in_genres

@@ -17,7 +17,7 @@ from ratingscope.operators import recommending
 from ratingscope.operators.catalogue import genre_vocabulary, with_metadata
 from ratingscope.operators.catalogue_search import search_catalogue
 from ratingscope.operators.ranking import explode_ranked, ranked_list, top_rows
-from ratingscope.operators.skew import hand_out
+from ratingscope.operators.skew import hand_out, hand_out_top
 from ratingscope.schemas import METADATA_COLUMNS
 from ratingscope.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def similar(requests: DataFrame, movie_vectors: DataFrame, meta: DataFrame) -> D
     queries = movie_vectors.join(longest, F.col("movie_id").cast("string") == F.col("asked"))
     neighbours = recommending.similar_movies(queries, movie_vectors, F.col("longest"))
     answers = with_metadata(neighbours, meta).select("*", _as_text("query_movie_id", "asked"))
-    answered = hand_out(waiting, "request_id", answers, "asked").where("rank <= top_n")
+    answered = hand_out_top(waiting, "request_id", answers, "asked")
     return answered.select("request_id", "rank", "movie_id", "score", *METADATA_COLUMNS)
 
 

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingscope.sources.scratch import materialize
@@ -14,6 +14,7 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 100
 
 _LIST_FAN_OUT = 10
+_FIRST_TIER_RANKS = 16
 
 
 def lookup_join(
@@ -45,13 +46,42 @@ def lookup_join(
 
 
 def hand_out(
-    requests: DataFrame, request_id: str, answers: DataFrame, question: str, how: str = "inner"
+    requests: DataFrame,
+    request_id: str,
+    answers: DataFrame,
+    question: str | Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Join each request to the list that answers its `question`, which very many may share."""
     dealt = spread(requests, request_id)
     return lookup_join(dealt, answers, question, how, sample_from=requests, fan_out=_LIST_FAN_OUT)
 
 
+def hand_out_top(
+    requests: DataFrame, request_id: str, answers: DataFrame, question: str
+) -> DataFrame:
+    """Join each request to the rows of its answer whose `rank` is within its own `top_n`.
+
+    A request meets only the tiers that it reaches, so one that wants everything adds no work to
+    the others that share its `question`.
+    """
+    asking = requests.where("top_n > 0").withColumn("_tier", F.explode(tiers_up_to("top_n")))
+    tiered = answers.withColumn("_tier", tier("rank"))
+    met = hand_out(asking, request_id, tiered, [question, "_tier"])
+    return met.where("rank <= top_n").drop("_tier")
+
+
+def tier(rank: str) -> Column:
+    """Cut ranks into tiers from 0: the first 16, and then as many as in all tiers before."""
+    earlier = F.floor((F.col(rank) - 1) / _FIRST_TIER_RANKS)
+    return F.when(earlier > 0, F.length(F.bin(earlier))).otherwise(0)
+
+
+def tiers_up_to(rank: str) -> Column:
+    """The tiers that hold the ranks from 1 to `rank`."""
+    return F.sequence(F.lit(0), tier(rank))
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: list[str], hot: Mapping[int, int], how: str = "inner"
 ) -> DataFrame:

@@ -1,17 +1,26 @@
 """Catalogue filters, and serving from stored artifacts."""
 
+import json
+
 import pandas as pd
 import pytest
 
 from ratingscope.dataset import Dataset
-from ratingscope.jobs.serving import answer_requests
-from ratingscope.operators import catalogue, evaluation, statistics
+from ratingscope.functions.genres import GenreRule
+from ratingscope.jobs.lookups import LOOKUP_ROUTES
+from ratingscope.jobs.serving import answer_requests, ask
+from ratingscope.operators import catalogue, catalogue_search, evaluation, serving, skew, statistics
 from ratingscope.plans import catalogue_sql, recommendations_sql
-from ratingscope.schemas import TABLES
-from ratingscope.sources.artifacts import Artifacts, load_artifacts, publish_artifacts
+from ratingscope.schemas import ARTIFACTS, TABLES
+from ratingscope.sources.artifacts import (
+    Artifacts,
+    load_artifacts,
+    publish_artifact,
+    publish_artifacts,
+)
 from ratingscope.sources.scratch import materialize
 from ratingscope.sources.tables import small_table
-from tests.helpers import rows_of
+from tests.helpers import plan_of, rows_of
 from tests.sql_check import assert_matches_sql
 
 
@@ -26,6 +35,7 @@ def requests_table(spark, *requests):
     [
         (catalogue.filter_genres, {"genre_terms": "Sci, none"}, [1, 3]),
         (catalogue.filter_genres, {"genre_terms": None}, [1, 2, 3]),
+        (catalogue.filter_genres, {"genre_terms": "Sci, Drama", "match": "token"}, [2]),
         (catalogue.filter_years, {"year_from": 2000}, [2]),
         (catalogue.filter_years, {"year_to": 1999}, [1]),
         (catalogue.search_titles, {"text": "ÉDGE ("}, [1]),
@@ -110,3 +120,73 @@ def test_stored_artifacts_give_the_same_answers_as_the_tables(spark, awkward_dir
         served = answers.where(answers.route == route).select("request_id", "rank", "movie_id")
         expected = f"SELECT request_id, rank, movie_id::VARCHAR AS movie_id FROM ({sql})"
         assert_matches_sql(served, expected, awkward_dir)
+
+
+def test_a_search_meets_only_movies_that_it_could_return(spark, monkeypatch):
+    movies = spark.range(3000).selectExpr(
+        "id AS movie_id",
+        "'Film' AS title",
+        "'Drama' AS genres",
+        "int(1900 + id % 100) AS release_year",
+        "-id AS pop_score",
+    )
+    ranges = [(1900 + start, 1900 + start + start % 37) for start in range(60)]
+    asked = [{"route": "browse", "top_n": 5, "year_from": a, "year_to": b} for a, b in ranges]
+    greedy = {"route": "browse", "top_n": 2**31 - 1, "year_from": 1900, "year_to": 2**31 - 1}
+    met, rank_matches = [], catalogue_search._rank_matches
+
+    def spy(pairs, rule):
+        met.append(materialize(pairs))
+        return rank_matches(met[0], rule)
+
+    monkeypatch.setattr(catalogue_search, "_rank_matches", spy)
+    requests = requests_table(spark, *asked, greedy)
+    found = catalogue_search.search_catalogue(requests, "request_id", movies, GenreRule.CATALOGUE)
+    matching = ([m for m in range(3000) if a <= 1900 + m % 100 <= b] for a, b in ranges)
+    expected = [*(own[:5] for own in matching), range(3000)]
+    assert rows_of(found, "request_id", "movie_id") == [
+        (request, movie) for request, own in enumerate(expected) for movie in own
+    ]
+    per_list = met[0].where("top_n = 5").groupBy("search_id", "span", "first_year").count()
+    assert per_list.where("count > 16").isEmpty() and per_list.count() < 8 * len(asked)
+    assert met[0].where("top_n > 5").count() == 3000
+
+
+def test_a_request_for_everything_adds_no_tiers_to_the_others(spark):
+    ranks = small_table(spark, [(n,) for n in (1, 16, 17, 32, 33, 2**31 - 1)], "n int")
+    assert [tier for (tier,) in ranks.select(skew.tier("n")).collect()] == [0, 0, 1, 1, 2, 27]
+
+
+def test_lookups_come_from_the_stored_files(spark, tmp_path):
+    def items(route, **parameters):
+        return [row.item for row in ask(spark, str(tmp_path), route, **parameters).collect()]
+
+    assert [items(route) for route in LOOKUP_ROUTES] == [[]] * 4
+    meta = [(1, "A", "War| Drama", 2001), (2, "B", "drama,War", 987), (3, "C", None, None)]
+    lists = [(user, 1, 1, 4.0, "A", "War", 2001) for user in (10, -1, 9)]
+    for name, rows in (("movies_meta", meta), ("user_topn", lists)):
+        publish_artifact(small_table(spark, rows, ARTIFACTS[name]), str(tmp_path), name)
+    # Made-up events, one of them deliberately cut off.
+    stamped = ((f"2024-02-01T10:00:0{n}", "ab"[n % 2], str(n)) for n in range(3))
+    lines = [json.dumps(dict(zip(("ts", "userId", "movieId"), event))) for event in stamped]
+    (tmp_path / "feedback").mkdir()
+    (tmp_path / "feedback/2024-02-01.jsonl").write_text("\n".join([*lines, '{"ts']))
+
+    assert items("users") == ["9", "10", "-1"] and items("years") == ["987", "2001"]
+    assert items("genres") == ["Drama", "War", "drama"]
+    assert items("history", top_n=2) == ["2", "1"] and items("history", user_id="a") == ["2", "0"]
+
+
+def test_one_user_is_looked_up_by_a_pushed_filter_in_sorted_lists(spark, tmp_path, monkeypatch):
+    lists = [(user, rank, rank, 5.0 - rank, "A", "War", 2001) for rank in (2, 1) for user in (8, 7)]
+    table = small_table(spark, lists, ARTIFACTS["user_topn"]).coalesce(1)
+    assert publish_artifact(table, str(tmp_path), "user_topn").collect() == sorted(lists)
+    plans, answer = [], serving.recommend_with_fallback
+
+    def spy(requests, user_topn, popularity):
+        plans.append(plan_of(user_topn))
+        return answer(requests, user_topn, popularity)
+
+    monkeypatch.setattr(serving, "recommend_with_fallback", spy)
+    assert rows_of(ask(spark, str(tmp_path), "user_recs", user_id=" 7"), "rank") == [(1,), (2,)]
+    assert "EqualTo(user_id,7)" in plans[0]
