@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# Keeps the weight of a wildly wrong clock finite, so that it cannot turn all scores into NaN.
-_MAX_DOUBLINGS = 900.0
-
 _LOCAL_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
 
@@ -47,7 +44,11 @@ def parse_iso_time(text: Column) -> Column:
     return F.timestamp_add("MINUTE", -offset, F.concat(local, F.lit("Z")).try_cast("timestamp"))
 
 
+def doublings(age_seconds: Column, half_life_days: float) -> Column:
+    """The binary logarithm of `decay`, which stays finite however wrong a clock was."""
+    return -F.coalesce(age_seconds / SECONDS_PER_DAY, F.lit(0.0)) / half_life_days
+
+
 def decay(age_seconds: Column, half_life_days: float) -> Column:
     """The weight left at an age: 1 when new or of unknown age, above 1 for future times."""
-    age_days = F.coalesce(age_seconds / SECONDS_PER_DAY, F.lit(0.0))
-    return F.pow(2.0, F.least(-age_days / half_life_days, F.lit(_MAX_DOUBLINGS)))
+    return F.pow(2.0, doublings(age_seconds, half_life_days))

@@ -4,14 +4,16 @@
 rank by the score to nine decimals, so that the order of a sum cannot decide a tie.
 """
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingscope.functions.times import SECONDS_PER_DAY, as_utc, decay, midnight_seconds, utc_date
+from ratingscope.functions import times
+from ratingscope.functions.times import SECONDS_PER_DAY, as_utc, midnight_seconds, utc_date
 from ratingscope.operators.feedback import SAVE, identified
 from ratingscope.operators.ranking import (
     Order,
@@ -30,6 +32,8 @@ SCORE_DECIMALS = 9
 
 # Sums that differ by less than this share of their size are equal but for the order of adding.
 _SUMMING_NOISE = 1e-13
+# Weights are summed in units of 2 ** (_ERA * n), so that times far ahead cannot overflow them.
+_ERA = 512
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,11 @@ class TrendSettings:
 
     def decay(self, age_seconds: Column) -> Column:
         """The share of its weight that an event of this age keeps."""
-        return decay(age_seconds, max(1.0, self.half_life_days))
+        return times.decay(age_seconds, max(1.0, self.half_life_days))
+
+    def doublings(self, age_seconds: Column) -> Column:
+        """The binary logarithm of that share."""
+        return times.doublings(age_seconds, max(1.0, self.half_life_days))
 
     def score(self, trend: Column | str, baseline: Column | str) -> Column:
         """Blend a scaled trend and a scaled baseline; a missing side counts as 0."""
@@ -96,10 +104,10 @@ def decayed_scores(
     """Each movie's `event_count` and `trend`: its clicks and saves, weighted and decayed.
 
     A movie with only weightless events has a trend of 0, which is not the same as having none.
+    `magnitude`, its binary logarithm, still tells trends apart that are too large for a double.
     """
     age = int(as_utc(as_of).timestamp()) - F.unix_seconds("ts")
-    trend = F.sum(settings.weight() * settings.decay(age)).alias("trend")
-    return _scoring(events).groupBy(*by, "movie_id").agg(F.count("*").alias("event_count"), trend)
+    return _sum_decayed(events, settings.weight(), settings.doublings(age), by)
 
 
 def daily_activity(events: DataFrame, settings: TrendSettings = TrendSettings()) -> DataFrame:
@@ -127,26 +135,38 @@ def activity_trends(
     activity: DataFrame, as_of_seconds: Column, settings: TrendSettings, by: Sequence[str] = ()
 ) -> DataFrame:
     """Each movie's `trend` at a moment, from `daily_activity` instead of from single events."""
-    carried = F.col("mass") * settings.decay(as_of_seconds - midnight_seconds("event_day"))
-    trend = F.sum(settings.weight() * carried).alias("trend")
-    return _scoring(activity).groupBy(*by, "movie_id").agg(trend)
+    carried = settings.doublings(as_of_seconds - midnight_seconds("event_day"))
+    weight = settings.weight() * F.col("mass")
+    return _sum_decayed(activity, weight, carried, by).drop("event_count")
 
 
 def minmax_scale(frame: DataFrame, column: str, scaled: str, by: Sequence[str] = ()) -> DataFrame:
     """Add `column` scaled to 0..1, overall or within groups; all 0 where all values are equal.
 
     `frame` is read twice, so pass a stored table. Unlike a window this never needs a whole group
-    in one task.
+    in one task. A group with an infinite value is scaled by its column `magnitude`.
     """
-    extremes = F.struct(F.min(column).alias("low"), F.max(column).alias("high")).alias("_range")
+    value = F.col(column)
+    magnitude = F.col("magnitude") if "magnitude" in frame.columns else F.lit(0.0)
+    own = F.struct(value.alias("value"), (F.signum(value) * magnitude).alias("signed"))
+    extremes = F.struct(F.min(own).alias("low"), F.max(own).alias("high")).alias("_range")
     if by:
         ranged = lookup_join(frame, frame.groupBy(*by).agg(extremes), by)
     else:
         ranged = frame.withColumn("_range", frame.agg(extremes).scalar())
-    low, high = F.col("_range.low"), F.col("_range.high")
+    ends = F.col("_range.low"), F.col("_range.high")
+    is_finite = F.greatest(*(F.abs(end["value"]) for end in ends)) < math.inf
+    largest = F.greatest(*(F.signum(end["value"]) * end["signed"] for end in ends))
+
+    def finite(number: Column) -> Column:
+        sign = F.signum(number["value"])
+        relative = _shifted(sign, sign * number["signed"] - largest)
+        return F.when(is_finite, number["value"]).otherwise(relative)
+
+    low, high = map(finite, ends)
     varied = high - low > _SUMMING_NOISE * F.abs(high)
-    share = F.when(varied, (F.col(column) - low) / (high - low)).otherwise(0.0)
-    return ranged.select(*frame.columns, share.alias(scaled))
+    share = F.when(varied, (finite(own) - low) / (high - low)).otherwise(0.0)
+    return ranged.select(*frame.drop("magnitude").columns, share.alias(scaled))
 
 
 def blend_scores(
@@ -230,6 +250,32 @@ def _chart_per_group(
     return explode_ranked(groups.join(own, by, "left").withColumn("common", common), best, *by)
 
 
+def _sum_decayed(
+    rows: DataFrame, weight: Column, doublings: Column, by: Sequence[str]
+) -> DataFrame:
+    """Sum `weight * 2 ** doublings` per movie, relative to the largest era that it reaches."""
+    keys, era = [*by, "movie_id"], F.col("era")
+    is_far_ahead = (weight != 0) & (doublings >= _ERA)
+    eras = (
+        _scoring(rows)
+        .withColumn("era", F.when(is_far_ahead, F.floor(doublings / _ERA) * _ERA).otherwise(0))
+        .groupBy(*keys, "era")
+        .agg(F.count("*").alias("rows"), F.sum(_shifted(weight, doublings - era)).alias("part"))
+        .withColumn("top", F.max(era).over(Window.partitionBy(*keys)))
+    )
+    total, top = F.sum(_shifted(F.col("part"), era - F.col("top"))), F.max("top")
+    return eras.groupBy(*keys).agg(
+        F.sum("rows").alias("event_count"),
+        _shifted(total, top).alias("trend"),
+        F.coalesce(F.log2(F.abs(total)) + top, F.lit(0.0)).alias("magnitude"),
+    )
+
+
+def _shifted(value: Column, doublings: Column) -> Column:
+    """`value * 2 ** doublings`, where 0 stays 0 even if the power overflows."""
+    return F.when(value == 0, 0.0).otherwise(value * F.pow(2.0, doublings))
+
+
 def _baseline(popularity: DataFrame) -> DataFrame:
     counts = checkpoint(popularity.select(F.col("movie_id").cast("string"), "pop_score"))
     return minmax_scale(counts, "pop_score", "baseline").drop("pop_score")

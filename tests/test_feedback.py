@@ -4,6 +4,7 @@ import json
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratingscope.dataset import Dataset
 from ratingscope.jobs.feedback import Receipt, chart_from_log, record_posts
@@ -132,3 +133,15 @@ def test_a_data_folder_may_hold_the_raw_log_and_the_poster_cache(spark, tmp_path
     data = Dataset(spark, str(tmp_path))
     assert rows_of(feedback.watchlists(data.feedback)) == [("é", "1", None)]
     assert rows_of(data.posters) == [("1", "/a.jpg")]
+
+
+@pytest.mark.parametrize("days_ahead", [35 * 365, 7000 * 365])
+def test_saves_far_ahead_keep_their_proportions(spark, days_ahead):
+    saves = zip("aabc", (0, 0, 0, 14))
+    rows = [event(movie, "list", earlier - days_ahead) for movie, earlier in saves]
+    rows += [event("c", "list"), event("d", "click", -7900 * 365)]
+    events = small_table(spark, rows, TABLES["feedback"])
+    by_day = trending.daily_activity(events), F.lit(int(NOW.timestamp())), TrendSettings()
+    for trends in (trending.decayed_scores(events, NOW), trending.activity_trends(*by_day)):
+        scaled = dict(rows_of(trending.minmax_scale(trends, "trend", "share"), "movie_id", "share"))
+        assert scaled == pytest.approx({"a": 1, "b": 0.5, "c": 0.25, "d": 0})

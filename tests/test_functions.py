@@ -1,7 +1,6 @@
 """Worked examples for the column expressions."""
 
 import json
-import math
 from datetime import UTC, datetime
 
 import pytest
@@ -101,13 +100,11 @@ def test_times_are_utc_in_any_session(spark):
         check(spark, lambda x: times.epoch_date(x).cast("string"), days, "bigint")
 
 
-def test_decay_halves_each_half_life_and_stays_finite(spark):
+def test_decay_halves_each_half_life_without_a_ceiling(spark):
     fortnight = 14 * times.SECONDS_PER_DAY
-    *weights, absurd = evaluate(
-        spark, lambda x: times.decay(x, 14), [0, None, fortnight, -fortnight, -(10**12)], "bigint"
-    )
-    assert weights == [1.0, 1.0, 0.5, 2.0]
-    assert math.isfinite(absurd)
+    ages = [0, None, fortnight, -fortnight, -1000 * fortnight]
+    weights = evaluate(spark, lambda x: times.decay(x, 14), ages, "bigint")
+    assert weights == [1.0, 1.0, 0.5, 2.0, 2.0**1000]
 
 
 def test_poster_paths(spark):
