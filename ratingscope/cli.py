@@ -6,11 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.dataset import Dataset
 from ratingscope.jobs import exploration, feedback, ingest, serving, training, tuning
+from ratingscope.jobs.lookups import LOOKUP_ROUTES
 from ratingscope.operators.cleaning import NoRatingsError
 from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.operators.trending import TrendSettings
@@ -18,7 +20,7 @@ from ratingscope.plans.registry import all_queries
 from ratingscope.reporting import log
 from ratingscope.schemas import INT, TABLES
 from ratingscope.session import start_session
-from ratingscope.sources.artifacts import inspect_artifacts, load_artifacts
+from ratingscope.sources.artifacts import inspect_artifacts, load_artifacts, read_artifact
 from ratingscope.sources.tables import BATCH_BYTES, SchemaError, stream_table, write_table
 from ratingscope.streaming import feedback as feedback_streams
 from ratingscope.streaming.popularity import maintain_popularity
@@ -163,7 +165,9 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
             query = maintain_popularity(rows, data.meta, args.output, *progress, args.artifacts)
         case "trending":
             settings = _settings(TrendSettings, args)
-            chart = LiveChart(args.output, data.popularity, data.movies, args.as_of, settings)
+            published = partial(read_artifact, spark, args.artifacts, "popularity")
+            popularity = published if args.artifacts else data.popularity
+            chart = LiveChart(args.output, popularity, data.movies, args.as_of, settings)
             query = chart.follow(rows, *progress)
     query.awaitTermination()
 
@@ -200,7 +204,7 @@ def _parser() -> argparse.ArgumentParser:
 
     evaluate.add_argument("--save-to", help="data folder whose vectors the model replaces")
     trending.add_argument("--user-id", help="count only this user's feedback")
-    ask.add_argument("route", choices=serving.ROUTES)
+    ask.add_argument("route", choices=serving.ROUTES + LOOKUP_ROUTES)
     for field in _REQUEST_PARAMETERS:
         ask.add_argument(_option(field.name), type=int if field.dataType == INT else str)
     for trainer in (evaluate, export, recommend, similar):
@@ -221,7 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("--every", help="such as '1 minute'; by default catch up and stop")
     stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
-    stream.add_argument("--artifacts", help="also publish popularity to this artifacts folder")
+    stream.add_argument("--artifacts", help="where popularity is published, and read for trending")
     return parser
 
 

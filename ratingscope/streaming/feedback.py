@@ -15,15 +15,22 @@ from ratingscope.streaming.merged_table import MergedTable
 
 
 def record_posts(
-    posts: DataFrame, log_folder: str, checkpoint: str, every: str | None = None
+    posts: DataFrame,
+    log_folder: str,
+    checkpoint: str,
+    every: str | None = None,
+    files_per_day: int = 32,
 ) -> StreamingQuery:
     """Validate posts and append the accepted ones to the daily log, exactly once.
 
-    Each progress report carries the batch's numbers of `posted` and `accepted` rows.
+    A batch adds at most `files_per_day` parts to a day, however many tasks read it. Each progress
+    report carries the batch's numbers of `posted` and `accepted` rows.
     """
     rows = F.count("*").alias("rows")
     events = accept_posts(posts.observe("posted", rows)).observe("accepted", rows)
-    writer = log_lines(events).writeStream.format("text").partitionBy("file_name")
+    lines = log_lines(events).withColumn("part", F.spark_partition_id() % files_per_day)
+    gathered = lines.repartition("file_name", "part").drop("part")
+    writer = gathered.writeStream.format("text").partitionBy("file_name")
     return start(writer.option("path", log_folder), checkpoint, every)
 
 

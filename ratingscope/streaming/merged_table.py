@@ -1,6 +1,7 @@
 """Exactly-once upserts from a stream into plain Parquet folders."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,19 +10,29 @@ from ratingscope.sources import filesystem
 from ratingscope.sources.tables import empty_table
 
 _COMMITTED = "_COMMITTED"
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A part is rewritten only once the parts after it have this share of its size.
+_FOLD_SHARE = 0.5
+
+
+class Part(NamedTuple):
+    """The merged rows of the batches from `first` to `last`, and the `slot` that holds them."""
+
+    last: int
+    first: int
+    slot: int
 
 
 class MergedTable:
     """A table that is the `merge` of all batches so far.
 
     `merge` reduces rows to their outcome, like a sum or a latest value per key, and must give the
-    same result however the rows were grouped. A batch writes only its own merged rows, so it
-    costs what it brings rather than what the table holds. Once there are `max_parts` folders, the
-    next batch folds them into a snapshot.
+    same result however the rows were grouped. A batch writes only its own merged rows. Once there
+    are `max_parts` parts it also folds in the latest ones, but none that is much larger than those
+    after it. So over time a batch costs what it brings rather than what the table holds.
 
-    A folder is named after its batch, is built only from earlier ones, and counts only once it is
-    marked complete. A batch that is replayed after a failure therefore changes nothing twice.
+    A part is built only from earlier batches and counts only once it is marked complete, so a batch
+    that is replayed after a failure changes nothing twice. Parts take turns in a fixed set of
+    folders, whose number does not grow however often the stream is restarted.
     """
 
     def __init__(
@@ -32,47 +43,67 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
         max_parts: int = 8,
     ):
+        if any(filesystem.matching(spark, folder, "*-{changes,snapshot}")):
+            raise ValueError(f"{folder} has one folder per batch; stream into a new folder")
         self._spark, self._folder, self._max_parts = spark, folder, max_parts
         self._schema = StructType.fromDDL(schema)
         self._merge = lambda rows: merge(rows).select(*self._schema.names)
-        self._written = filesystem.OwnFolders(spark)
 
     def add_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch in; made to be passed to `foreachBatch`."""
         parts = self._committed_parts()
-        if any(number > batch_id for number, _ in parts):
+        if any(part.last > batch_id for part in parts):
             raise ValueError(f"{self._folder} was filled by a stream with another checkpoint")
-        earlier = self._live_paths([part for part in parts if part[0] < batch_id])
+        earlier = _live([part for part in parts if part.last < batch_id])
 
-        rows, kind = batch.select(*self._schema.names), _CHANGES
+        rows, first = batch.select(*self._schema.names), batch_id
         if len(earlier) >= self._max_parts:
-            stored = batch.sparkSession.read.schema(self._schema).parquet(*earlier)
-            rows, kind = rows.unionByName(stored), _SNAPSHOT
-        path = self._path(batch_id, kind)
-        self._written.create(path)
+            folded = self._worth_folding(earlier)
+            rows, first = rows.unionByName(self._scan(batch.sparkSession, folded)), folded[-1].first
+        path = self._path(self._slot_for(batch_id, parts, earlier))
         self._merge(rows).write.mode("overwrite").parquet(path)
-        filesystem.touch(self._spark, f"{path}/{_COMMITTED}")
-        if kind == _SNAPSHOT:
-            # The parts just folded stay for running readers and for a replay of this batch.
-            self._written.remove_all_but([path, *earlier])
+        filesystem.touch(self._spark, f"{path}/{_COMMITTED}-{first}-{batch_id}")
 
     def read(self) -> DataFrame:
         """The table after the last complete batch."""
-        paths = self._live_paths(self._committed_parts())
-        if not paths:
+        parts = self.parts()
+        if not parts:
             return empty_table(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*paths)
-        return rows if len(paths) == 1 else self._merge(rows)
+        rows = self._scan(self._spark, parts)
+        return rows if len(parts) == 1 else self._merge(rows)
+
+    def parts(self) -> list[Part]:
+        """The parts that make up the table, latest first."""
+        return _live(self._committed_parts())
+
+    def _worth_folding(self, parts: list[Part]) -> list[Part]:
+        sizes = [filesystem.size(self._spark, self._path(part.slot)) for part in parts]
+        too_large = (at for at in range(1, len(parts)) if sum(sizes[:at]) < _FOLD_SHARE * sizes[at])
+        return parts[: next(too_large, None)]
+
+    def _slot_for(self, batch_id: int, parts: list[Part], needed: list[Part]) -> int:
+        """A replayed batch's own slot, else the one longest unused, to spare running readers."""
+        last_batches = {part.slot: part.last for part in parts}
+        free = set(range(2 * self._max_parts + 1)) - {part.slot for part in needed}
+        oldest = min(free, key=lambda slot: (last_batches.get(slot, -1), slot))
+        return next((part.slot for part in parts if part.last == batch_id), oldest)
+
+    def _committed_parts(self) -> list[Part]:
+        markers = filesystem.matching(self._spark, self._folder, f"slot-*/{_COMMITTED}-*")
+        names = ("-".join(marker.split("/")[-2:]).split("-") for marker in markers)
+        return [Part(int(last), int(first), int(slot)) for _, slot, _, first, last in names]
+
+    def _scan(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(*(self._path(part.slot) for part in parts))
 
-    def _committed_parts(self) -> list[tuple[int, str]]:
-        markers = filesystem.matching(self._spark, self._folder, f"*-*/{_COMMITTED}")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return sorted((int(number), kind) for number, kind in names)
+    def _path(self, slot: int) -> str:
+        return f"{self._folder}/slot-{slot}"
 
-    def _live_paths(self, parts: list[tuple[int, str]]) -> list[str]:
-        """The latest snapshot and the changes after it."""
-        start = max((number for number, kind in parts if kind == _SNAPSHOT), default=0)
-        return [self._path(number, kind) for number, kind in parts if number >= start]
 
-    def _path(self, batch_id: int, kind: str) -> str:
-        return f"{self._folder}/{batch_id:010d}-{kind}"
+def _live(parts: list[Part]) -> list[Part]:
+    """The parts that no later one has folded in, latest first."""
+    live = []
+    for part in sorted(parts, reverse=True):
+        if not live or part.last < live[-1].first:
+            live.append(part)
+    return live

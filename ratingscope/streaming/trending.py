@@ -1,5 +1,6 @@
 """Keeping the trending chart current as feedback arrives."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from ratingscope.operators.catalogue import with_metadata
 from ratingscope.operators.trending import TrendSettings
 from ratingscope.sources import filesystem
 from ratingscope.sources.scratch import checkpoint as store
-from ratingscope.sources.tables import write_table
+from ratingscope.sources.tables import is_finished, write_table
 from ratingscope.streaming.control import start
 from ratingscope.streaming.merged_table import MergedTable
 
@@ -26,24 +27,28 @@ class LiveChart:
     of their days, so none is dropped, and the sums suit any as-of time, window, weights and
     blend. Only the half-life is fixed for the life of the folder. Without `as_of`, each chart is
     drawn up for the moment of its batch.
+
+    `popularity` is a fixed table, or a function that reads the current one for each batch.
     """
 
     def __init__(
         self,
         folder: str,
-        popularity: DataFrame,
+        popularity: DataFrame | Callable[[], DataFrame],
         movies: DataFrame,
         as_of: datetime | None = None,
         settings: TrendSettings = TrendSettings(),
     ):
-        self._spark = spark = popularity.sparkSession
+        self._spark = spark = movies.sparkSession
         sums = f"activity_half_life_{float(settings.half_life_days)}"
         if any(not p.endswith(sums) for p in filesystem.matching(spark, folder, "activity_*")):
             raise ValueError(f"{folder} holds sums for another half-life")
         self._activity = MergedTable(
             spark, f"{folder}/{sums}", _ACTIVITY, trending.merge_daily_activity
         )
-        self._popularity, self._movies = store(popularity.select("movie_id", "pop_score")), movies
+        if isinstance(popularity, DataFrame):
+            popularity = store(popularity.select("movie_id", "pop_score"))
+        self._popularity, self._movies = popularity, movies
         self._as_of, self._settings = as_of, settings
         self.path = f"{folder}/chart"
 
@@ -55,7 +60,7 @@ class LiveChart:
 
     def read(self) -> DataFrame:
         """The published chart; before the first batch, that of popularity alone."""
-        published = filesystem.exists(self._spark, self.path)
+        published = is_finished(self._spark, self.path)
         return self._spark.read.parquet(self.path) if published else self._draw_up()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
@@ -69,5 +74,7 @@ class LiveChart:
             activity, trending.find_window(activity, as_of, settings.window_days)
         )
         trends = trending.activity_trends(recent, F.lit(int(as_of.timestamp())), settings)
-        chart = trending.chart(trends, self._popularity, settings)
+        is_fixed = isinstance(self._popularity, DataFrame)
+        popularity = self._popularity if is_fixed else self._popularity()
+        chart = trending.chart(trends, popularity, settings)
         return with_metadata(chart, self._movies, ["title"])

@@ -1,6 +1,7 @@
 """Streams end in the batch result, whatever the order, the batch cuts and the failures."""
 
 import random
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from ratingscope.plans import streams, streams_sql
 from ratingscope.plans.feedback import DEFAULT_AS_OF
 from ratingscope.sources import feedback_log
 from ratingscope.sources.artifacts import read_artifact
-from ratingscope.sources.tables import stream_table
+from ratingscope.sources.tables import small_table, stream_table
 from ratingscope.streaming import feedback, popularity
 from ratingscope.streaming.merged_table import MergedTable
 from ratingscope.streaming.trending import LiveChart
@@ -112,6 +113,26 @@ def test_a_query_resumes_over_a_table_partitioned_by_day(spark, awkward_dir, tmp
     assert_matches_sql(chart, streams_sql.STREAM_TRENDING, awkward_dir)
 
 
+def test_the_chart_follows_new_popularity_and_tells_far_off_saves_apart(spark, tmp_path, output):
+    counts, source = [(1, 5), (2, 0)], str(tmp_path / "source")
+    movies = small_table(spark, [], "movie_id bigint, title string")
+
+    def current_popularity():
+        return small_table(spark, counts, "movie_id bigint, pop_score bigint")
+
+    def after_a_save(year, movie_id):
+        event = date(2024, 2, 29), datetime(year, 1, 1, tzinfo=UTC), "7", movie_id, "list"
+        add_file(source, "feedback", [event])
+        events = stream_table(spark, source, "feedback")
+        chart.follow(events, str(tmp_path / "checkpoint")).awaitTermination()
+        return dict(rows_of(chart.read(), "movie_id", "score"))
+
+    chart = LiveChart(output, current_popularity, movies, DEFAULT_AS_OF)
+    assert after_a_save(2059, "8") == {"1": 0.2, "2": 0, "8": 0}
+    counts[1] = 2, 9
+    assert after_a_save(2061, "9") == {"1": 0, "2": 0.2, "8": 0, "9": 0.8}
+
+
 def test_merged_table_folds_replays_and_ignores_unfinished_batches(spark, tmp_path):
     def open_table():
         return MergedTable(
@@ -121,11 +142,25 @@ def test_merged_table_folds_replays_and_ignores_unfinished_batches(spark, tmp_pa
     table = open_table()
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
         table.add_batch(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [2, 3, 4]
+    assert [(part.first, part.last) for part in table.parts()] == [(0, 4)]
 
-    spark.range(7, 8).write.parquet(str(tmp_path / "0000000005-changes"))
+    spark.range(7, 8).write.parquet(str(tmp_path / "slot-0"), "overwrite")
     assert rows_of(open_table().read()) == [(11_111,)]
     open_table().add_batch(spark.range(100_000, 100_001), 5)
     assert rows_of(open_table().read()) == [(111_111,)]
     with pytest.raises(ValueError, match="another checkpoint"):
         open_table().add_batch(spark.range(1), 0)
+
+
+def test_small_batches_and_restarts_neither_rewrite_the_table_nor_add_folders(spark, tmp_path):
+    def open_table():
+        return MergedTable(spark, str(tmp_path), "id bigint", lambda rows: rows.distinct(), 3)
+
+    open_table().add_batch(spark.range(200_000), 0)
+    (large,) = open_table().parts()
+    files = set(tmp_path.glob(f"slot-{large.slot}/*"))
+    for batch_id in range(1, 21):
+        open_table().add_batch(spark.range(-batch_id, 1, numPartitions=1), batch_id)
+    assert open_table().parts()[-1] == large and files == set(tmp_path.glob(f"slot-{large.slot}/*"))
+    assert len(list(tmp_path.iterdir())) == 7
+    assert open_table().read().count() == 200_020
