@@ -17,17 +17,22 @@ from pyspark.sql import functions as F
 
 from ratingscope.operators.limits import Limits
 from ratingscope.operators.ranking import top_per_group
-from ratingscope.operators.sampling import SEED, sample_of_size
+from ratingscope.operators.sampling import SEED, sample_of_size, sample_rows
 from ratingscope.operators.skew import spread
-from ratingscope.operators.vector_block import as_lists, as_matrix, closest_centres, unit_rows
+from ratingscope.operators.vector_block import (
+    as_lists,
+    as_matrix,
+    cell_sums,
+    closest_centres,
+    unit_rows,
+)
 from ratingscope.operators.vector_search import nearest_items, prepare_queries, search_cells
 from ratingscope.session import concurrently
 from ratingscope.sources.scratch import checkpoint
 from ratingscope.sources.tables import small_table
 
-MAX_CELLS = 4096
 _POINTS_PER_CENTRE = 32
-_REFINEMENTS = 8
+_REFINEMENTS = 3
 
 
 @dataclass(frozen=True)
@@ -61,18 +66,19 @@ def clustered_neighbours(items: DataFrame, k: int, goal: RecallGoal = RecallGoal
 
     There are about sqrt(n) cells of similar direction, and they overlap: each item is offered in
     its few closest cells. So it is compared with a few times sqrt(n) others rather than all n.
+    Few items make a single cell.
     """
     spark, limits = items.sparkSession, Limits.of(items.sparkSession)
     queries = items.select(F.col("item_id").alias("query_id"), "features")
     count = items.count()
-    if count <= goal.sample_size:
-        return nearest_items(queries, items, k, cosine=True, skip_self=True)
+    if not count:
+        return nearest_items(queries, items, k)
 
     # Of many equal vectors only the first few can ever be returned.
-    candidates = top_per_group(items, ["features"], ["item_id"], k + 1).drop("rank")
+    candidates = checkpoint(top_per_group(items, ["features"], ["item_id"], k + 1).drop("rank"))
     centres, truth = concurrently(
         spark,
-        partial(_choose_centres, candidates, min(MAX_CELLS, math.isqrt(count)), k + 1),
+        partial(_choose_centres, candidates, k + 1),
         partial(_sampled_neighbours, queries, items, k, goal.sample_size),
     )
     overlap = _overlap_for_recall(truth, centres, goal.recall)
@@ -89,17 +95,20 @@ def clustered_neighbours(items: DataFrame, k: int, goal: RecallGoal = RecallGoal
     return search_cells(asking.join(grid, "cell"), offered.join(grid, "cell"), k, True, tasks)
 
 
-def _choose_centres(items: DataFrame, count: int, min_members: int) -> np.ndarray:
-    """Spherical k-means on a sample of bounded size; cells too small for a full list are merged."""
-    sample = sample_of_size(items, count * _POINTS_PER_CENTRE, "item_id")
-    points = unit_rows(as_matrix(sample.toArrow()["features"]))
-    centres = points[:count]
+def _choose_centres(items: DataFrame, min_members: int) -> np.ndarray:
+    """Spherical k-means on the cluster; cells too small for a full list are merged into others."""
+    total = items.count()
+    count = math.isqrt(total)
+    points = sample_rows(items, count * _POINTS_PER_CENTRE / total, ["item_id"]).select("features")
+    sums = as_matrix(sample_of_size(items, count, "item_id").toArrow()["features"])
     for _ in range(_REFINEMENTS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, closest_centres(points, centres, 1).ravel(), points)
         centres = unit_rows(sums)
-    members = np.bincount(closest_centres(points, centres, 1).ravel(), minlength=len(centres))
-    return centres[members >= min(min_members, members.max())]
+        shares = points.mapInArrow(partial(cell_sums, centres=centres), "place long, share double")
+        totals = shares.groupBy("place").agg(F.sum("share").alias("total")).toArrow()
+        table = np.zeros((len(centres), centres.shape[1] + 1))
+        table.flat[totals["place"].to_numpy()] = totals["total"].to_numpy()
+        members, sums = table[:, 0], table[:, 1:]
+    return centres[members >= min_members] if members.max() >= min_members else centres[:1]
 
 
 def _sampled_neighbours(queries: DataFrame, items: DataFrame, k: int, size: int) -> pa.Table:

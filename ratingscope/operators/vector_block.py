@@ -43,9 +43,30 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def closest_centres(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """For each vector a row with the positions of its `count` best aligned centres, best first."""
+
+    def closest(chunk: np.ndarray) -> np.ndarray:
+        distances = -chunk @ centres.T
+        if count == 1:
+            return distances.argmin(axis=1, keepdims=True)
+        # Only centres within the distance of the last wanted one have to be put in order.
+        bars = np.partition(distances, count - 1, axis=1)[:, count - 1, None]
+        rows, near = np.nonzero(distances <= bars)
+        in_order = near[np.lexsort((distances[rows, near], rows))]
+        return in_order[np.searchsorted(rows, np.arange(len(chunk)))[:, None] + np.arange(count)]
+
     chunks = np.array_split(vectors, 1 + len(vectors) * len(centres) // SCORES_AT_ONCE)
-    orders = (np.argsort(-chunk @ centres.T, axis=1, kind="stable") for chunk in chunks)
-    return np.concatenate([order[:, :count].astype(np.int32) for order in orders])
+    return np.concatenate([closest(chunk).astype(np.int32) for chunk in chunks])
+
+
+def cell_sums(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's `share` of each `place` in a table of every centre's members and their sum."""
+    table = np.zeros((len(centres), centres.shape[1] + 1))
+    for batch in batches:
+        points = unit_rows(as_matrix(batch["features"]))
+        counted = np.insert(points, 0, 1, axis=1)
+        np.add.at(table, closest_centres(points, centres, 1).ravel(), counted)
+    places = np.flatnonzero(table)
+    yield pa.record_batch({"place": places, "share": table.flat[places]})
 
 
 class ItemBlock:
