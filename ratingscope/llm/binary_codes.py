@@ -86,7 +86,7 @@ def fit_quantiser(
 
 
 def _learn_planes(centred: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """At least `count` normals. A rotation yields one per principal component, so many are learned."""
+    """At least `count` normals, from as many rotations of the principal components as needed."""
     components = np.linalg.eigh(centred.T @ centred)[1][:, -_MAX_COMPONENTS:]
     # A little noise gives the rotation something to hold on to where the sample has no extent.
     noise = 0.05 / math.sqrt(components.shape[1])

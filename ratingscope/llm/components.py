@@ -65,7 +65,7 @@ def summarise_tile(keys: np.ndarray, copies: np.ndarray, linked: np.ndarray) ->
     """
     left, right = np.nonzero(linked)
     right += len(keys) - linked.shape[1]
-    links = np.bincount(left, copies[right], len(keys)) + np.bincount(right, copies[left], len(keys))
+    links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(keys))
     nodes = np.flatnonzero(links)
     roots = keys[lowest_reachable(len(keys), left, right)[nodes]]
     columns = [key_column(keys[nodes]), key_column(roots), links[nodes].astype(np.int64)]

@@ -56,7 +56,8 @@ class EmbeddingDedup:
         of one another. Other columns are ignored, and an empty table gives an empty result.
         """
         vector = F.col("embedding")
-        is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
+        is_finite = F.forall(vector, lambda number: F.abs(number) < math.inf)
+        is_usable = is_finite & F.exists(vector, lambda number: number != 0)
         content = F.concat_ws(":", F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
         rows = embeddings.select(
             row_key(F.col("vec_id"), vector).alias("vec_key"),
@@ -123,7 +124,8 @@ class EmbeddingDedup:
             norms = np.linalg.norm(matrix, axis=1)
             cosines = matrix[rows] @ matrix[columns].T / np.outer(norms[rows], norms[columns])
             linked = near & (cosines >= self.min_cosine) & (lengths[rows, None] == lengths[columns])
-            return pa.table(summarise_tile(keys_of(tile["node"]), tile["copies"].to_numpy(), linked))
+            keys, copies = keys_of(tile["node"]), tile["copies"].to_numpy()
+            return pa.table(summarise_tile(keys, copies, linked))
 
         retrieved = tiled.groupBy(*_TILE).applyInArrow(retrieve, tiled.schema.toNullable())
         fetched = retrieved.join(vectors.drop("content"), "node")

@@ -28,7 +28,7 @@ def fingerprint(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of the `root`, `sections` (hash, first, count) and `paragraphs` (hash, sentences)."""
+    """A struct of `root`, `sections` (hash, first, count) and `paragraphs` (hash, sentences)."""
 
     def paragraph(line: Column) -> Column:
         return let(

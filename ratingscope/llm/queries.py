@@ -62,7 +62,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each text repeats earlier strings of 100 bytes, and a digest of the rest."""
     size = F.octet_length(whole_text()).cast("long")
-    marked = SuffixDedup(min_bytes=100).mark(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    marked = SuffixDedup(min_bytes=100).mark(docs)
     return marked.select(
         "doc_id",
         size.alias("n_bytes"),

@@ -74,7 +74,8 @@ def test_every_link_is_counted_once(docs):
 
 def test_one_row_of_each_component_is_kept_with_all_its_columns(spark):
     text = prose("kept", 60)
-    rows = [(7, text), (7, text), (8, f"{text} end"), (None, text), (8, "other"), (1, None), (2, "")]
+    copies = [(7, text), (7, text), (8, f"{text} end"), (None, text)]
+    rows = [*copies, (8, "other"), (1, None), (2, "")]
     docs = documents(spark, rows)
     kept = JaccardJoin().keep_first(docs)
     assert kept.columns == docs.columns
@@ -108,7 +109,8 @@ def test_equal_shingles_and_only_those_have_equal_hashes(texts, size):
     hashed = [set(own) for own in np.split(tokens, offsets[1:-1])]
     assert np.diff(offsets).tolist() == [len(shingles(text, size)) for text in texts]
     for a, b in combinations(range(len(texts)), 2):
-        assert len(hashed[a] & hashed[b]) == len(shingles(texts[a], size) & shingles(texts[b], size))
+        common = shingles(texts[a], size) & shingles(texts[b], size)
+        assert len(hashed[a] & hashed[b]) == len(common)
 
 
 def test_a_group_stays_closed_when_the_bound_fails(monkeypatch):

@@ -46,7 +46,8 @@ def test_odd_rows_and_whole_texts(spark, model):
 
 
 def test_rejected_documents_go(spark, model):
-    docs = documents(spark, [(1, prose(1, 9)), (2, prose(2, 9).translate(GREEK)), (3, "?"), (4, None)])
+    texts = prose(1, 9), prose(2, 9).translate(GREEK), "?", None
+    docs = documents(spark, list(enumerate(texts, start=1)))
     assert set(bag(model.keep_recognised(docs), "doc_id")) == {(1,), (2,)}
     assert set(bag(model.keep_recognised(docs, wanted=["greek"]), "doc_id")) == {(2,)}
 

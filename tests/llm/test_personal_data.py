@@ -50,7 +50,8 @@ def by_patterns(text):
     ]
 
 
-FRAGMENTS = [*"@.+- ()a_é07", "1.2", ".3.4", "256", "0000", "x@y.z", "4111 1111 1111 1111", "+49 30"]
+FRAGMENTS = [*"@.+- ()a_é07", "1.2", ".3.4", "256", "0000", "x@y.z", "+49 30"]
+FRAGMENTS += ["4111 1111 1111 1111"]
 
 
 @settings(max_examples=1000, deadline=None)
