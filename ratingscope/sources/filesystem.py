@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,14 @@ def touch(spark: SparkSession, path: str) -> None:
     storage.create(location, True).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a small file, and return its full address."""
+    storage, location = _locate(spark, path)
+    with closing(storage.create(location, False)) as stream:
+        stream.write(content)
+    return storage.makeQualified(location).toString()
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write the bytes of one file to another, which may already exist."""
     source_storage, source_location = _locate(spark, source)
