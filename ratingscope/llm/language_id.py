@@ -12,6 +12,7 @@ from ratingscope.llm import byte_gru
 from ratingscope.llm.arrays import bytes_of
 from ratingscope.llm.corpus import unwrap, whole_text, wrap
 from ratingscope.operators.ranking import top_per_group
+from ratingscope.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -66,6 +67,7 @@ class LanguageModel:
         def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             return map(self._verdicts, batches)
 
+        ship_package(docs.sparkSession)
         judge = F.arrow_udf(verdicts, "lang string, score double")
         readable = F.when(_has_letter(), whole_text()).otherwise("").cast("binary")
         return wrap(docs, judge(readable).alias("verdict"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratingscope.llm import anchor_parsers as parsers
 from ratingscope.llm.corpus import unwrap, whole_text, wrap
 from ratingscope.llm.expressions import SPANS, redact
+from ratingscope.shipping import ship_package
 
 
 def _cues(*words: str) -> list[str]:
@@ -78,6 +79,7 @@ def expand_anchors(text: str, automaton: ahocorasick.Automaton) -> list[tuple[st
 
 
 def _scan(docs: DataFrame) -> DataFrame:
+    ship_package(docs.sparkSession)
     scan = F.arrow_udf(_spans_of, SPANS)
     return wrap(docs, scan(F.make_valid_utf8(whole_text())).alias("spans"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.operators.skew import lookup_join, parallelism
 from ratingscope.session import session_settings
+from ratingscope.shipping import ship_package
 from ratingscope.sources.filesystem import OwnFolders
 from ratingscope.sources.scratch import scratch_folder
 from ratingscope.sources.sizes import is_small
@@ -54,6 +55,7 @@ class Workspace:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
     """A workspace for the length of a block. Materialize what has to outlive it."""
+    ship_package(spark)
     work = Workspace(spark)
     try:
         with session_settings(spark, _STEP_SETTINGS):
