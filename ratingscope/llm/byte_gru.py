@@ -2,7 +2,7 @@
 
 Both directions run side by side in the same arrays. Axes are named G for the three gates (update,
 reset, candidate), D for the two directions, T for time, B for the batch, H for the hidden state
-and C for the classes.
+and C for the classes. Gates squash with the softsign x / (1 + |x|), which is far cheaper than tanh.
 """
 
 from collections.abc import Iterator, Sequence
@@ -35,7 +35,7 @@ class ByteGru(NamedTuple):
         """An untrained network."""
         inputs = random.normal(0, 0.1, (3, 2 * _SYMBOLS, hidden))
         # Update gates begin mostly closed, so that memory is long from the start.
-        inputs[0] -= 0.75
+        inputs[0] -= 1.5
         inputs[:, PAD::_SYMBOLS] = 0
         recurrent = random.normal(0, 0.5 / hidden**0.5, (3, 2, hidden, hidden))
         output = random.normal(0, 0.1, (2, classes, hidden))
@@ -74,9 +74,9 @@ class ByteGru(NamedTuple):
 
         # How a state changes with the input of each gate, and with each recurrent term.
         update, reset, candidate = gates.swapaxes(0, 1)
-        by_candidate = update * (1 - candidate**2)
-        by_update = (candidate - before) * 2 * update * (1 - update)
-        by_reset = by_candidate * recalled * 2 * reset * (1 - reset)
+        by_candidate = update * (1 - np.abs(candidate)) ** 2
+        by_update = (candidate - before) * 2 * np.minimum(update, 1 - update) ** 2
+        by_reset = by_candidate * recalled * 2 * np.minimum(reset, 1 - reset) ** 2
         by_input = np.stack((by_update, by_reset, by_candidate))
         by_recurrent = np.stack((by_update, by_reset, by_candidate * reset), axis=1)
         transposed = np.ascontiguousarray(self.recurrent.mT)
@@ -94,18 +94,17 @@ class ByteGru(NamedTuple):
         return ByteGru(inputs, recurrent, (errors @ states).sum(axis=0))
 
     def _steps(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """At each time the state (D, B, H), the gates (G, D, B, H) and what reset was applied to."""
+        """At each time the state (D, B, H), the gates (G, D, B, H) and what reset applied to."""
         state = np.zeros((*symbols.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
         for now in symbols:
             gates, recalled = self.inputs.take(now, axis=1), state @ self.recurrent
             switches, candidate = gates[:2], gates[2]
-            # The logistic function of twice the input, by way of the faster tanh.
             switches += recalled[:2]
-            np.tanh(switches, out=switches)
+            _squash(switches)
             switches += 1
             switches *= 0.5
             candidate += switches[1] * recalled[2]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate)
             change = candidate - state
             change *= switches[0]
             state = np.add(state, change, out=change)
@@ -147,6 +146,12 @@ def _both_ways(windows: np.ndarray) -> np.ndarray:
     return np.stack((windows, windows[::-1] + _SYMBOLS), axis=1)
 
 
+def _squash(values: np.ndarray) -> None:
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     """Probabilities (T, C, B) from the scores (T, D, C, B) that both directions gave."""
     logits = scores[:, 0] + scores[::-1, 1]

@@ -28,7 +28,7 @@ class TrainingSettings:
     max_documents: int = 4000
     max_per_language: int = 1000
     excerpt_bytes: int = 512
-    hidden: int = 16
+    hidden: int = 12
     steps: int = 160
     seed: int = 42
 
