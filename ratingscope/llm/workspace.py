@@ -11,7 +11,6 @@ from ratingscope.session import session_settings
 from ratingscope.shipping import ship_package
 from ratingscope.sources.filesystem import OwnFolders
 from ratingscope.sources.scratch import scratch_folder
-from ratingscope.sources.sizes import is_small
 
 # Once a step is stored its shuffle files are of no more use, and they may be as big as the corpus.
 _STEP_SETTINGS = {
@@ -40,8 +39,7 @@ class Workspace:
 
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join stored `facts` to a `lookup` with one row per key, salting keys that are hot."""
-        lookup = lookup if is_small(facts) else self.store(lookup)
-        return lookup_join(facts, lookup, key, how, stored=True)
+        return lookup_join(facts, self.store(lookup), key, how, stored=True)
 
     def tasks_for(self, amount: float, per_task: int) -> int:
         """Enough tasks to fill the cluster and to give none much more than `per_task`."""
