@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratingscope.llm import arrays
 from ratingscope.llm.components import (
@@ -99,10 +100,10 @@ class JaccardJoin:
             profiles = work.store(keyed_bytes(docs).mapInArrow(self._profiles, schema))
             classes = work.store(
                 profiles.where(F.col("n_shingles") > 0)
-                .groupBy("set_key", "n_shingles", "needed", "prefix")
+                .groupBy("set_key", "n_shingles", "needed")
                 .agg(F.min("doc_key").alias("node"), F.count("*").alias("copies"))
             )
-            groups = self._group(work, docs, self._screen(work, classes))
+            groups = self._group(work, docs, self._screen(work, classes, profiles))
             tiles = self._open(work, groups, self._candidates(work, groups))
             settled = groups.select(F.explode("settled"), "circle")
             roots = connected_components(work, tiles.drop("links").union(settled))
@@ -113,25 +114,26 @@ class JaccardJoin:
                 links = tiles.groupBy("node").agg(F.sum("links").alias("links"))
                 labels = labels.join(links, "node", "left").fillna(0, "links")
                 columns.append(F.zeroifnull(F.col("links") + F.col("copies") - 1).alias("n_links"))
-            labels = labels.drop("n_shingles", "needed", "prefix")
+            labels = labels.drop("n_shingles", "needed")
             labelled = work.join(profiles, labels, "set_key", "left")
             return materialize(labelled.select("doc_key", "n_shingles", *columns))
 
-    def _screen(self, work: Workspace, classes: DataFrame) -> DataFrame:
+    def _screen(self, work: Workspace, classes: DataFrame, profiles: DataFrame) -> DataFrame:
         """The classes that may have a partner, with a `signature` that similar ones tend to share.
 
         It is the least of the tokens that are about as frequent as most of the class's, which
         passes over its own edits as well as over boilerplate.
         """
         expected = classes.select(F.sum("n_shingles")).first()[0] or 0
-        prefixes = classes.select("node", "prefix")
-        shared = repeated_tokens(work, prefixes, _prefix_postings, expected * (1.1 - self.threshold))
+        prefixes = profiles.select("set_key", "prefix").distinct()
+        prefix_share = 1.1 - self.threshold
+        shared = repeated_tokens(work, prefixes, _prefix_postings, expected * prefix_share)
         entries = F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("entries")
-        by_class = _with_holders(work, shared).groupBy(F.col("owner").alias("node")).agg(entries)
+        by_class = _with_holders(work, shared).groupBy(F.col("owner").alias("set_key")).agg(entries)
         median = F.col("entries")[F.shiftright(F.size("entries"), 1)]["holders"]
-        typical = F.filter("entries", lambda entry: entry["holders"].between(median / 2, median * 2))
+        typical = F.filter("entries", lambda one: one["holders"].between(median / 2, median * 2))
         return work.store(
-            classes.join(by_class, "node")
+            classes.join(by_class, "set_key")
             .where(F.size("entries") >= F.col("needed"))
             .select(
                 "node",
@@ -143,8 +145,9 @@ class JaccardJoin:
         )
 
     def _group(self, work: Workspace, docs: DataFrame, classes: DataFrame) -> DataFrame:
-        """Group the classes by signature. A large family is split, and its centre joins each part."""
-        parts = F.greatest(F.count("*") / self.group_members, F.sum("n_shingles") / self.group_tokens)
+        """Group the classes by signature. A large family is split; its centre joins each part."""
+        size, tokens = F.count("*"), F.sum("n_shingles")
+        parts = F.greatest(size / self.group_members, tokens / self.group_tokens)
         families = classes.groupBy("signature").agg(
             F.least(F.ceil(parts), F.count("*")).alias("parts"),
             F.max(F.struct("typicality", "copies", "node"))["node"].alias("centre"),
@@ -167,7 +170,7 @@ class JaccardJoin:
             .repartition("signature", "part")
             .sortWithinPartitions("signature", "part", F.desc("is_centre"), "doc_key")
         )
-        schema = "circle binary, part long, settled array<binary>, n_tokens long, group array<binary>"
+        schema = from_arrow_schema(_GROUP_COLUMNS)
         return work.store(members.mapInArrow(self._build_groups, schema))
 
     def _candidates(self, work: Workspace, groups: DataFrame) -> DataFrame:
@@ -190,7 +193,7 @@ class JaccardJoin:
         )
 
     def _open(self, work: Workspace, groups: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Compare the groups of candidate circles, and each group that is not settled with itself."""
+        """Compare the groups of candidate circles, and each unsettled group with itself."""
         own = groups.select("circle", "part", "group")
         other = own.toDF("other_circle", "other_part", "other")
         tiles = (
@@ -255,7 +258,8 @@ class JaccardJoin:
         members = list(map(itemgetter("doc_key", "copies", "tokens"), rows))
         whole, is_settled = TokenGroup.of(members), np.zeros(len(rows), bool)
         if rows[0]["is_centre"]:
-            is_settled = lowest_reachable(len(rows), *whole.links(whole, self._ratio).nonzero()) == 0
+            links = whole.links(whole, self._ratio).nonzero()
+            is_settled = lowest_reachable(len(rows), *links) == 0
         for settled in set(is_settled.tolist()):
             chosen = list(compress(members, is_settled == settled))
             group = whole if len(chosen) == len(members) else TokenGroup.of(chosen)
@@ -300,7 +304,7 @@ def _with_holders(work: Workspace, shared: DataFrame) -> DataFrame:
 def _prefix_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         data, offsets = arrays.bytes_of(batch["prefix"])
-        owners = np.repeat(arrays.keys_of(batch["node"]), np.diff(offsets) // 8)
+        owners = np.repeat(arrays.keys_of(batch["set_key"]), np.diff(offsets) // 8)
         yield postings(data.view(np.int64), owners)
 
 
