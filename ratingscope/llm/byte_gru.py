@@ -20,7 +20,7 @@ PAD = 256
 _SYMBOLS = PAD + 1
 _TRAINING_BATCH = 48
 _LABELLING_BATCH = 768
-_LEARNING_RATE = 0.03
+_LEARNING_RATE = 0.08
 
 
 class ByteGru(NamedTuple):
@@ -124,7 +124,9 @@ def train(
     for step in range(1, steps + 1):
         drawn = random.choice(len(texts), _TRAINING_BATCH, p=chances / chances.sum())
         starts = offsets[drawn] + random.integers(slack[drawn] + 1)
-        gradients = network.gradients(cut_windows(data, starts, offsets[drawn + 1]), classes[drawn])
+        # Half of the windows are cut short, or short texts would find the network unprepared.
+        limits = np.minimum(offsets[drawn + 1], starts + random.integers(4, 2 * WINDOW, len(drawn)))
+        gradients = network.gradients(cut_windows(data, starts, limits), classes[drawn])
         norm = max(1.0, sum(np.square(gradient).sum() for gradient in gradients) ** 0.5)
         rate = _LEARNING_RATE * min(1, 2 * (1 - (step - 1) / steps))
         for weights, gradient, (mean, square) in zip(network, gradients, moments):
