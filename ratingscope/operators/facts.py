@@ -4,6 +4,8 @@ Both inputs are reduced to one row per pair before they meet, so neither a much
 nor a pair with hundreds of tags multiplies rows. `movies` here is the output of `parse_movies`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,23 +23,29 @@ def tagged_pairs(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     return _best_ratings(ratings).join(tags.select(*_PAIR).distinct(), _PAIR)
 
 
+def with_movie_columns(rows: DataFrame, movies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `rows` of catalogued movies with those `columns`, however many rows one movie has."""
+    joined = lookup_join(rows, movies.select("movie_id", *columns), "movie_id")
+    return joined.select(*rows.columns, *columns)
+
+
 def dated_facts(pairs: DataFrame, movies: DataFrame) -> DataFrame:
     """The pairs whose movie has a well-formed title, with its `release_year`."""
-    return with_metadata(pairs, movies, ["release_year"], "inner")
+    return with_movie_columns(pairs, movies, ["release_year"])
 
 
 def tagged_ratings(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """The facts in full: rating, movie attributes and the sorted distinct tags as `tag_list`."""
     tag_lists = tags.groupBy(*_PAIR).agg(F.sort_array(F.collect_set("tag_text")).alias("tag_list"))
     pairs = _best_ratings(ratings).join(tag_lists, _PAIR)
-    facts = with_metadata(pairs, movies, _MOVIE_COLUMNS, "inner")
+    facts = with_movie_columns(pairs, movies, _MOVIE_COLUMNS)
     return facts.select(*_PAIR, "rating", *_MOVIE_COLUMNS, "tag_list")
 
 
 def rated_tag_applications(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per tag row of a fact, with the pair's rating and the movie's attributes."""
     rated = lookup_join(tags.select(*_PAIR, "tag_text"), _best_ratings(ratings), _PAIR)
-    return with_metadata(rated, movies, _MOVIE_COLUMNS, "inner")
+    return with_movie_columns(rated, movies, _MOVIE_COLUMNS)
 
 
 def fact_tags(facts: DataFrame, tags: DataFrame) -> DataFrame:

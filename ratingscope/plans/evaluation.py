@@ -7,7 +7,7 @@ from ratingscope.dataset import Dataset
 from ratingscope.functions.ratings import rating_class
 from ratingscope.functions.titles import first_year
 from ratingscope.operators import evaluation
-from ratingscope.operators.catalogue import with_metadata
+from ratingscope.operators.facts import with_movie_columns
 from ratingscope.operators.popularity import most_popular
 
 
@@ -31,7 +31,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def residuals_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far predictions run above or below the ratings for the movies of each year."""
     years = Dataset(spark, data_dir).movies.withColumn("release_year", first_year("title"))
-    dated = with_metadata(predict_ratings(spark, data_dir), years, ["release_year"], "inner")
+    dated = with_movie_columns(predict_ratings(spark, data_dir), years, ["release_year"])
     return evaluation.residuals_by_year(dated)
 
 
