@@ -1,15 +1,18 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
 Documents are taken in blocks where they lie. A helper splits a block into words and lists the
-distinct ones as arrays of byte tokens. Spark folds the ranked merges over each of these once, with
-a rank map that is a literal of the plan, and spells the documents out from the results. No word
-is shuffled, so a frequent one cannot load a task.
+distinct ones as arrays of byte tokens. Spark folds the ranked merges over each of these, with a
+rank map that is a literal of the plan, and spells the documents out from the results.
+
+Words that many blocks have are folded once for all beforehand and broadcast, up to a fixed size.
+Texts are never shuffled and a task counts a word only once, so no frequent word can load a task.
 """
 
 import base64
 import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -19,49 +22,59 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.llm.arrays import by_size, bytes_of, list_column, offsets_of
+from ratingscope.llm.arrays import by_size, bytes_of, list_column
 from ratingscope.llm.corpus import whole_text
 from ratingscope.llm.expressions import concat_bytes, let
+from ratingscope.llm.tokenization import join_partable, part_at_spaces
+from ratingscope.llm.workspace import workspace
 
 # Where the common 50,000-token byte-level vocabularies part a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 20 << 20
+BLOCK_BYTES = 9 << 20
+COMMON_WORD_BYTES = 16 << 20
 
 _NO_MERGE = (1 << 24) - 1
 _BUCKET_STRIDE = 40_503
 _LONG_WORD = 64
+_BLOCKS_COUNTED_AS_ONE = 5
+_TOKENS = pa.list_(pa.int64())
 
 
 @dataclass(frozen=True)
 class BytePairCodec:
-    """A vocabulary in the order of its ranks, which are also the ids, and its split pattern."""
+    """A vocabulary in the order of its ranks, which are also the ids."""
 
     pieces: tuple[bytes, ...]
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_rank_file(cls, path: str) -> "BytePairCodec":
         """Load lines of a base64 piece and its rank. Only the submitting machine needs the file."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         by_rank = {int(rank): base64.b64decode(piece) for piece, rank in filter(None, lines)}
-        return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)), pattern)
+        return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)))
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, common_bytes: int = COMMON_WORD_BYTES
+    ) -> DataFrame:
         """One row of `doc_id` and `ids` for each row of `docs`, without special tokens.
 
         Null and empty texts have no ids. Null ids and repeats stay; other columns are ignored.
-        `block_bytes` of text share their distinct words, which affects only speed and memory.
+        The sizes of a block and of all broadcast words affect only speed and memory.
         """
         texts = docs.select(
             F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")
         )
+        common = self._common_words(texts, block_bytes, common_bytes)
+        shared = docs.sparkSession.sparkContext.broadcast(common)
         blocks = texts.mapInArrow(
-            lambda batches: self._blocks(by_size(batches, block_bytes)),
-            "words array<array<long>>, docs array<struct<doc_id: long, words: array<int>>>",
+            lambda batches: self._blocks(by_size(batches, block_bytes), shared.value),
+            "known array<array<long>>, rare array<array<long>>, "
+            "docs array<struct<doc_id: long, words: array<int>>>",
         )
 
         def merge_words(ranks: Column) -> Column:
-            return F.transform("words", _Merger(ranks, len(self.pieces)).merge)
+            rare = F.transform("rare", _Merger(ranks, len(self.pieces)).merge)
+            return F.concat(F.col("known").cast("array<array<int>>"), rare)
 
         def spell_out(merged: Column) -> Column:
             def document(doc: Column) -> Column:
@@ -94,26 +107,76 @@ class BytePairCodec:
                     buckets[(left * _BUCKET_STRIDE + right) % len(buckets)][left] = rank
         return _literal(buckets, "array<map<string, long>>").cast("array<map<long, long>>")
 
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per batch: its distinct words, and its documents as numbers of those words."""
-        split, ranks = regex.compile(self.pattern).findall, self._ranks()
-        byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)])
+    def _common_words(self, texts: DataFrame, block_bytes: int, limit: int) -> pa.Table:
+        """Each `word` and its `ids`, for the most widespread words up to `limit` bytes in all."""
+        spark = texts.sparkSession
+
+        def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part_at_spaces(b["text"])[0].dictionary for b in by_size(batches, block_bytes))
+            while several := list(islice(parts, _BLOCKS_COUNTED_AS_ONE)):
+                words = _split(pa.chunked_array(several).unique()).values
+                yield pa.record_batch({"word": words.unique()})
+
+        def first_tokens(words: pa.Array) -> pa.Array:
+            return self._first_tokens(words)
+
+        def merge(ranks: Column) -> Column:
+            return _Merger(ranks, len(self.pieces)).merge(F.col("tokens"))
+
+        with workspace(spark) as work:
+            counted = texts.mapInArrow(distinct_words, "word binary").groupBy("word").count()
+            counted = work.store(counted.where(F.col("count") > 1))
+            sizes = sorted(counted.groupBy("count").agg(F.sum(F.length("word"))).collect())[::-1]
+            totals = accumulate(size for _, size in sizes)
+            too_rare = next((count for (count, _), total in zip(sizes, totals) if total > limit), 0)
+            return (
+                counted.where(F.col("count") > too_rare)
+                .repartition(spark.sparkContext.defaultParallelism, "word")
+                .withColumn("tokens", F.arrow_udf(first_tokens, "array<long>")("word"))
+                .select("word", let(self._rank_map(), merge).alias("ids"))
+                .toArrow()
+                .combine_chunks()
+            )
+
+    def _first_tokens(self, words: pa.Array) -> pa.Array:
+        """Words as byte tokens. One that is a token is that, whether or not merges lead to it."""
         vocabulary = pa.array(self.pieces, pa.binary())
+        byte_tokens = pc.index_in([bytes([byte]) for byte in range(256)], vocabulary)
+        whole, (data, offsets) = pc.index_in(words, vocabulary), bytes_of(words)
+        as_one = list_column(whole, np.arange(len(whole) + 1))
+        tokens = pc.if_else(whole.is_valid(), as_one, list_column(byte_tokens.take(data), offsets))
+        return tokens.cast(_TOKENS)
+
+    def _blocks(
+        self, batches: Iterator[pa.RecordBatch], common: pa.Table
+    ) -> Iterator[pa.RecordBatch]:
+        """One row per batch: its `known` and `rare` words, and its `docs` as numbers of those."""
         for batch in batches:
-            by_doc = [pa.array(split(text.as_py()), pa.string()) for text in batch["text"]]
-            numbered = pa.concat_arrays(by_doc).cast(pa.binary()).dictionary_encode()
-            data, offsets = bytes_of(numbered.dictionary)
-            # A word that is itself a token is that token, whether or not merges lead to it.
-            whole = pc.index_in(numbered.dictionary, vocabulary).cast(pa.int64())
-            words = pc.if_else(
-                whole.is_valid(),
-                list_column(whole, np.arange(len(whole) + 1)),
-                list_column(byte_tokens[data], offsets),
+            parts, offsets = part_at_spaces(batch["text"])
+            by_part = _split(parts.dictionary)
+            words = by_part.values.dictionary_encode()
+            found = pc.index_in(common["word"], words.dictionary)
+            known = found.drop_null().to_numpy()
+            rare = np.delete(np.arange(len(words.dictionary)), known)
+            numbers = pa.array(np.argsort(np.append(known, rare)), pa.int32()).take(words.indices)
+            spelled = pa.ListArray.from_arrays(by_part.offsets, numbers).take(parts.indices)
+            by_doc = list_column(spelled.values, spelled.offsets.to_numpy()[offsets])
+            row = {
+                "known": common["ids"].filter(found.is_valid()).cast(_TOKENS).combine_chunks(),
+                "rare": self._first_tokens(words.dictionary.take(rare)),
+                "docs": pa.StructArray.from_arrays([batch["doc_id"], by_doc], ["doc_id", "words"]),
+            }
+            yield pa.record_batch(
+                {name: list_column(items, np.array([0, len(items)])) for name, items in row.items()}
             )
-            numbers = list_column(numbered.indices, offsets_of(list(map(len, by_doc))))
-            docs = pa.StructArray.from_arrays([batch["doc_id"], numbers], ["doc_id", "words"])
-            row = [list_column(column, np.array([0, len(column)])) for column in (words, docs)]
-            yield pa.record_batch(row, names=["words", "docs"])
+
+
+def _split(parts: pa.Array) -> pa.ListArray:
+    """For each part of a text, the words that the split pattern finds in it."""
+    find_words = regex.compile(SPLIT_PATTERN).findall
+    joined = join_partable(parts).to_pylist()
+    words = pa.array((word for text in joined for word in find_words(text)), pa.binary())
+    return list_column(words, np.searchsorted(bytes_of(words)[1], bytes_of(parts)[1]))
 
 
 def look_up_bytes(ids: Column | str, table: Sequence[bytes]) -> Column:
