@@ -60,7 +60,7 @@ def tune_factors(ratings: DataFrame, grid: Sequence[FactorSettings] = DEFAULT_GR
     spark = ratings.sparkSession
     training, refitting = concurrently(
         spark,
-        partial(RatingMatrix, part(ratings, "train")),
+        partial(RatingMatrix, part(ratings, "train"), len(grid)),
         partial(RatingMatrix, part(ratings, "train", "validation")),
     )
 
