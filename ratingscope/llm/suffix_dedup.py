@@ -4,7 +4,7 @@ Every window of `min_bytes` chooses an anchor by its content, so equal windows h
 equal offsets. Only the suffixes at anchors that occur more than once have to be sorted:
 
 1. Each task sorts its suffixes and sends them as front-coded runs to the tasks that own their
-   anchors. A suffix reaches as far as its windows do, and takes the `lead` of bytes before it along.
+   anchors. A suffix reaches as far as its windows do, and carries the `lead` of bytes before it.
 2. Loser trees merge the runs, which gives the suffix array and its LCP array.
 3. A window `d` bytes before its anchor equals that of another suffix if the two share `d` bytes of
    lead and a prefix of `min_bytes - d`. All but the first of equal windows are removed.
@@ -70,7 +70,8 @@ class SuffixDedup:
         def kept(text: Column) -> Column:
             starts = F.concat(F.array(F.lit(0)), spans["end"])
             ends = F.concat(spans["start"], F.array(F.length(text)))
-            return concat_bytes(F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a)))
+            pieces = F.zip_with(starts, ends, lambda a, b: F.substring(text, a + 1, b - a))
+            return concat_bytes(pieces)
 
         marked = wrap(docs, doc_key()).join(self._spans(docs), "doc_key", "left")
         text = whole_text("row.text").cast("binary")
@@ -105,12 +106,10 @@ class SuffixDedup:
                 "bucket int, suffixes binary, tails binary, leads binary, settled binary",
             )
             repeated = runs.repartitionById(buckets, "bucket").mapInArrow(
-                self._merge, "doc_key binary, bounds array<int>"
+                lambda batches: self._merge(batches, buckets), "bucket int, spans binary"
             )
-            bounds = F.flatten(F.collect_list("bounds"))
-            by_doc = repeated.groupBy("doc_key").agg(bounds.alias("bounds"))
-            spans = F.arrow_udf(_maximal_spans, _SPANS)("bounds").alias("spans")
-            return materialize(by_doc.select("doc_key", spans))
+            spans = repeated.repartitionById(buckets, "bucket")
+            return materialize(spans.mapInArrow(_maximal_spans, f"doc_key binary, spans {_SPANS}"))
 
     def _anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -143,7 +142,8 @@ class SuffixDedup:
         windows["lead"], windows["length"] = 0, self.min_bytes
         return windows
 
-    def _merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _merge(self, batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+        """Merge a bucket's runs, and deal the spans of its repeats out by document."""
         rows = [row for batch in batches for row in batch.to_pylist()]
         suffixes, leads, settled = (
             np.frombuffer(b"".join(row[column] for row in rows), kind)
@@ -153,7 +153,8 @@ class SuffixDedup:
         sources, lcps = merge_runs(
             [read_run(run["lcp"], run["length"], tails) for run, tails in runs if len(run)]
         )
-        suffix_array, lcps = np.argsort(np.argsort(sources, kind="stable")), np.array(lcps, np.int16)
+        suffix_array = np.argsort(np.argsort(sources, kind="stable"))
+        lcps = np.array(lcps, np.int16)
 
         follows_peer = lcps >= self._anchor_bytes
         has_peer = follows_peer | np.roll(follows_peer, -1)
@@ -162,11 +163,10 @@ class SuffixDedup:
         leads = Strings.cut(leads, lead_starts, suffixes["lead"][chosen])
         spans = np.append(settled, self._repeats(suffixes.take(chosen), lcps[has_peer], leads))
 
-        spans = spans.take(np.argsort(spans["doc"]))
-        edges = arrays.run_offsets(spans["doc"])
-        bounds = np.column_stack((spans["start"], spans["end"])).ravel()
-        keys = arrays.key_column(spans["doc"][edges[:-1]])
-        yield pa.record_batch({"doc_key": keys, "bounds": arrays.list_column(bounds, 2 * edges)})
+        doc_hashes = gram_hashes(spans["doc"].copy().view(np.uint64), 2)[::2]
+        order, used, edges = arrays.deal(doc_hashes % buckets)
+        packed = arrays.binary_column(spans.take(order), edges)
+        yield pa.record_batch({"bucket": used, "spans": packed})
 
     def _repeats(self, suffixes: np.ndarray, lcps: np.ndarray, leads: Strings) -> np.ndarray:
         """For sorted suffixes, what their repeated windows cover. All of these hold the anchor."""
@@ -268,14 +268,15 @@ def _position(suffixes: np.ndarray) -> np.ndarray:
     return joined(docs, big_endian(suffixes["start"]))
 
 
-def _maximal_spans(bounds: pa.Array) -> pa.Array:
-    """Unite the touching spans in each list of alternating starts and ends."""
-    rows = np.repeat(np.arange(len(bounds)), bounds.value_lengths())
-    in_line = (rows << 32) + bounds.flatten().to_numpy()
-    starts, ends = np.sort(in_line[0::2]), np.sort(in_line[1::2])
-    opens = starts > np.append(-1, ends[:-1])
+def _maximal_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unite each document's spans where they touch."""
+    spans = np.frombuffer(b"".join(arrays.bytes_of(batch["spans"])[0] for batch in batches), _SPAN)
+    docs = arrays.key_column(spans["doc"]).dictionary_encode()
+    origins = docs.indices.to_numpy().astype(np.int64) << 32
+    starts, ends = np.sort(origins + spans["start"]), np.sort(origins + spans["end"])
+    opens = starts > np.append(-1, ends)[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
-    spans = pa.StructArray.from_arrays(
-        [starts.astype(np.int32), ends.astype(np.int32)], ["start", "end"]
-    )
-    return arrays.list_column(spans, np.searchsorted(starts >> 32, np.arange(len(bounds) + 1)))
+    bounds = [starts.astype(np.int32), ends.astype(np.int32)]
+    offsets = np.searchsorted(starts >> 32, np.arange(len(docs.dictionary) + 1))
+    united = arrays.list_column(pa.StructArray.from_arrays(bounds, ["start", "end"]), offsets)
+    yield pa.record_batch({"doc_key": docs.dictionary, "spans": united})
