@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from ratingscope.llm import byte_gru
 from ratingscope.llm.arrays import bytes_of
 from ratingscope.llm.corpus import unwrap, whole_text, wrap
-from ratingscope.operators.ranking import top_per_group
 from ratingscope.shipping import ship_package
 
 UNDETERMINED = "und"
@@ -21,7 +20,7 @@ UNDETERMINED = "und"
 class TrainingSettings:
     """The bounds of the training sample, and the size and schedule of the network.
 
-    The sample has at most `max_documents`, no more than `max_per_language` of one language, and
+    The sample has at most `max_documents`, up to about `max_per_language` of one language, and
     of each a randomly placed excerpt of at most `excerpt_bytes`.
     """
 
@@ -97,8 +96,16 @@ def fit_language_model(
         draw.alias("draw"),
         F.substring(text, start + 1, size).alias("excerpt"),
     )
-    balanced = top_per_group(labelled, ["lang"], ["draw"], settings.max_per_language)
-    sample = balanced.orderBy("rank", "lang").limit(settings.max_documents).collect()
+    # A document's turn is about its place in a random order of its language, found without a sort.
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sample = (
+        labelled.join(F.broadcast(sizes.limit(settings.max_documents)), "lang")
+        .withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
+        .where(F.col("turn") <= settings.max_per_language)
+        .orderBy("turn", "lang")
+        .limit(settings.max_documents)
+        .collect()
+    )
     if not sample:
         return LanguageModel((), None)
     languages, classes = np.unique([row.lang for row in sample], return_inverse=True)
