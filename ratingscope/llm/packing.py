@@ -24,6 +24,7 @@ from ratingscope.sources.scratch import materialize
 from ratingscope.sources.tables import small_table
 
 _TEXT_BYTES_AT_ONCE = 4 << 20
+_SHARES_PER_TASK = 32
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -109,8 +110,10 @@ def _pieces(
 
 def _rank_within_length(pieces: DataFrame, demand: np.ndarray) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is numbered in salted shares."""
-    share = max(1000, int(demand.sum()) // (4 * parallelism(pieces.sparkSession)))
-    salts = F.split(F.lit(",".join(map(str, demand // share + 1))), ",").cast("array<int>")
+    tokens = demand * np.arange(len(demand))
+    load = np.maximum(demand / max(1, demand.sum()), tokens / max(1, tokens.sum()))
+    counts = (load * _SHARES_PER_TASK * parallelism(pieces.sparkSession)).astype(int) + 1
+    salts = F.split(F.lit(",".join(map(str, counts))), ",").cast("array<int>")
     content = ["doc_id", "piece", "ids_crc32"]
     salt = F.pmod(F.xxhash64(*content), salts[F.col("length").cast("int")])
     salted = pieces.withColumn("salt", salt)
