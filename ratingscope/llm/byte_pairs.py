@@ -30,13 +30,13 @@ from ratingscope.llm.workspace import workspace
 
 # Where the common 50,000-token byte-level vocabularies part a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 9 << 20
-COMMON_WORD_BYTES = 16 << 20
+BLOCK_BYTES = 4_400_000
+COMMON_WORD_BYTES = 12_000_000
 
 _NO_MERGE = (1 << 24) - 1
 _BUCKET_STRIDE = 40_503
 _LONG_WORD = 64
-_BLOCKS_COUNTED_AS_ONE = 5
+_BLOCKS_COUNTED_AS_ONE = 9
 _TOKENS = pa.list_(pa.int64())
 
 
@@ -64,8 +64,9 @@ class BytePairCodec:
         texts = docs.select(
             F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text")
         )
-        common = self._common_words(texts, block_bytes, common_bytes)
-        shared = docs.sparkSession.sparkContext.broadcast(common)
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast(self._common_words(texts, block_bytes, common_bytes))
+        pa.default_memory_pool().release_unused()
         blocks = texts.mapInArrow(
             lambda batches: self._blocks(by_size(batches, block_bytes), shared.value),
             "known array<array<long>>, rare array<array<long>>, "
@@ -135,7 +136,6 @@ class BytePairCodec:
                 .withColumn("tokens", F.arrow_udf(first_tokens, "array<long>")("word"))
                 .select("word", let(self._rank_map(), merge).alias("ids"))
                 .toArrow()
-                .combine_chunks()
             )
 
     def _first_tokens(self, words: pa.Array) -> pa.Array:
@@ -152,6 +152,7 @@ class BytePairCodec:
     ) -> Iterator[pa.RecordBatch]:
         """One row per batch: its `known` and `rare` words, and its `docs` as numbers of those."""
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             parts, offsets = part_at_spaces(batch["text"])
             by_part = _split(parts.dictionary)
             words = by_part.values.dictionary_encode()

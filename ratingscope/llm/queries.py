@@ -19,6 +19,8 @@ from ratingscope.llm.passage_dedup import PassageDedup
 from ratingscope.llm.personal_data import find_personal_data
 from ratingscope.llm.secret_scan import GENERIC_RULES, find_secrets
 from ratingscope.llm.suffix_dedup import SuffixDedup
+from ratingscope.llm.workspace import workspace
+from ratingscope.sources.scratch import materialize
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +79,15 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of ids and bytes."""
     codec = BytePairCodec.from_rank_file(tokenizer_file("byte_bpe_50k.tiktoken"))
     little_endian = [token.to_bytes(4, "little") for token in range(len(codec.pieces))]
-    return codec.encode(read_documents(spark, data_dir)).select(
+    digests = codec.encode(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(look_up_bytes("ids", little_endian), 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+    # Computed as a step, the texts pass in small batches, which spares the executors' memory.
+    with workspace(spark):
+        return materialize(digests)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
