@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratingscope.dataset import Dataset
 from ratingscope.jobs.training import STORED_LIST_LENGTH
-from ratingscope.operators.catalogue import with_metadata
+from ratingscope.operators.catalogue import describe_lists, with_metadata
 from ratingscope.operators.dashboard import dataset_summary
 from ratingscope.operators.evaluation import precision_recall_at_k, relevant_items
 from ratingscope.operators.factor_model import FactorModel, FactorSettings
@@ -71,7 +71,7 @@ def _publish(
         movies_meta=meta,
         popularity=with_metadata(starters, meta, ["release_year"]),
         item_factors=model.movies,
-        user_topn=with_metadata(model.recommend(STORED_LIST_LENGTH), meta),
+        user_topn=describe_lists(model.recommend(STORED_LIST_LENGTH), meta),
     )
     publish_artifacts(artifacts, out_dir, keep_existing=True)
     found = inspect_artifacts(meta.sparkSession, out_dir)

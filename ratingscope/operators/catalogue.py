@@ -3,13 +3,16 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import GenreRule, genre_list
 from ratingscope.functions.text import is_blank, split_trimmed
 from ratingscope.functions.titles import clean_title, closing_year, first_year, within_years
+from ratingscope.operators.skew import lookup_join
 from ratingscope.schemas import METADATA_COLUMNS, TEXT
+from ratingscope.sources.scratch import materialize
+from ratingscope.sources.sizes import will_broadcast
 
 
 def movies_meta(movies: DataFrame) -> DataFrame:
@@ -37,13 +40,25 @@ def with_metadata(
     """Append `columns` of `meta` by `movie_id`; they are null for uncatalogued movies.
 
     A text id matches only the exact decimal text of a numeric one, so `017` is not movie 17.
-    Spark broadcasts the catalogue if its size allows, and otherwise splits skewed partitions.
+    Where `frame` may have very many rows of one movie, use `describe_lists`.
     """
-    own, listed = F.col("movie_id"), F.col("_listed_id")
-    if TEXT in (side.schema["movie_id"].dataType for side in (frame, meta)):
-        own, listed = own.cast(TEXT), listed.cast(TEXT)
-    lookup = meta.select(F.col("movie_id").alias("_listed_id"), *columns)
-    return frame.join(lookup, own == listed, how).select(*frame.columns, *columns)
+    key = _comparable_id(frame, meta)
+    lookup = meta.select(key.alias("_listed_id"), *columns)
+    return frame.join(lookup, key == F.col("_listed_id"), how).select(*frame.columns, *columns)
+
+
+def describe_lists(
+    lists: DataFrame, meta: DataFrame, columns: Sequence[str] = METADATA_COLUMNS
+) -> DataFrame:
+    """`with_metadata` for the lists of users or requests, nearly all of which may hold one movie.
+
+    If the catalogue is too large to broadcast, the lists are stored and their hot movies salted.
+    """
+    if will_broadcast(meta):
+        return with_metadata(lists, meta, columns)
+    key = _comparable_id(lists, meta).alias("_listed_id")
+    stored, lookup = materialize(lists).select("*", key), meta.select(key, *columns)
+    return lookup_join(stored, lookup, "_listed_id", "left").select(*lists.columns, *columns)
 
 
 def filter_genres(
@@ -100,3 +115,9 @@ def year_range(meta: DataFrame) -> DataFrame:
         F.max("release_year").alias("max_year"),
         F.sort_array(F.collect_set("release_year")).alias("year_list"),
     )
+
+
+def _comparable_id(*sides: DataFrame) -> Column:
+    """`movie_id` as text if any side has it so, and otherwise as it is."""
+    as_text = TEXT in (side.schema["movie_id"].dataType for side in sides)
+    return F.col("movie_id").cast(TEXT) if as_text else F.col("movie_id")

@@ -14,10 +14,10 @@ from ratingscope.functions.posters import DEFAULT_IMAGE_HOST, poster_path, poste
 from ratingscope.functions.text import natural_order, split_trimmed
 from ratingscope.functions.titles import within_years
 from ratingscope.operators import recommending
-from ratingscope.operators.catalogue import genre_vocabulary, with_metadata
+from ratingscope.operators.catalogue import describe_lists, genre_vocabulary, with_metadata
 from ratingscope.operators.catalogue_search import search_catalogue
 from ratingscope.operators.ranking import explode_ranked, ranked_list, top_rows
-from ratingscope.operators.skew import hand_out, hand_out_top
+from ratingscope.operators.skew import hand_out, hand_out_top, lookup_join
 from ratingscope.schemas import METADATA_COLUMNS
 from ratingscope.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def movies_by_ids(requests: DataFrame, meta: DataFrame) -> DataFrame:
     """The listed movies in request order; repeated and unknown ids keep their rows."""
     ids = F.posexplode(split_trimmed("movie_ids")).alias("place", "movie_id")
     listed = of_route(requests, "by_ids").select("request_id", ids)
-    return with_metadata(listed.selectExpr("request_id", "place + 1 AS ordinal", "movie_id"), meta)
+    return describe_lists(listed.selectExpr("request_id", "place + 1 AS ordinal", "movie_id"), meta)
 
 
 def poster_paths(posters: DataFrame) -> DataFrame:
@@ -122,7 +122,8 @@ def poster_urls(
     ids = F.explode(F.array_distinct(split_trimmed("movie_ids"))).alias("movie_id")
     listed = of_route(requests, "posters").select("request_id", "poster_size", ids)
     url = poster_url(F.col("poster_path"), F.col("poster_size"), host).alias("url")
-    return listed.join(poster_paths(posters), "movie_id").select("request_id", "movie_id", url)
+    illustrated = lookup_join(listed, poster_paths(posters), "movie_id")
+    return illustrated.select("request_id", "movie_id", url)
 
 
 def list_users(users: DataFrame, n: int = 200) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratingscope.operators.catalogue import with_metadata
+from ratingscope.operators.catalogue import describe_lists
 from ratingscope.operators.factor_model import FactorModel
 from ratingscope.operators.feedback import watchlists
 from ratingscope.operators.popularity import most_popular
@@ -34,9 +34,9 @@ def home_page_shelves(
     """
 
     def cards(rows: DataFrame) -> DataFrame:
-        titled = with_metadata(rows, movies, ["title"])
+        titled = describe_lists(rows, movies, ["title"])
         as_text = titled.withColumn("movie_id", F.col("movie_id").cast("string"))
-        return with_metadata(as_text, poster_paths(posters), ["poster_path"])
+        return describe_lists(as_text, poster_paths(posters), ["poster_path"])
 
     def shelf(name: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("string(user_id) AS user_id", f"'{name}' AS shelf", "rank", *_CARD)

@@ -11,7 +11,7 @@ from ratingscope.dataset import Dataset
 from ratingscope.functions.times import as_utc
 from ratingscope.jobs.feedback import chart_from_log, record_posts
 from ratingscope.operators import feedback, trending
-from ratingscope.operators.catalogue import with_metadata
+from ratingscope.operators.catalogue import describe_lists
 from ratingscope.sources import feedback_log
 from ratingscope.sources.scratch import checkpoint, scratch_folder
 
@@ -43,13 +43,13 @@ def feedback_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 20 different movies that each user touched last, with metadata."""
     data = Dataset(spark, data_dir)
-    return with_metadata(feedback.recent_movies(data.feedback), data.meta)
+    return describe_lists(feedback.recent_movies(data.feedback), data.meta)
 
 
 def watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that each user has saved and not removed again, with metadata."""
     data = Dataset(spark, data_dir)
-    return with_metadata(feedback.watchlists(data.feedback), data.meta)
+    return describe_lists(feedback.watchlists(data.feedback), data.meta)
 
 
 def feedback_window(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratingscope.dataset import Dataset
 from ratingscope.jobs.training import STORED_LIST_LENGTH
 from ratingscope.operators import recommending, serving, shelves
-from ratingscope.operators.catalogue import with_metadata
+from ratingscope.operators.catalogue import describe_lists, with_metadata
 from ratingscope.sources.artifacts import publish_artifact
 from ratingscope.sources.scratch import scratch_folder
 
@@ -15,7 +15,7 @@ def recommend_all_users(
 ) -> DataFrame:
     """Publish every user's 100 best movies, and return the artifact."""
     data = Dataset(spark, data_dir)
-    lists = with_metadata(data.model.recommend(STORED_LIST_LENGTH), data.meta)
+    lists = describe_lists(data.model.recommend(STORED_LIST_LENGTH), data.meta)
     return publish_artifact(lists, out_dir or scratch_folder(spark), "user_topn")
 
 
@@ -87,4 +87,4 @@ def _lists_of_askers(data: Dataset, requests: DataFrame) -> DataFrame:
     """The lists that would be stored for the users who asked; nobody else is scored."""
     askers = serving.asked_for(data.model.users, "user_id", serving.of_route(requests, "user_recs"))
     lists = recommending.recommend(askers, data.model.movies, STORED_LIST_LENGTH)
-    return with_metadata(lists, data.meta)
+    return describe_lists(lists, data.meta)

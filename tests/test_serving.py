@@ -190,3 +190,13 @@ def test_one_user_is_looked_up_by_a_pushed_filter_in_sorted_lists(spark, tmp_pat
     monkeypatch.setattr(serving, "recommend_with_fallback", spy)
     assert rows_of(ask(spark, str(tmp_path), "user_recs", user_id=" 7"), "rank") == [(1,), (2,)]
     assert "EqualTo(user_id,7)" in plans[0]
+
+
+def test_a_movie_in_most_lists_is_salted_beyond_the_broadcast_limit(spark, huge):
+    listed = [*["17"] * 40, "017", "18", "19", None]
+    lists = small_table(spark, list(enumerate(listed)), "request_id long, movie_id string")
+    meta = small_table(spark, [(17, "Hit"), (18, "Flop")], "movie_id long, title string")
+    described = catalogue.describe_lists(lists, materialize(meta), ["title"])
+    titles = [*["Hit"] * 40, None, "Flop", None, None]
+    assert rows_of(described) == list(zip(range(len(listed)), listed, titles))
+    assert "_salt" in plan_of(described)
