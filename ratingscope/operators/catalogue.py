@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from ratingscope.functions.genres import GenreRule, genre_list
 from ratingscope.functions.text import is_blank, split_trimmed
 from ratingscope.functions.titles import clean_title, closing_year, first_year, within_years
+from ratingscope.operators.limits import Limits
 from ratingscope.operators.skew import lookup_join
 from ratingscope.schemas import METADATA_COLUMNS, TEXT
 from ratingscope.sources.scratch import materialize
-from ratingscope.sources.sizes import will_broadcast
+from ratingscope.sources.sizes import bytes_in_memory, will_broadcast
 
 
 def movies_meta(movies: DataFrame) -> DataFrame:
@@ -52,10 +53,12 @@ def describe_lists(
 ) -> DataFrame:
     """`with_metadata` for the lists of users or requests, nearly all of which may hold one movie.
 
-    If the catalogue is too large to broadcast, the lists are stored and their hot movies salted.
+    Lists are far larger than a catalogue, so that is measured and sent to them if the limits allow.
+    If it is too large to broadcast, the lists are stored and their hot movies salted.
     """
-    if will_broadcast(meta):
-        return with_metadata(lists, meta, columns)
+    meta, limit = meta.select("movie_id", *columns), Limits.of(meta.sparkSession).broadcast_bytes
+    if will_broadcast(meta) or bytes_in_memory(meta) < limit:
+        return with_metadata(lists, F.broadcast(meta), columns)
     key = _comparable_id(lists, meta).alias("_listed_id")
     stored, lookup = materialize(lists).select("*", key), meta.select(key, *columns)
     return lookup_join(stored, lookup, "_listed_id", "left").select(*lists.columns, *columns)

@@ -31,6 +31,11 @@ class Limits:
         )
         return cls(*map(int, chosen))
 
+    @property
+    def broadcast_bytes(self) -> int:
+        """The largest catalogue that is sent to every executor: half the bytes of the vectors."""
+        return 2 * self.broadcast_numbers
+
     def blocks(self, vectors: int, width: int) -> int:
         """The number of blocks that so many vectors of this width are cut into."""
         return math.ceil(vectors * width / self.block_numbers)

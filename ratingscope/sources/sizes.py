@@ -1,13 +1,15 @@
-"""Judging the size of a DataFrame by its files, without running a job."""
+"""Judging the size of a DataFrame by its files, without running a job, or else by its rows."""
 
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratingscope.sources import filesystem
 
 SMALL_INPUT_BYTES = 8 << 20
 _MAX_FILES_TO_MEASURE = 256
+_BYTES_PER_FIELD = 16
 
 
 def is_small(frame: DataFrame, fan_out: int = 1) -> bool:
@@ -27,6 +29,13 @@ def will_broadcast(table: DataFrame) -> bool:
     return _reads_at_most(table, int(number) * 1024 ** ["", *"kmgtp"].index(unit))
 
 
+def bytes_in_memory(table: DataFrame) -> int:
+    """About how much memory all rows of a flat table take. This scans it."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in table.columns))
+    row_bytes = F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns)
+    return table.select(F.sum(row_bytes)).first()[0] or 0
+
+
 def by_output_folder(frame: DataFrame, *columns: str) -> DataFrame:
     """Arrange rows for a partitioned write: few files per folder, and many tasks for a big one.
 
