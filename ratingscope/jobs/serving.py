@@ -11,7 +11,7 @@ from ratingscope.dataset import Dataset
 from ratingscope.jobs.lookups import LOOKUP_ROUTES, look_up
 from ratingscope.jobs.training import export_artifacts
 from ratingscope.operators import serving
-from ratingscope.operators.catalogue import with_metadata
+from ratingscope.operators.catalogue import describe_lists
 from ratingscope.operators.factor_model import FactorSettings
 from ratingscope.operators.recommending import rank_recommendations
 from ratingscope.schemas import TABLES
@@ -49,7 +49,7 @@ def answer_requests(
         if "rank" not in user_topn.columns:
             user_topn = rank_recommendations(user_topn)
         lists = serving.recommend_with_fallback(requests, user_topn, popularity)
-        return with_metadata(lists, meta)
+        return describe_lists(lists, meta)
 
     handlers = {
         "user_recs": recommendations,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ratingscope.functions.genres import GenreRule
 from ratingscope.functions.titles import UNKNOWN_YEAR_HIGH, UNKNOWN_YEAR_LOW
+from ratingscope.operators.catalogue import describe_lists
 from ratingscope.operators.popularity import by_popularity
 from ratingscope.operators.ranking import top_per_group
 from ratingscope.operators.skew import hand_out_top, spread, tier, tiers_up_to
@@ -90,8 +91,9 @@ def search_catalogue(
     ranked = _rank_matches(_meet(probes, lists, _short_lists(lists, stored, rule, sent)), rule)
 
     waiting = asked.select(key, "search_id", "top_n")
-    answered = hand_out_top(waiting, key, ranked.join(stored, "movie_id"), "search_id")
-    return answered.select(key, "rank", *movies.columns)
+    answered = hand_out_top(waiting, key, ranked.dropna(subset="movie_id"), "search_id")
+    listed, details = answered.select(key, "rank", "movie_id"), stored.drop("movie_id").columns
+    return describe_lists(listed, stored, details).select(key, "rank", *movies.columns)
 
 
 def _probes(searches: DataFrame, rule: GenreRule) -> DataFrame:

@@ -17,9 +17,10 @@ from ratingscope.operators import recommending
 from ratingscope.operators.catalogue import describe_lists, genre_vocabulary, with_metadata
 from ratingscope.operators.catalogue_search import search_catalogue
 from ratingscope.operators.ranking import explode_ranked, ranked_list, top_rows
-from ratingscope.operators.skew import hand_out, hand_out_top, lookup_join
+from ratingscope.operators.skew import hand_out, hand_out_top, likely_among, lookup_join
 from ratingscope.schemas import METADATA_COLUMNS
 from ratingscope.sources.scratch import materialize
+from ratingscope.sources.sizes import is_large
 
 # The list length of each route when a request names none.
 DEFAULT_LENGTHS = {"user_recs": 10, "similar": 10, "popular": 10, "browse": 50}
@@ -40,7 +41,10 @@ def with_trimmed_users(requests: DataFrame) -> DataFrame:
 def asked_for(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows of `table` whose `key`, written as text, is a value of that column in `wanted`."""
     ids = wanted.select(_as_text(key, "_wanted")).distinct()
-    return table.join(ids, F.col(key).cast("string") == F.col("_wanted"), "left_semi")
+    as_text = F.col(key).cast("string")
+    if is_large(table):
+        table = likely_among(table, as_text, ids)
+    return table.join(ids, as_text == F.col("_wanted"), "left_semi")
 
 
 def unknown_ids(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -142,7 +146,9 @@ def _personal_picks(
     """
     rule, waiting = GenreRule.LISTS, of_route(requests, "user_recs")
     entries = ranked_list("movie_id", "score", *metadata).alias("entries")
-    lists = asked_for(user_topn, "user_id", waiting).groupBy(_as_text("user_id")).agg(entries)
+    # With the id as text beforehand, one shuffle serves both picking and grouping.
+    by_text = user_topn.withColumn("user_id", F.col("user_id").cast("string"))
+    lists = asked_for(by_text, "user_id", waiting).groupBy("user_id").agg(entries)
 
     def passes(entry: Column) -> Column:
         in_years = within_years(entry["release_year"], F.col("year_from"), F.col("year_to"))
@@ -152,7 +158,7 @@ def _personal_picks(
     unfiltered = F.expr("genre_terms IS NULL AND year_from IS NULL AND year_to IS NULL")
     passing = F.when(unfiltered, F.col("entries")).otherwise(F.filter("entries", passes))
     picks = F.slice(passing, 1, F.greatest("top_n", F.lit(0))).alias("picks")
-    joined = hand_out(parsed, "request_id", lists, "user_id", "left")
+    joined = hand_out(parsed, "request_id", lists, "user_id", "left", stored=True)
     return joined.select("request_id", "genre_terms", "top_n", picks)
 
 

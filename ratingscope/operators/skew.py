@@ -15,6 +15,7 @@ MIN_SAMPLED_ROWS = 100
 
 _LIST_FAN_OUT = 10
 _FIRST_TIER_RANKS = 16
+_FILTER_WORDS = 1 << 19
 
 
 def lookup_join(
@@ -45,16 +46,37 @@ def lookup_join(
     return salted_join(facts, lookup, keys, hot_keys(source, keys), how)
 
 
+def likely_among(table: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Without shuffling `table`, all its rows whose `key` is `wanted`, and a few others.
+
+    `wanted` has a single column, of the type of `key`. Each of its values sets three bits in one
+    word of a Bloom filter, whose size is bounded however many they are.
+    """
+    word = F.pmod(F.shiftright("_hash", 32), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((_hash >> {n}) & 63))" for n in (0, 6, 12)))
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    hashed = table.withColumn("_hash", F.xxhash64(key))
+    return hashed.join(F.broadcast(words), is_set, "left_semi").drop("_hash")
+
+
 def hand_out(
     requests: DataFrame,
     request_id: str,
     answers: DataFrame,
     question: str | Sequence[str],
     how: str = "inner",
+    stored: bool = False,
 ) -> DataFrame:
-    """Join each request to the list that answers its `question`, which very many may share."""
+    """Join each request to the list that answers its `question`, which very many may share.
+
+    Answers that are merely picked from a `stored` table are not stored again.
+    """
     dealt = spread(requests, request_id)
-    return lookup_join(dealt, answers, question, how, sample_from=requests, fan_out=_LIST_FAN_OUT)
+    return lookup_join(
+        dealt, answers, question, how, sample_from=requests, stored=stored, fan_out=_LIST_FAN_OUT
+    )
 
 
 def hand_out_top(
