@@ -16,7 +16,12 @@ from ratingscope.operators.sampling import TRAIN_VALIDATION_TEST, assign_split,
 from ratingscope.operators.tuning import DEFAULT_GRID, Tuning, tune_factors
 from ratingscope.reporting import report, report_table
 from ratingscope.session import concurrently
-from ratingscope.sources.artifacts import Artifacts, inspect_artifacts, publish_artifacts
+from ratingscope.sources.artifacts import (
+    LIST_ORDER,
+    Artifacts,
+    inspect_artifacts,
+    publish_artifacts,
+)
 from ratingscope.sources.scratch import materialize
 from ratingscope.sources.tables import small_table
 
@@ -71,8 +76,8 @@ def _publish(
         movies_meta=meta,
         popularity=with_metadata(starters, meta, ["release_year"]),
         item_factors=model.movies,
-        user_topn=describe_lists(model.recommend(STORED_LIST_LENGTH), meta),
+        user_topn=describe_lists(model.recommend(STORED_LIST_LENGTH), meta, sorted_by=LIST_ORDER),
     )
-    publish_artifacts(artifacts, out_dir, keep_existing=True)
+    publish_artifacts(artifacts, out_dir, keep_existing=True, lists_sorted=True)
     found = inspect_artifacts(meta.sparkSession, out_dir)
     return dict(found.select("artifact", "row_count").collect())
