@@ -6,7 +6,7 @@ from ratingscope.dataset import Dataset
 from ratingscope.jobs.training import STORED_LIST_LENGTH
 from ratingscope.operators import recommending, serving, shelves
 from ratingscope.operators.catalogue import describe_lists, with_metadata
-from ratingscope.sources.artifacts import publish_artifact
+from ratingscope.sources.artifacts import LIST_ORDER, publish_artifact
 from ratingscope.sources.scratch import scratch_folder
 
 
@@ -15,8 +15,9 @@ def recommend_all_users(
 ) -> DataFrame:
     """Publish every user's 100 best movies, and return the artifact."""
     data = Dataset(spark, data_dir)
-    lists = describe_lists(data.model.recommend(STORED_LIST_LENGTH), data.meta)
-    return publish_artifact(lists, out_dir or scratch_folder(spark), "user_topn")
+    best = data.model.recommend(STORED_LIST_LENGTH)
+    lists = describe_lists(best, data.meta, sorted_by=LIST_ORDER)
+    return publish_artifact(lists, out_dir or scratch_folder(spark), "user_topn", lists_sorted=True)
 
 
 def recommend_all_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
